@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import quality, reports
+from tillstream.operators import catalog, expenses as expense_ops, quality, reports
 from tillstream.sources.tables import load_tables, read_table
 
 # Standard parameters of the runnable jobs.
@@ -27,6 +27,7 @@ NOW = dt.datetime(2026, 1, 1, 0, 0, 0)            # the time stamped on changes
 TOP_K = 10
 RECENT_K = 100
 PAIR_MIN_ORDERS = 10
+CATEGORY = "Drinks"
 
 
 def sql_params() -> dict[str, str]:
@@ -35,7 +36,7 @@ def sql_params() -> dict[str, str]:
         "day": DAY.isoformat(), "day_end": (DAY + dt.timedelta(days=1)).isoformat(),
         "a": a.isoformat(), "b": b.isoformat(), "b_end": (b + dt.timedelta(days=1)).isoformat(),
         "as_of": AS_OF.isoformat(sep=" "), "now": NOW.isoformat(sep=" "),
-        "k": str(TOP_K), "k_recent": str(RECENT_K), "min_orders": str(PAIR_MIN_ORDERS),
+        "k": str(TOP_K), "category": CATEGORY, "k_recent": str(RECENT_K), "min_orders": str(PAIR_MIN_ORDERS),
     }
 
 
@@ -188,6 +189,73 @@ def integrity_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.integrity_violations(load_tables(spark, root))
 
 
+
+# Catalogue -----------------------------------------------------------------
+
+def products_active(spark: SparkSession, root: str) -> DataFrame:
+    (p,) = _t(spark, root, "products")
+    return catalog.products_active(p)
+
+
+def product_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Looks up every product id that order lines refer to."""
+    p, i = _t(spark, root, "products", "order_items")
+    return catalog.product_by_id(p, i.select("product_id"))
+
+
+def products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    (p,) = _t(spark, root, "products")
+    return catalog.products_by_category(p, CATEGORY)
+
+
+def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    (p,) = _t(spark, root, "products")
+    return catalog.product_categories(p)
+
+
+def deal_components(spark: SparkSession, root: str) -> DataFrame:
+    di, p = _t(spark, root, "deal_items", "products")
+    return catalog.deal_components(di, p)
+
+
+def deals_with_items(spark: SparkSession, root: str) -> DataFrame:
+    d, di, p = _t(spark, root, "deals", "deal_items", "products")
+    return catalog.deals_with_items(d, di, p)
+
+
+def deal_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Looks up every deal id that order lines refer to."""
+    d, di, p, i = _t(spark, root, "deals", "deal_items", "products", "order_items")
+    return catalog.deal_by_id(d, di, p, i.select("deal_id"))
+
+
+# Expenses ------------------------------------------------------------------
+
+def expenses_by_date(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return expense_ops.expenses_by_date(e, DAY)
+
+
+def expenses_by_range(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return expense_ops.expenses_by_range(e, *RANGE)
+
+
+def expenses_all(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return expense_ops.expenses_all(e)
+
+
+def expense_total_day(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return expense_ops.expense_total_day(e, DAY)
+
+
+def expense_total_range(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return expense_ops.expense_total_range(e, *RANGE)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -195,5 +263,7 @@ WITH_SQL = {name: "tillstream.operators" for name in [
     "monthly_sales", "product_sales_by_day", "hourly_sales_by_day", "category_sales_by_month",
     "end_of_day_report", "range_report", "orders_by_date", "orders_today", "orders_by_range",
     "range_orders", "orders_recent", "order_details", "basket_totals", "duplicate_lines",
-    "integrity_violations",
+    "integrity_violations", "products_active", "product_by_id", "products_by_category",
+    "product_categories", "deal_components", "deals_with_items", "deal_by_id", "expenses_by_date",
+    "expenses_by_range", "expenses_all", "expense_total_day", "expense_total_range",
 ]}
