@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
 from tillstream.operators import catalog, expenses as expense_ops, quality, reports
-from tillstream.sources.tables import load_tables, read_table
+from tillstream.session import new_work_path
+from tillstream.sources import backup, conform, profile
+from tillstream.sources import schemas
+from tillstream.sources import tables as stored
+from tillstream.sources.tables import read_table
 
 # Standard parameters of the runnable jobs.
 DAY = dt.date(2024, 3, 11)                       # one business day
@@ -186,7 +190,7 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integrity_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.integrity_violations(load_tables(spark, root))
+    return quality.integrity_violations(stored.load_tables(spark, root))
 
 
 
@@ -256,6 +260,31 @@ def expense_total_range(spark: SparkSession, root: str) -> DataFrame:
     return expense_ops.expense_total_range(e, *RANGE)
 
 
+
+# Stored tables ---------------------------------------------------------------
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read the seven stored tables with their declared schemas and report what was read."""
+    return stored.load_report(stored.load_tables(spark, root))
+
+
+def table_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profile.table_stats(stored.load_tables(spark, root))
+
+
+def conform_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Type the stored tables as raw extracts, write the conformed copy and the rejected
+    rows to a new folder under the shared folder, and return the per-table report."""
+    raw = {name: spark.read.parquet(stored.table_path(root, name)) for name in schemas.STORED}
+    result = conform.conform_tables(raw)
+    return conform.write_conformed(result, new_work_path(spark, "conformed"))
+
+
+def export_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Back up the stored tables to a new folder under the shared folder; return the manifest."""
+    return backup.export_tables(stored.load_tables(spark, root), new_work_path(spark, "backup"), NOW)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -267,3 +296,4 @@ WITH_SQL = {name: "tillstream.operators" for name in [
     "product_categories", "deal_components", "deals_with_items", "deal_by_id", "expenses_by_date",
     "expenses_by_range", "expenses_all", "expense_total_day", "expense_total_range",
 ]}
+WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})
