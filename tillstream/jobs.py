@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import catalog, expenses as expense_ops, quality, reports
+from tillstream.operators import catalog, changes, expenses as expense_ops, quality, reports, validate
 from tillstream.session import new_work_path
 from tillstream.sources import backup, conform, profile
 from tillstream.sources import schemas
@@ -48,7 +48,9 @@ def sql_for(package: str, name: str) -> str:
     """The plain-SQL statement of job ``name`` (a ``.sql`` file in ``package``), with
     the standard parameters filled in."""
     text = resources.files(package).joinpath(f"{name}.sql").read_text()
-    return text.format(**sql_params())
+    for key, value in sql_params().items():
+        text = text.replace("{" + key + "}", value)
+    return text
 
 
 def _t(spark, root, *names):
@@ -285,6 +287,83 @@ def export_tables(spark: SparkSession, root: str) -> DataFrame:
     return backup.export_tables(stored.load_tables(spark, root), new_work_path(spark, "backup"), NOW)
 
 
+
+# Change batches ------------------------------------------------------------
+
+def validate_products(spark: SparkSession, root: str) -> DataFrame:
+    c, p = _t(spark, root, "product_changes", "products")
+    return validate.validate_products(c, p).select("seq", "action", "accepted", "reason").orderBy("seq")
+
+
+def validate_deals(spark: SparkSession, root: str) -> DataFrame:
+    c, d = _t(spark, root, "deal_changes", "deals")
+    return validate.validate_deals(c, d).select("seq", "action", "accepted", "reason").orderBy("seq")
+
+
+def products_insert(spark: SparkSession, root: str) -> DataFrame:
+    p, c = _t(spark, root, "products", "product_changes")
+    return changes.products_insert(p, c, NOW)
+
+
+def products_update(spark: SparkSession, root: str) -> DataFrame:
+    p, c = _t(spark, root, "products", "product_changes")
+    return changes.products_update(p, c, NOW)
+
+
+def products_deactivate(spark: SparkSession, root: str) -> DataFrame:
+    p, c = _t(spark, root, "products", "product_changes")
+    return changes.products_deactivate(p, c, NOW)
+
+
+def deals_insert(spark: SparkSession, root: str) -> DataFrame:
+    d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
+    return changes.deals_insert(d, di, c, NOW).components
+
+
+def deals_update(spark: SparkSession, root: str) -> DataFrame:
+    d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
+    return changes.deals_update(d, di, c, NOW).components
+
+
+def deals_deactivate(spark: SparkSession, root: str) -> DataFrame:
+    d, c = _t(spark, root, "deals", "deal_changes")
+    return changes.deals_deactivate(d, c, NOW)
+
+
+def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole catalogue batch, write the new tables and the quarantine to a new
+    folder under the shared folder, and return the per-change outcome."""
+    p, d, di, pc, dc = _t(spark, root, "products", "deals", "deal_items", "product_changes", "deal_changes")
+    result = changes.catalogue_changes(p, d, di, pc, dc, NOW)
+    changes.write_catalogue(result, new_work_path(spark, "catalogue"))
+    return result.outcome
+
+
+def validate_expenses(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _t(spark, root, "expense_changes")
+    return validate.validate_expenses(c).orderBy("seq")
+
+
+def expenses_insert(spark: SparkSession, root: str) -> DataFrame:
+    e, c = _t(spark, root, "expenses", "expense_changes")
+    return changes.expenses_insert(e, c, NOW).result
+
+
+def expenses_update(spark: SparkSession, root: str) -> DataFrame:
+    e, c = _t(spark, root, "expenses", "expense_changes")
+    return changes.expenses_update(e, c, NOW).result
+
+
+def expenses_delete(spark: SparkSession, root: str) -> DataFrame:
+    e, c = _t(spark, root, "expenses", "expense_changes")
+    return changes.expenses_delete(e, c).result
+
+
+def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+    (r,) = _t(spark, root, "order_requests")
+    return validate.validate_orders(r)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -296,4 +375,9 @@ WITH_SQL = {name: "tillstream.operators" for name in [
     "product_categories", "deal_components", "deals_with_items", "deal_by_id", "expenses_by_date",
     "expenses_by_range", "expenses_all", "expense_total_day", "expense_total_range",
 ]}
+WITH_SQL.update({name: "tillstream.operators" for name in [
+    "validate_products", "validate_deals", "products_insert", "products_update", "products_deactivate",
+    "deals_insert", "deals_update", "deals_deactivate", "catalogue_changes", "validate_expenses",
+    "expenses_insert", "expenses_update", "expenses_delete", "validate_orders",
+]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})
