@@ -16,7 +16,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import catalog, changes, expenses as expense_ops, quality, reports, validate
+from tillstream.operators import catalog, changes, expenses as expense_ops, ingest, quality, reports, validate
+from tillstream.operators.ids import high_water
 from tillstream.session import new_work_path
 from tillstream.sources import backup, conform, profile
 from tillstream.sources import schemas
@@ -364,6 +365,24 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     return validate.validate_orders(r)
 
 
+
+# Order intake ----------------------------------------------------------------
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """New order ids for the distinct requests, above the largest order id in use."""
+    r, o = _t(spark, root, "order_requests", "order_headers")
+    return ingest.assign_request_ids(r, high_water(o))
+
+
+def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the order requests, write the rows to append and the quarantine to a new
+    folder under the shared folder, and return one outcome row per request."""
+    r, c, o, i = _t(spark, root, "order_requests", "customers", "order_headers", "order_items")
+    result = ingest.place_orders(r, c, o, i)
+    ingest.write_placed(result, new_work_path(spark, "placed-orders"))
+    return result.outcome
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -378,6 +397,7 @@ WITH_SQL = {name: "tillstream.operators" for name in [
 WITH_SQL.update({name: "tillstream.operators" for name in [
     "validate_products", "validate_deals", "products_insert", "products_update", "products_deactivate",
     "deals_insert", "deals_update", "deals_deactivate", "catalogue_changes", "validate_expenses",
-    "expenses_insert", "expenses_update", "expenses_delete", "validate_orders",
+    "expenses_insert", "expenses_update", "expenses_delete", "validate_orders", "assign_ids",
+    "place_orders",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

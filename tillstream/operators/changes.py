@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import as_timestamp, ts_lit
 from tillstream.functions.text import blank_to_null, strip_space
 from tillstream.operators.ids import assign_ids, high_water
+from tillstream.session import shared_dir
 from tillstream.operators.validate import parse_expense_fields, validate_deals, validate_products
 
 PRODUCT_COLUMNS = ["id", "name", "category", "price", "is_active", "created_at", "updated_at"]
@@ -167,6 +168,7 @@ def _outcome(checked: DataFrame, source: str) -> DataFrame:
 def catalogue_changes(products: DataFrame, deals: DataFrame, deal_items: DataFrame,
                       product_changes: DataFrame, deal_changes: DataFrame, now) -> CatalogueResult:
     """A whole catalogue batch: inserts, then updates, then deactivations, for products and deals."""
+    shared_dir(products.sparkSession)
     pc = validate_products(product_changes, products)
     dc = validate_deals(deal_changes, deals)
     outcome = _outcome(pc, "product").unionByName(_outcome(dc, "deal"))
