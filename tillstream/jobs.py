@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import catalog, changes, expenses as expense_ops, ingest, quality, reports, validate
+from tillstream.operators import baskets, catalog, customers as customer_ops, changes, expenses as expense_ops, ingest, quality, reports, validate
 from tillstream.operators.ids import high_water
 from tillstream.session import new_work_path
 from tillstream.sources import backup, conform, profile
@@ -383,6 +383,39 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
     return result.outcome
 
 
+
+# Baskets and customers -----------------------------------------------------------
+
+def replay_baskets(spark: SparkSession, root: str) -> DataFrame:
+    e, p, d = _t(spark, root, "cart_events", "products", "deals")
+    return baskets.replay_baskets(e, p, d)
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    i, p = _t(spark, root, "order_items", "products")
+    return baskets.product_pairs(i, p, PAIR_MIN_ORDERS)
+
+
+def customer_visits(spark: SparkSession, root: str) -> DataFrame:
+    c, o = _t(spark, root, "customers", "order_headers")
+    return customer_ops.customer_visits(c, o)
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _t(spark, root, "customers")
+    return customer_ops.customer_identities(c)
+
+
+def approx_callers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    c, o = _t(spark, root, "customers", "order_headers")
+    return customer_ops.approx_callers_by_month(c, o)
+
+
+def approx_order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    (o,) = _t(spark, root, "order_headers")
+    return reports.approx_order_value_percentiles(o)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -398,6 +431,7 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "validate_products", "validate_deals", "products_insert", "products_update", "products_deactivate",
     "deals_insert", "deals_update", "deals_deactivate", "catalogue_changes", "validate_expenses",
     "expenses_insert", "expenses_update", "expenses_delete", "validate_orders", "assign_ids",
-    "place_orders",
+    "place_orders", "replay_baskets", "product_pairs", "customer_visits",
+    "approx_order_value_percentiles", "approx_callers_by_month",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

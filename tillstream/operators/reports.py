@@ -352,3 +352,15 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
 
 def next_day(day) -> dt.date:
     return as_date(day) + dt.timedelta(days=1)
+
+
+def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per month: exact order count and the approximate median, 90th and 99th percentile
+    order value.  ``percentile_approx`` returns values of the column whose rank is
+    within ``orders / accuracy`` of the exact rank, from a mergeable sketch per month."""
+    g = (orders.where(F.col("order_date").isNotNull())
+         .groupBy(month_of("order_date").alias("month"))
+         .agg(F.count(F.lit(1)).alias("orders"),
+              F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("_p")))
+    return g.select("month", "orders", *[F.col("_p")[i].cast("decimal(18,2)").alias(n)
+                                         for i, n in enumerate(("p50", "p90", "p99"))]).orderBy("month")
