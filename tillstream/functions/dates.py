@@ -121,3 +121,14 @@ def month_to_date(as_of) -> tuple[dt.date, dt.date]:
     """Default report range: the first of the month to ``as_of``."""
     d = as_date(as_of)
     return d.replace(day=1), d
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """The instant whose UTC wall clock is the timestamp_ntz ``c`` (for watermarks, which
+    need instants), computed from the difference to the epoch, so the session time
+    zone does not matter."""
+    d = c - F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    secs = (F.extract(F.lit("DAY"), d).cast("decimal(20,0)") * 86400
+            + F.extract(F.lit("HOUR"), d) * 3600 + F.extract(F.lit("MINUTE"), d) * 60
+            + F.extract(F.lit("SECOND"), d))
+    return F.timestamp_micros((secs * 1000000).cast("bigint"))
