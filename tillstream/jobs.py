@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import orders as orders_ops
 from tillstream.operators import baskets, catalog, customers as customer_ops, changes, expenses as expense_ops, ingest, quality, reports, validate
 from tillstream.operators.ids import high_water
+from tillstream.plans import documents, forecast
 from tillstream.session import new_work_path
 from tillstream.sources import backup, conform, profile
 from tillstream.sources import schemas
@@ -33,6 +34,7 @@ TOP_K = 10
 RECENT_K = 100
 PAIR_MIN_ORDERS = 10
 CATEGORY = "Drinks"
+FORECAST_DAYS = 28
 
 
 def sql_params() -> dict[str, str]:
@@ -416,6 +418,29 @@ def approx_order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_order_value_percentiles(o)
 
 
+
+# Documents and forecasts -------------------------------------------------------
+
+def receipts_text(spark: SparkSession, root: str) -> DataFrame:
+    o, i, c, p, d = _t(spark, root, "order_headers", "order_items", "customers", "products", "deals")
+    return documents.receipts_text(o, i, c, p, d)
+
+
+def receipts_html(spark: SparkSession, root: str) -> DataFrame:
+    o, i, c, p, d = _t(spark, root, "order_headers", "order_items", "customers", "products", "deals")
+    return documents.receipts_html(o, i, c, p, d)
+
+
+def daily_statements(spark: SparkSession, root: str) -> DataFrame:
+    o, i, p, d = _t(spark, root, "order_headers", "order_items", "products", "deals")
+    return documents.daily_statements(o, i, p, d)
+
+
+def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    (o,) = _t(spark, root, "order_headers")
+    return forecast.daily_sales_forecast(o, FORECAST_DAYS)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
