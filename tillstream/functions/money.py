@@ -41,4 +41,4 @@ def money_grouped(c: Column) -> Column:
 
     Rounded first, because ``format_number`` on its own rounds halves to even.
     """
-    return F.format_number(F.round(c, 2), "#,##0.##")
+    return F.call_function("format_number", F.round(c, 2), F.lit("#,##0.##"))

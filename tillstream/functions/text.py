@@ -86,3 +86,38 @@ def html_escape(c: Column | str) -> Column:
     for ch, rep in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
         s = F.replace(s, F.lit(ch), F.lit(rep))
     return s
+
+
+# Menu category icons, looked up by lower-cased category; anything else shows the "other" icon.
+CATEGORY_ICONS = {
+    "burger": "🍔",
+    "burgers": "🍔",
+    "fries": "🍟",
+    "drinks": "🥤",
+    "drink": "🥤",
+    "wings": "🍗",
+    "broast": "🍗",
+    "other": "🧂",
+}
+
+
+def category_icon(c: Column | str) -> Column:
+    """The menu icon of a category (case-insensitive), the "other" icon when unknown or missing."""
+    icons = F.create_map(*[F.lit(x) for kv in CATEGORY_ICONS.items() for x in kv])
+    return F.coalesce(F.try_element_at(icons, F.lower(_c(c))), F.lit(CATEGORY_ICONS["other"]))
+
+
+def category_label(c: Column | str) -> Column:
+    """A category as the menu shows it: first letter upper-cased, 'Other' when missing or ''."""
+    return capitalize(F.coalesce(blank_to_null(c), F.lit("Other")))
+
+
+def components_label(items: Column | str, sep: str = ", ") -> Column:
+    """'2x House Burger, 1x Chips' from an array of structs with quantity and product_name."""
+    return F.array_join(F.transform(_c(items), lambda x: F.concat(
+        x["quantity"].cast("string"), F.lit("x "), x["product_name"])), sep)
+
+
+def quantity_with_unit(quantity: Column | str, unit: Column | str) -> Column:
+    """'5 ltr', or '5 ' when the unit is missing, as an expense list shows it."""
+    return F.concat(_c(quantity).cast("string"), F.lit(" "), F.coalesce(_c(unit), F.lit("")))

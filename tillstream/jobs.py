@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import baskets, catalog, customers as customer_ops, changes, expenses as expense_ops, ingest, quality, reports, validate
+from tillstream.operators import baskets, catalog, insights, customers as customer_ops, changes, expenses as expense_ops, ingest, quality, reports, validate
 from tillstream.operators.ids import high_water
 from tillstream.plans import documents, forecast
 from tillstream.session import new_work_path
@@ -441,6 +441,24 @@ def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.daily_sales_forecast(o, FORECAST_DAYS)
 
 
+
+# Further views ---------------------------------------------------------------------
+
+def product_demand(spark: SparkSession, root: str) -> DataFrame:
+    o, i, di, p = _t(spark, root, "order_headers", "order_items", "deal_items", "products")
+    return insights.product_demand(o, i, di, p)
+
+
+def price_drift(spark: SparkSession, root: str) -> DataFrame:
+    o, i, p = _t(spark, root, "order_headers", "order_items", "products")
+    return insights.price_drift(o, i, p)
+
+
+def expense_categories_by_month(spark: SparkSession, root: str) -> DataFrame:
+    (e,) = _t(spark, root, "expenses")
+    return insights.expense_categories_by_month(e)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -457,6 +475,7 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "deals_insert", "deals_update", "deals_deactivate", "catalogue_changes", "validate_expenses",
     "expenses_insert", "expenses_update", "expenses_delete", "validate_orders", "assign_ids",
     "place_orders", "replay_baskets", "product_pairs", "customer_visits",
-    "approx_order_value_percentiles", "approx_callers_by_month",
+    "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
+    "expense_categories_by_month",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

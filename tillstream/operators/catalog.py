@@ -23,7 +23,9 @@ def products_active(products: DataFrame) -> DataFrame:
 def product_by_id(products: DataFrame, ids: DataFrame) -> DataFrame:
     """Products whose id is in the one-column DataFrame ``ids`` (repeats and unknown ids allowed),
     inactive ones included: a semi-join, so each product comes out once."""
-    wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull())
+    # Distinct first: the partial aggregate shrinks a long id list to one row per id
+    # before anything is shuffled or broadcast.
+    wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull()).distinct()
     return products.select(*PRODUCT_COLUMNS).join(wanted, "id", "left_semi").orderBy("id")
 
 
@@ -73,5 +75,5 @@ def deals_with_items(deals: DataFrame, deal_items: DataFrame, products: DataFram
 
 def deal_by_id(deals: DataFrame, deal_items: DataFrame, products: DataFrame, ids: DataFrame) -> DataFrame:
     """Deals whose id is in ``ids``, active or not, flattened like :func:`deals_with_items`."""
-    wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull())
+    wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull()).distinct()
     return _deals_flat(deals.join(wanted, "id", "left_semi"), deal_items, products, True)
