@@ -38,11 +38,12 @@ def orders_by_range(orders: DataFrame, customers: DataFrame, first, last) -> Dat
                                              customers))
 
 
-def range_orders(orders: DataFrame, customers: DataFrame, first, last) -> DataFrame:
+def range_orders(orders: DataFrame, customers: DataFrame, first, last, ordered: bool = True) -> DataFrame:
     """The range report's order list: the name follows the customer row, 'Walk-in' when missing."""
     named = _with_customer_name(orders.where(in_days("order_date", first, last)), customers)
-    return _newest_first(named.select("id", "order_date", "total_amount",
-                                      F.coalesce("customer_name", F.lit(WALK_IN)).alias("customer_name")))
+    out = named.select("id", "order_date", "total_amount",
+                       F.coalesce("customer_name", F.lit(WALK_IN)).alias("customer_name"))
+    return _newest_first(out) if ordered else out
 
 
 def orders_recent(orders: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:

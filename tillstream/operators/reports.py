@@ -56,32 +56,40 @@ def _by_item(lines: DataFrame, key: str) -> DataFrame:
                                   money_sum("total_price").alias("total_sales"))
 
 
-def day_products(orders: DataFrame, items: DataFrame, products: DataFrame, day) -> DataFrame:
-    """Quantity and sales per known product for one day; unknown products are dropped."""
+def _day_products(orders, items, products, day):
     sold = _by_item(_lines_of(items, orders.where(on_day("order_date", day)), "product_id"),
                     "product_id")
     cat = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                           "category")
     return (sold.join(cat, "product_id")
-            .select("product_id", "product_name", "category", "quantity_sold", "total_sales")
-            .orderBy(F.desc("total_sales"), "product_id"))
+            .select("product_id", "product_name", "category", "quantity_sold", "total_sales"))
 
 
-def day_deals(orders: DataFrame, items: DataFrame, deals: DataFrame, day) -> DataFrame:
-    """Quantity and sales per known deal for one day."""
+def day_products(orders: DataFrame, items: DataFrame, products: DataFrame, day) -> DataFrame:
+    """Quantity and sales per known product for one day; unknown products are dropped."""
+    return _day_products(orders, items, products, day).orderBy(F.desc("total_sales"), "product_id")
+
+
+def _day_deals(orders, items, deals, day):
     sold = _by_item(_lines_of(items, orders.where(on_day("order_date", day)), "deal_id"), "deal_id")
     cat = deals.select(F.col("id").alias("deal_id"), F.col("name").alias("deal_name"))
-    return (sold.join(cat, "deal_id")
-            .select("deal_id", "deal_name", "quantity_sold", "total_sales")
-            .orderBy(F.desc("total_sales"), "deal_id"))
+    return sold.join(cat, "deal_id").select("deal_id", "deal_name", "quantity_sold", "total_sales")
 
 
-def day_hourly(orders: DataFrame, day) -> DataFrame:
-    """Order count and sales per 'HH:00' hour of one day; empty hours are absent."""
+def day_deals(orders: DataFrame, items: DataFrame, deals: DataFrame, day) -> DataFrame:
+    """Quantity and sales per known deal for one day."""
+    return _day_deals(orders, items, deals, day).orderBy(F.desc("total_sales"), "deal_id")
+
+
+def _day_hourly(orders, day):
     return (orders.where(on_day("order_date", day))
             .groupBy(hour_label("order_date").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_amount").alias("sales"))
-            .orderBy("hour"))
+            .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_amount").alias("sales")))
+
+
+def day_hourly(orders: DataFrame, day) -> DataFrame:
+    """Order count and sales per 'HH:00' hour of one day; empty hours are absent."""
+    return _day_hourly(orders, day).orderBy("hour")
 
 
 def _fold_unknown(sold: DataFrame, catalogue: DataFrame, key: str, name_col: str,
@@ -103,19 +111,21 @@ def _fold_unknown(sold: DataFrame, catalogue: DataFrame, key: str, name_col: str
     sel = [key, name]
     if with_category:
         sel.append(F.coalesce(F.col("_category"), F.lit(UNCATEGORIZED)).alias("category"))
-    return out.select(*sel, "quantity_sold", "total_sales").orderBy(F.desc("total_sales"), key)
+    return out.select(*sel, "quantity_sold", "total_sales")
 
 
 def range_products(orders: DataFrame, items: DataFrame, products: DataFrame, first, last) -> DataFrame:
     """Quantity and sales per product over a range; all unknown products fold into one row."""
     sold = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id"), "product_id")
-    return _fold_unknown(sold, products, "product_id", "product_name", UNKNOWN_PRODUCT, True)
+    return _fold_unknown(sold, products, "product_id", "product_name", UNKNOWN_PRODUCT, True) \
+        .orderBy(F.desc("total_sales"), "product_id")
 
 
 def range_deals(orders: DataFrame, items: DataFrame, deals: DataFrame, first, last) -> DataFrame:
     """Quantity and sales per deal over a range; all unknown deals fold into one row."""
     sold = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id"), "deal_id")
-    return _fold_unknown(sold, deals, "deal_id", "deal_name", UNKNOWN_DEAL, False)
+    return _fold_unknown(sold, deals, "deal_id", "deal_name", UNKNOWN_DEAL, False) \
+        .orderBy(F.desc("total_sales"), "deal_id")
 
 
 def _calendar(spark_df: DataFrame, first, last) -> DataFrame:
@@ -297,15 +307,15 @@ def end_of_day_report(orders: DataFrame, items: DataFrame, products: DataFrame,
     summary = day_summary(orders, day).select(F.lit("summary").alias("section"),
                                               F.col("total_orders").alias("orders"),
                                               F.col("total_sales").alias("sales"))
-    prods = day_products(orders, items, products, day).select(
+    prods = _day_products(orders, items, products, day).select(
         F.lit("products").alias("section"), F.col("product_id").alias("item_id"),
         F.col("product_name").alias("label"), "category", F.col("quantity_sold").alias("quantity"),
         F.col("total_sales").alias("sales"))
-    dls = day_deals(orders, items, deals, day).select(
+    dls = _day_deals(orders, items, deals, day).select(
         F.lit("deals").alias("section"), F.col("deal_id").alias("item_id"),
         F.col("deal_name").alias("label"), F.col("quantity_sold").alias("quantity"),
         F.col("total_sales").alias("sales"))
-    hourly = day_hourly(orders, day).select(
+    hourly = _day_hourly(orders, day).select(
         F.lit("hourly").alias("section"), F.col("hour").alias("label"),
         F.col("order_count").alias("orders"), "sales")
     return _stack([typed(p) for p in (summary, prods, dls, hourly)], SECTION_COLUMNS)
@@ -335,15 +345,17 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
         F.col("total_sales").alias("sales"))
     parts = [summary]
     if as_date(first) <= as_date(last):
-        parts.append(range_products(orders, items, products, first, last).select(
+        sold_p = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id"), "product_id")
+        sold_d = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id"), "deal_id")
+        parts.append(_fold_unknown(sold_p, products, "product_id", "product_name", UNKNOWN_PRODUCT, True).select(
             F.lit("products").alias("section"), F.col("product_id").alias("item_id"),
             F.col("product_name").alias("label"), "category",
             F.col("quantity_sold").alias("quantity"), F.col("total_sales").alias("sales")))
-        parts.append(range_deals(orders, items, deals, first, last).select(
+        parts.append(_fold_unknown(sold_d, deals, "deal_id", "deal_name", UNKNOWN_DEAL, False).select(
             F.lit("deals").alias("section"), F.col("deal_id").alias("item_id"),
             F.col("deal_name").alias("label"), F.col("quantity_sold").alias("quantity"),
             F.col("total_sales").alias("sales")))
-        parts.append(range_orders(orders, customers, first, last).select(
+        parts.append(range_orders(orders, customers, first, last, ordered=False).select(
             F.lit("orders").alias("section"), F.col("id").alias("item_id"),
             F.col("customer_name").alias("label"), "order_date",
             F.col("total_amount").alias("sales")))
