@@ -65,10 +65,13 @@ def export_tables(t: Tables, folder: str, exported_at) -> DataFrame:
 
 
 def _read_copy(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    schema = schemas.STORED[name]
     try:
-        return spark.read.schema(schemas.STORED[name]).parquet(_table_dir(folder, name))
+        df = spark.read.schema(schema).parquet(_table_dir(folder, name))
     except AnalysisException:
         return None
+    # A copy split by month also yields the month partition column; keep the declared ones.
+    return df.select(*[f.name for f in schema.fields])
 
 
 def _digests(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
