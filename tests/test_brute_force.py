@@ -120,3 +120,30 @@ def test_customer_identities_match_union_find(spark, scale):
     got = {r["customer_id"]: (r["identity_id"], r["group_size"])
            for r in jobs.customer_identities(spark, root).collect()}
     assert got == expected
+
+
+def test_replay_over_many_seq_blocks(spark):
+    """A long cart (made up) whose events span many small seq blocks replays like the simulation."""
+    import random
+
+    from tillstream.operators.baskets import final_lines, normalized_events
+    from tillstream.sources import schemas
+
+    rnd = random.Random(7)
+    rows, seq = [], 0
+    for cart in (1, 2):
+        for _ in range(400):
+            seq += rnd.randint(1, 3)
+            action = rnd.choices(["add", "decrement", "remove", "clear", " ADD ", "checkout"],
+                                 [50, 30, 5, 2, 5, 2])[0]
+            item = (None, None) if action == "clear" else ("product", rnd.randint(1, 3))
+            rows.append((cart, seq, None, action, item[0], item[1]))
+    rows += rows[:10]  # some copies delivered twice
+    events = spark.createDataFrame(rows, schemas.CART_EVENTS)
+    products = [{"id": k, "price": 1, "is_active": True} for k in (1, 2, 3)]
+    expected = {k: v[0] for k, v in simulate_carts(
+        [dict(zip(["cart_id", "seq", "ts", "action", "item_type", "item_id"], r)) for r in rows],
+        products, []).items()}
+    got = {(r["cart_id"], r["item_type"], r["item_id"]): r["quantity"]
+           for r in final_lines(normalized_events(events), seq_block=16).collect() if r["quantity"] > 0}
+    assert got == expected

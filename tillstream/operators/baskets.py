@@ -21,29 +21,44 @@ def normalized_events(events: DataFrame) -> DataFrame:
     return e.where(F.col("action").isin("add", "decrement", "remove", "clear"))
 
 
-def final_lines(events: DataFrame) -> DataFrame:
+SEQ_BLOCK = 4096
+
+
+def final_lines(events: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
     """(cart_id, item_type, item_id, quantity) after replaying normalized events in seq order.
 
     A clear empties the cart and a remove empties one line, so only the adds
-    and decrements after the last of those count.  A decrement on an empty
-    line does nothing, so the line is a walk floored at zero; its end value is
-    ``sum(delta) - least(0, min(running sum))``.  Both windows are clustered
-    by cart, so they share one shuffle on cart_id.
+    and decrements after the last of those count; the last reset seqs are
+    partial aggregates, joined back.  A decrement on an empty line does
+    nothing, so a line is a walk floored at zero whose end value is
+    ``total - least(0, lowest running total)``.  Both figures compose over
+    consecutive seq blocks (``seq_block`` seqs each): a block contributes its
+    sum and its lowest running total, and the lowest running total of the
+    line is the lowest of (sum of earlier blocks + block's lowest).  So no
+    window ever holds more than one block of one line, and a cart with a huge
+    share of all events is still spread over many tasks.
     """
-    cart = Window.partitionBy("cart_id")
-    line = Window.partitionBy("cart_id", "item_type", "item_id")
-    e = (events
-         .withColumn("_clear", F.max(F.when(F.col("action") == "clear", F.col("seq"))).over(cart))
-         .where(F.col("action") != "clear")
-         .withColumn("_remove", F.max(F.when(F.col("action") == "remove", F.col("seq"))).over(line))
-         .withColumn("_reset", F.greatest(F.coalesce("_clear", F.lit(-1 << 62)),
-                                          F.coalesce("_remove", F.lit(-1 << 62))))
-         .where((F.col("seq") > F.col("_reset")) & F.col("action").isin("add", "decrement"))
-         .withColumn("_d", F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1))))
-    walk = e.withColumn("_s", F.sum("_d").over(line.orderBy("seq").rowsBetween(Window.unboundedPreceding,
-                                                                                 Window.currentRow)))
-    return (walk.groupBy("cart_id", "item_type", "item_id")
-            .agg((F.sum("_d") - F.least(F.lit(0), F.min("_s"))).cast("bigint").alias("quantity")))
+    line_key = ["cart_id", "item_type", "item_id"]
+    clears = (events.where(F.col("action") == "clear").groupBy("cart_id")
+              .agg(F.max("seq").alias("_clear")))
+    removes = (events.where(F.col("action") == "remove").groupBy(*line_key)
+               .agg(F.max("seq").alias("_remove")))
+    moves = (events.where(F.col("action").isin("add", "decrement"))
+             .select(*line_key, "seq", F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1)).alias("_d"))
+             .join(clears, "cart_id", "left")
+             .join(removes, line_key, "left")
+             .where(F.col("seq") > F.greatest(F.coalesce("_clear", F.lit(-1 << 62)),
+                                                F.coalesce("_remove", F.lit(-1 << 62))))
+             .withColumn("_blk", F.floor(F.col("seq") / F.lit(seq_block))))
+    in_block = Window.partitionBy(*line_key, "_blk").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    blocks = (moves.withColumn("_s", F.sum("_d").over(in_block))
+              .groupBy(*line_key, "_blk")
+              .agg(F.sum("_d").alias("_bsum"), F.min("_s").alias("_bmin")))
+    before = Window.partitionBy(*line_key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    lows = blocks.withColumn("_low", F.coalesce(F.sum("_bsum").over(before), F.lit(0)) + F.col("_bmin"))
+    return (lows.groupBy(*line_key)
+            .agg((F.sum("_bsum") - F.least(F.lit(0), F.min("_low"))).cast("bigint").alias("quantity")))
 
 
 def replay_baskets(events: DataFrame, products: DataFrame, deals: DataFrame) -> DataFrame:
