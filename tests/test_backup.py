@@ -49,3 +49,25 @@ def test_damage_is_detected(spark, scratch_dir):
 def test_missing_manifest_fails(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         backup.verify_backup(spark, os.path.join(scratch_dir, "nothing-here"))
+
+
+def test_reports_prune_months_on_a_month_split_copy(spark, scratch_dir):
+    from tests.test_plans import plan_of
+    from tillstream.operators import reports
+    from tillstream.sources.tables import read_table
+
+    root = os.path.join(data_dir(), "sf0.01")
+    folder = os.path.join(scratch_dir, "backup")
+    backup.export_tables(load_tables(spark, root), folder, dt.datetime(2026, 1, 1))
+    a, b = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
+
+    def run(base):
+        o, i, p = (read_table(spark, base, n) for n in ("order_headers", "order_items", "products"))
+        return reports.range_products(o, i, p, a, b)
+
+    from tests.compare import assert_same
+
+    split = run(folder)
+    assert_same(rows_of(split), [tuple(r) for r in run(root).collect()])
+    plan = plan_of(split)
+    assert plan.count("PartitionFilters: [isnotnull(month") >= 2

@@ -132,3 +132,27 @@ def ntz_to_instant(c: Column) -> Column:
             + F.extract(F.lit("HOUR"), d) * 3600 + F.extract(F.lit("MINUTE"), d) * 60
             + F.extract(F.lit("SECOND"), d))
     return F.timestamp_micros((secs * 1000000).cast("bigint"))
+
+
+def prune_months(df, first, last, column: str = "month"):
+    """Also filter on the ``month`` partition column when the table has one (as the
+    month-split layout of backups does), so a day or range reads only its months'
+    folders.  Tables without the column are returned as they are."""
+    if column not in df.columns:
+        return df
+    a, b = as_date(first).replace(day=1), as_date(last)
+    return df.where((F.col(column) >= date_lit(a)) & (F.col(column) <= date_lit(b)))
+
+
+# Date label styles used on printed documents (Spark datetime patterns).
+DATE_LABELS = {
+    "long": "EEEE, d MMMM yyyy",
+    "date_time": "dd/MM/yyyy, hh:mm:ss a",
+    "time": "hh:mm a",
+}
+
+
+def date_label(c: Column | str, style: str = "long") -> Column:
+    """A date or time as a document prints it: ``long`` (Friday, 1 March 2024),
+    ``date_time`` (01/03/2024, 12:15:00 PM) or ``time`` (12:15 PM)."""
+    return F.date_format(F.col(c) if isinstance(c, str) else c, DATE_LABELS[style])

@@ -15,13 +15,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators import baskets, catalog, changes, ingest, insights, quality, reports, validate
+from tillstream.operators import customers as customer_ops
+from tillstream.operators import expenses as expense_ops
 from tillstream.operators import orders as orders_ops
-from tillstream.operators import baskets, catalog, insights, customers as customer_ops, changes, expenses as expense_ops, ingest, quality, reports, validate
 from tillstream.operators.ids import high_water
 from tillstream.plans import documents, forecast
 from tillstream.session import new_work_path
-from tillstream.sources import backup, conform, profile
-from tillstream.sources import schemas
+from tillstream.sources import backup, conform, profile, schemas
 from tillstream.sources import tables as stored
 from tillstream.sources.tables import read_table
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import as_date, date_lit, hour_label, in_days, month_of, on_day
+from tillstream.functions.dates import as_date, date_lit, hour_label, in_days, month_of, prune_months
 from tillstream.functions.money import average, money, money_sum, whole
 from tillstream.functions.text import category_key
 
@@ -26,7 +26,11 @@ UNCATEGORIZED = "Uncategorized"
 
 def orders_between(orders: DataFrame, first, last) -> DataFrame:
     """Orders whose wall-clock order_date falls on a day from ``first`` to ``last``."""
-    return orders.where(in_days("order_date", first, last))
+    return prune_months(orders, first, last).where(in_days("order_date", first, last))
+
+
+def orders_on(orders: DataFrame, day) -> DataFrame:
+    return orders_between(orders, day, day)
 
 
 def _summary(orders: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def _summary(orders: DataFrame) -> DataFrame:
 
 def day_summary(orders: DataFrame, day) -> DataFrame:
     """Order count and header sales of one day; an empty day gives (0, 0.00)."""
-    return _summary(orders.where(on_day("order_date", day)))
+    return _summary(orders_on(orders, day))
 
 
 def range_summary(orders: DataFrame, first, last) -> DataFrame:
@@ -45,8 +49,11 @@ def range_summary(orders: DataFrame, first, last) -> DataFrame:
     return _summary(orders_between(orders, first, last))
 
 
-def _lines_of(items: DataFrame, orders: DataFrame, key: str) -> DataFrame:
-    """Lines with ``key`` set whose order is among ``orders``."""
+def _lines_of(items: DataFrame, orders: DataFrame, key: str, first=None, last=None) -> DataFrame:
+    """Lines with ``key`` set whose order is among ``orders`` (placed from ``first`` to
+    ``last``, which prunes month-split lines)."""
+    if first is not None:
+        items = prune_months(items, first, last)
     return (items.where(F.col(key).isNotNull())
             .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
 
@@ -57,8 +64,7 @@ def _by_item(lines: DataFrame, key: str) -> DataFrame:
 
 
 def _day_products(orders, items, products, day):
-    sold = _by_item(_lines_of(items, orders.where(on_day("order_date", day)), "product_id"),
-                    "product_id")
+    sold = _by_item(_lines_of(items, orders_on(orders, day), "product_id", day, day), "product_id")
     cat = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                           "category")
     return (sold.join(cat, "product_id")
@@ -71,7 +77,7 @@ def day_products(orders: DataFrame, items: DataFrame, products: DataFrame, day)
 
 
 def _day_deals(orders, items, deals, day):
-    sold = _by_item(_lines_of(items, orders.where(on_day("order_date", day)), "deal_id"), "deal_id")
+    sold = _by_item(_lines_of(items, orders_on(orders, day), "deal_id", day, day), "deal_id")
     cat = deals.select(F.col("id").alias("deal_id"), F.col("name").alias("deal_name"))
     return sold.join(cat, "deal_id").select("deal_id", "deal_name", "quantity_sold", "total_sales")
 
@@ -82,7 +88,7 @@ def day_deals(orders: DataFrame, items: DataFrame, deals: DataFrame, day) -> Dat
 
 
 def _day_hourly(orders, day):
-    return (orders.where(on_day("order_date", day))
+    return (orders_on(orders, day)
             .groupBy(hour_label("order_date").alias("hour"))
             .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_amount").alias("sales")))
 
@@ -116,14 +122,14 @@ def _fold_unknown(sold: DataFrame, catalogue: DataFrame, key: str, name_col: str
 
 def range_products(orders: DataFrame, items: DataFrame, products: DataFrame, first, last) -> DataFrame:
     """Quantity and sales per product over a range; all unknown products fold into one row."""
-    sold = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id"), "product_id")
+    sold = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id", first, last), "product_id")
     return _fold_unknown(sold, products, "product_id", "product_name", UNKNOWN_PRODUCT, True) \
         .orderBy(F.desc("total_sales"), "product_id")
 
 
 def range_deals(orders: DataFrame, items: DataFrame, deals: DataFrame, first, last) -> DataFrame:
     """Quantity and sales per deal over a range; all unknown deals fold into one row."""
-    sold = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id"), "deal_id")
+    sold = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id", first, last), "deal_id")
     return _fold_unknown(sold, deals, "deal_id", "deal_name", UNKNOWN_DEAL, False) \
         .orderBy(F.desc("total_sales"), "deal_id")
 
@@ -345,8 +351,8 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
         F.col("total_sales").alias("sales"))
     parts = [summary]
     if as_date(first) <= as_date(last):
-        sold_p = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id"), "product_id")
-        sold_d = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id"), "deal_id")
+        sold_p = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id", first, last), "product_id")
+        sold_d = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id", first, last), "deal_id")
         parts.append(_fold_unknown(sold_p, products, "product_id", "product_name", UNKNOWN_PRODUCT, True).select(
             F.lit("products").alias("section"), F.col("product_id").alias("item_id"),
             F.col("product_name").alias("label"), "category",
