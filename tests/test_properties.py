@@ -67,3 +67,50 @@ def test_product_and_deal_lines_add_up_to_placed_orders(spark):
                      "sum(total_price)", "s").collect()}
     for row in placed.orders.collect():
         assert per_order[row["id"]] == row["total_amount"]
+
+
+def test_checks_split_every_input_row(spark):
+    from tillstream.operators import validate
+    from tillstream.sources.tables import read_table
+    root = os.path.join(data_dir(), "odd")
+    pc, p = read_table(spark, root, "product_changes"), read_table(spark, root, "products")
+    dc, d = read_table(spark, root, "deal_changes"), read_table(spark, root, "deals")
+    ec, r = read_table(spark, root, "expense_changes"), read_table(spark, root, "order_requests")
+    for checked, source in ((validate.validate_products(pc, p), pc), (validate.validate_deals(dc, d), dc),
+                            (validate.validate_orders(r), r)):
+        assert checked.count() == source.count()
+        assert checked.where("accepted").count() + checked.where("NOT accepted").count() == source.count()
+        assert checked.where("accepted AND reason IS NOT NULL OR NOT accepted AND reason IS NULL").count() == 0
+    entries = ec.where("action IN ('insert', 'update')").count()
+    assert validate.validate_expenses(ec).count() == entries
+
+
+def test_intake_outcome_covers_each_request_once(spark):
+    from tillstream.operators import ingest
+    from tillstream.sources.tables import read_table
+    root = os.path.join(data_dir(), "odd")
+    r, c, o, i = (read_table(spark, root, n) for n in ("order_requests", "customers", "order_headers", "order_items"))
+    placed = ingest.place_orders(r, c, o, i)
+    out = placed.outcome
+    assert out.count() == r.select("request_id").distinct().count()
+    accepted = out.where("accepted")
+    assert accepted.count() == placed.orders.count()
+    assert accepted.where("order_id IS NULL").count() == 0
+    assert out.where("NOT accepted AND order_id IS NOT NULL").count() == 0
+    assert placed.lines.count() == accepted.agg({"line_count": "sum"}).first()[0]
+    assert placed.quarantine.count() == out.where("NOT accepted").count()
+
+
+def test_catalogue_batch_keeps_every_row(spark):
+    from tillstream.jobs import NOW
+    from tillstream.operators import changes
+    from tillstream.sources.tables import read_table
+    root = os.path.join(data_dir(), "sf0.01")
+    p, d, di, pc, dc = (read_table(spark, root, n) for n in
+                        ("products", "deals", "deal_items", "product_changes", "deal_changes"))
+    result = changes.catalogue_changes(p, d, di, pc, dc, NOW)
+    inserts = (result.outcome.where("applied AND source = 'product'")
+               .join(pc.where("action = 'insert'").select("seq"), "seq").count())
+    assert result.products.count() == p.count() + inserts
+    assert result.products.select("id").distinct().count() == result.products.count()
+    assert result.outcome.count() == pc.count() + dc.count()
