@@ -460,6 +460,12 @@ def expense_categories_by_month(spark: SparkSession, root: str) -> DataFrame:
     return insights.expense_categories_by_month(e)
 
 
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    c, o = _t(spark, root, "customers", "order_headers")
+    return customer_ops.customer_retention(c, o, 30)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -477,6 +483,6 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "expenses_insert", "expenses_update", "expenses_delete", "validate_orders", "assign_ids",
     "place_orders", "replay_baskets", "product_pairs", "customer_visits",
     "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
-    "expense_categories_by_month",
+    "expense_categories_by_month", "customer_retention",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

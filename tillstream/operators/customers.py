@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from tillstream.functions.dates import month_of
 from tillstream.functions.money import money_sum
 from tillstream.functions.text import blank_to_null, fold_key, phone_key, strip_space
@@ -46,6 +48,35 @@ def approx_callers_by_month(customers: DataFrame, orders: DataFrame) -> DataFram
             .orderBy("month"))
 
 
+def customer_retention(customers: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per month: phone-identified customers who ordered, and how many of them ordered
+    again within ``days`` days after their last order of that month.
+
+    Orders are first reduced to one row per (phone, month) with the first and
+    last order time (partial aggregates, so a very frequent number costs one
+    row per month).  A later order within ``days`` days of a month's last
+    order falls in that month's follow-up window, which ends at most two
+    months later, so each (phone, month) row is joined to the first orders of
+    the next two months of the same phone.
+    """
+    # Any two consecutive months hold at least 59 days, so a window of up to 59
+    # days after a month's last order ends within the next two months.
+    if days < 1 or days > 59:
+        raise ValueError("days must be from 1 to 59")
+    j = _orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
+    pm = j.groupBy("phone_key", month_of("order_date").alias("month")).agg(
+        F.min("order_date").alias("first_at"), F.max("order_date").alias("last_at"))
+    nxt = pm.select("phone_key", F.add_months("month", -1).alias("month"), F.col("first_at").alias("n1"))
+    nxt2 = pm.select("phone_key", F.add_months("month", -2).alias("month"), F.col("first_at").alias("n2"))
+    limit = F.col("last_at") + F.make_dt_interval(F.lit(days))
+    linked = pm.join(nxt, ["phone_key", "month"], "left").join(nxt2, ["phone_key", "month"], "left")
+    back = (F.col("n1").isNotNull() & (F.col("n1") <= limit)) | (F.col("n2").isNotNull() & (F.col("n2") <= limit))
+    g = linked.groupBy("month").agg(F.count(F.lit(1)).alias("customers"),
+                                    F.count_if(back).alias("returning"))
+    return (g.withColumn("return_rate", F.round(F.col("returning") / F.col("customers"), 4))
+            .orderBy("month"))
+
+
 def _memberships(customers: DataFrame) -> DataFrame:
     """(record id, link key): a record belongs to its phone key and to its
     name-and-address key when both parts are present."""
