@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import business_date, in_days, on_day
+from tillstream.functions.dates import business_date, in_days, prune_months
 from tillstream.functions.money import money, money_sum
 from tillstream.operators.lookup import left_lookup
 
@@ -22,9 +22,13 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc_nulls_last("order_date"), F.desc("id"))
 
 
+def _between(orders: DataFrame, first, last) -> DataFrame:
+    return prune_months(orders, first, last).where(in_days("order_date", first, last))
+
+
 def orders_by_date(orders: DataFrame, customers: DataFrame, day) -> DataFrame:
     """The orders of one day with the customer's name, newest first."""
-    return _newest_first(_with_customer_name(orders.where(on_day("order_date", day)), customers))
+    return _newest_first(_with_customer_name(_between(orders, day, day), customers))
 
 
 def orders_today(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
@@ -34,13 +38,12 @@ def orders_today(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
 
 def orders_by_range(orders: DataFrame, customers: DataFrame, first, last) -> DataFrame:
     """The orders of a range of days with the customer's name, newest first."""
-    return _newest_first(_with_customer_name(orders.where(in_days("order_date", first, last)),
-                                             customers))
+    return _newest_first(_with_customer_name(_between(orders, first, last), customers))
 
 
 def range_orders(orders: DataFrame, customers: DataFrame, first, last, ordered: bool = True) -> DataFrame:
     """The range report's order list: the name follows the customer row, 'Walk-in' when missing."""
-    named = _with_customer_name(orders.where(in_days("order_date", first, last)), customers)
+    named = _with_customer_name(_between(orders, first, last), customers)
     out = named.select("id", "order_date", "total_amount",
                        F.coalesce("customer_name", F.lit(WALK_IN)).alias("customer_name"))
     return _newest_first(out) if ordered else out
