@@ -66,3 +66,20 @@ def expense_categories_by_month(expenses: DataFrame) -> DataFrame:
             .groupBy(month_of("date").alias("month"), category_key("category").alias("category_key"))
             .agg(money_sum("amount").alias("total"), F.count(F.lit(1)).alias("entries"))
             .orderBy("month", "category_key"))
+
+
+def deal_uptake(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday .. 7 = Saturday) and hour of the wall clock: orders, orders
+    holding at least one deal line, and their share.
+
+    Deal lines are reduced to one row per order first (a partial aggregate), so
+    the join with the headers is one row per order on both sides.
+    """
+    with_deal = (items.where(F.col("deal_id").isNotNull()).groupBy("order_id")
+                 .agg(F.lit(True).alias("has_deal")))
+    o = orders.where(F.col("order_date").isNotNull()).select(F.col("id").alias("order_id"), "order_date")
+    j = o.join(with_deal, "order_id", "left")
+    g = (j.groupBy(F.dayofweek("order_date").alias("weekday"), F.hour("order_date").alias("hour"))
+         .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("has_deal")).alias("orders_with_deal")))
+    return (g.withColumn("deal_share", F.round(F.col("orders_with_deal") / F.col("orders"), 4))
+            .orderBy("weekday", "hour"))
