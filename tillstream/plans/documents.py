@@ -1,9 +1,9 @@
 """Printable documents as Spark jobs: one text or HTML string per order or per day.
 
 Documents are assembled from built-in string functions.  Lines are
-collected per order (an order holds a handful of lines) or per day (one row
-per product or deal sold that day, bounded by the menu), and sorted before
-they are joined.
+formatted first and collected per order (an order holds a handful of lines)
+or per day (one row per product or deal sold that day, bounded by the menu),
+sorted, and then joined to one row per order or day.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import average
 from tillstream.functions.text import clip, html_escape
-from tillstream.operators.orders import order_details
+from tillstream.operators.lookup import left_lookup
 from tillstream.operators.reports import product_sales_by_day
 
 UNKNOWN_ITEM = "Unknown Item"
@@ -33,13 +33,26 @@ def _line_total(unit_price: Column, quantity: Column, total: Column) -> Column:
     return F.coalesce(F.nullif(total, F.lit(0)), unit_price * quantity, F.lit(0))
 
 
-def _lines(details: DataFrame, line_text: Column, header_cols: list[str]) -> DataFrame:
-    """One row per order with its line texts in position order."""
-    return (details.withColumn("_t", F.when(F.col("position") > 0, line_text))
-            .groupBy("order_id", *header_cols)
-            .agg(F.sort_array(F.collect_list(F.when(F.col("_t").isNotNull(),
-                                                    F.struct("position", "_t")))).alias("_l"))
-            .withColumn("_l", F.transform("_l", lambda x: x["_t"])))
+def _order_lines(items: DataFrame, products: DataFrame, deals: DataFrame, line_text) -> DataFrame:
+    """order_id and the order's formatted lines (``line_text`` of the line's columns) in
+    line-id order.  Lines are named and formatted first, then collected per order."""
+    lines = items.select(F.col("id").alias("line_id"), "order_id", "product_id", "deal_id", "quantity",
+                         "unit_price", "total_price")
+    lines = left_lookup(lines, "product_id", products, "id", {"name": "product_name"})
+    lines = left_lookup(lines, "deal_id", deals, "id", {"name": "deal_name"})
+    return (lines.groupBy("order_id")
+            .agg(F.sort_array(F.collect_list(F.struct("line_id", line_text.alias("_t")))).alias("_l"))
+            .select("order_id", F.transform("_l", lambda x: x["_t"]).alias("_l")))
+
+
+def _receipt_rows(orders, items, customers, products, deals, line_text) -> DataFrame:
+    """One row per order: header, customer contact and ``_l`` (formatted lines, [] when none)."""
+    heads = left_lookup(orders.select(F.col("id").alias("order_id"), "order_date", "total_amount", "is_walk_in",
+                                      "customer_id"),
+                        "customer_id", customers, "id",
+                        {"name": "customer_name", "phone": "customer_phone", "address": "customer_address"})
+    return (heads.join(_order_lines(items, products, deals, line_text), "order_id", "left")
+            .withColumn("_l", F.coalesce("_l", F.array().cast("array<string>"))))
 
 
 def receipts_text(orders, items, customers, products, deals, shop: str = "Our Kitchen",
@@ -50,14 +63,12 @@ def receipts_text(orders, items, customers, products, deals, shop: str = "Our Ki
     characters of the address.  Each line shows the product or deal name
     (``Unknown Item`` when neither is known), the quantity and the line total.
     """
-    d = order_details(orders, items, customers, products, deals)
     name = F.coalesce("product_name", "deal_name", F.lit(UNKNOWN_ITEM))
     total = _line_total(F.col("unit_price"), F.col("quantity"), F.col("total_price"))
     text = F.concat(F.rpad(name, F.greatest(F.lit(NAME_WIDTH), F.length(name) + 1), F.lit(" ")),
                     F.lpad(F.col("quantity").cast("string"), QTY_WIDTH, " "),
                     F.lpad(_whole(total), TOTAL_WIDTH, " "))
-    head = ["order_date", "total_amount", "is_walk_in", "customer_name", "customer_phone", "customer_address"]
-    g = _lines(d, text, head)
+    g = _receipt_rows(orders, items, customers, products, deals, text)
     delivery = F.col("is_walk_in") == F.lit(False)
     named = delivery & F.col("customer_name").isNotNull() & (F.col("customer_name") != "")
     rule = F.lit("-" * (NAME_WIDTH + QTY_WIDTH + TOTAL_WIDTH))
@@ -84,14 +95,12 @@ def receipts_text(orders, items, customers, products, deals, shop: str = "Our Ki
 def receipts_html(orders, items, customers, products, deals, shop: str = "Our Kitchen") -> DataFrame:
     """An HTML receipt of every order: order_id, html, with unit prices and line totals
     to two decimals and the full address, or ``Walk-in Customer``.  Text is escaped."""
-    d = order_details(orders, items, customers, products, deals)
     name = html_escape(F.coalesce("product_name", "deal_name", F.lit(UNKNOWN_ITEM)))
     total = _line_total(F.col("unit_price"), F.col("quantity"), F.col("total_price"))
     row = F.concat(F.lit("<tr><td>"), name, F.lit("</td><td>"), F.col("quantity").cast("string"),
                    F.lit("</td><td>Rs. "), _two(F.col("unit_price")), F.lit("</td><td>Rs. "), _two(total),
                    F.lit("</td></tr>"))
-    head = ["order_date", "total_amount", "is_walk_in", "customer_name", "customer_phone", "customer_address"]
-    g = _lines(d, row, head)
+    g = _receipt_rows(orders, items, customers, products, deals, row)
     named = (F.col("is_walk_in") == F.lit(False)) & F.col("customer_name").isNotNull()
     customer = F.when(named, F.concat(
         F.lit("<p class=\"customer\">"), html_escape(F.col("customer_name")),
