@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +69,15 @@ def _cart_state_fn():
                       [e[3] for e in ordered], version))
         lines = replay_cart(ordered)
         cart = int(key[0])
-        rows = [(cart, version, k, i, q) for (k, i), q in lines.items()]
-        # A marker row records that this version exists even when the cart is empty.
-        rows.append((cart, version, "", -1, 0))
-        out = pd.DataFrame(rows, columns=["cart_id", "version", "item_type", "item_id", "quantity"])
-        yield out.astype({"cart_id": "int64", "version": "int64", "item_id": "int64", "quantity": "int64"})
+        # A marker row ("", -1, 0) records that this version exists even when the cart is empty.
+        kinds = [k for k, _ in lines] + [""]
+        items = [i for _, i in lines] + [-1]
+        qty = list(lines.values()) + [0]
+        n = len(kinds)
+        yield pd.DataFrame({
+            "cart_id": np.full(n, cart, dtype="int64"), "version": np.full(n, version, dtype="int64"),
+            "item_type": kinds, "item_id": np.array(items, dtype="int64"),
+            "quantity": np.array(qty, dtype="int64")})
     return fn
 
 
