@@ -18,7 +18,7 @@ from tillstream.functions.dates import as_timestamp, ts_lit
 from tillstream.functions.text import blank_to_null, strip_space
 from tillstream.operators.ids import assign_ids, high_water
 from tillstream.session import shared_dir
-from tillstream.operators.validate import parse_expense_fields, validate_deals, validate_products
+from tillstream.operators.validate import known_ids, parse_expense_fields, validate_deals, validate_products
 
 PRODUCT_COLUMNS = ["id", "name", "category", "price", "is_active", "created_at", "updated_at"]
 DEAL_COLUMNS = ["id", "name", "description", "price", "is_active", "created_at", "updated_at"]
@@ -224,7 +224,7 @@ def expenses_insert(expenses: DataFrame, changes: DataFrame, now) -> ExpenseChan
 def expenses_update(expenses: DataFrame, changes: DataFrame, now) -> ExpenseChange:
     """The whole expenses table with accepted edits applied (all six fields replaced)."""
     e = _expense_entries(changes, "update", now)
-    ids = expenses.select(F.col("id").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    ids = known_ids(expenses, e).select(F.col("id").alias("_id")).withColumn("_known", F.lit(True))
     e = e.join(ids, e["id"] == ids["_id"], "left").drop("_id")
     e = e.withColumn("_reason", F.when(F.col("_known").isNull(), F.lit("unknown id")).otherwise(F.col("_reason")))
     ok = e.where(F.col("_reason").isNull()).select(
@@ -245,7 +245,7 @@ def expenses_delete(expenses: DataFrame, changes: DataFrame) -> ExpenseChange:
     d = changes.where(F.col("action") == F.lit("delete"))
     ids = d.select("id").where(F.col("id").isNotNull()).distinct()
     remaining = expenses.join(ids, "id", "left_anti").select(*EXPENSE_COLUMNS)
-    known = expenses.select("id").distinct()
+    known = known_ids(expenses, d)
     rejected = d.join(known, "id", "left_anti").select("seq", "action", "id", F.lit("unknown id").alias("reason"))
     return ExpenseChange(remaining, rejected)
 

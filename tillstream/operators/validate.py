@@ -27,8 +27,16 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+def known_ids(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The distinct ids of ``table`` that ``changes`` names.  The semi-join keeps the
+    small side (the batch's ids) as the one to broadcast or shuffle, so a large table's
+    ids are filtered where they are read instead of all being de-duplicated."""
+    named = changes.select("id").where(F.col("id").isNotNull())
+    return table.select("id").join(named, "id", "left_semi").distinct()
+
+
 def _with_known(changes: DataFrame, table: DataFrame) -> DataFrame:
-    ids = table.select(F.col("id").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    ids = known_ids(table, changes).select(F.col("id").alias("_id")).withColumn("_known", F.lit(True))
     return (changes.join(ids, changes["id"] == ids["_id"], "left").drop("_id")
             .withColumn("_known", F.coalesce("_known", F.lit(False))))
 
