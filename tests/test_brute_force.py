@@ -147,3 +147,24 @@ def test_replay_over_many_seq_blocks(spark):
     got = {(r["cart_id"], r["item_type"], r["item_id"]): r["quantity"]
            for r in final_lines(normalized_events(events), seq_block=16).collect() if r["quantity"] > 0}
     assert got == expected
+
+
+def test_pair_counts_split_hot_baskets_exactly(spark):
+    """Baskets (made up) above the size limit are paired block by block, with the same counts."""
+    from itertools import combinations
+
+    from tillstream.operators.baskets import _pair_counts
+
+    rows = [(1, p) for p in range(40)] + [(2, p) for p in range(0, 40, 3)] + [(3, 5), (3, 7), (4, 9)]
+    basket = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    expected = defaultdict(int)
+    per_order = defaultdict(list)
+    for o, p in rows:
+        per_order[o].append(p)
+    for ps in per_order.values():
+        for a, b in combinations(sorted(ps), 2):
+            expected[(a, b)] += 1
+    for hot_size, spread in ((1000, 4), (10, 4), (2, 3)):
+        got = {(r["product_a"], r["product_b"]): r["together"]
+               for r in _pair_counts(basket, hot_size, spread).collect()}
+        assert got == dict(expected)

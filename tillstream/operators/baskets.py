@@ -74,12 +74,43 @@ def replay_baskets(events: DataFrame, products: DataFrame, deals: DataFrame) ->
             .orderBy("cart_id", "item_type", "item_id"))
 
 
-def product_pairs(items: DataFrame, products: DataFrame, min_orders: int = 10) -> DataFrame:
+def _pair_counts(basket: DataFrame, hot_size: int, spread: int) -> DataFrame:
+    """(product_a, product_b, together) over baskets of (order_id, product_id) rows.
+
+    Ordinary baskets pair up through a self-join on order_id.  A basket with
+    more than ``hot_size`` products is split: each product gets a block
+    (a hash of its id, 0 to ``spread - 1``); the left copy of a row is
+    repeated for every right block and the right copy for every left block,
+    and the join key is (order, left block, right block).  Each pair of a hot
+    basket then meets exactly once, in one of ``spread * spread`` tasks.
+    """
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > F.lit(hot_size)).select("order_id")
+    normal = basket.join(hot, "order_id", "left_anti")
+    a = normal.select("order_id", F.col("product_id").alias("product_a"))
+    b = normal.select("order_id", F.col("product_id").alias("product_b"))
+    plain = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    big = basket.join(hot, "order_id", "left_semi").withColumn(
+        "_blk", F.pmod(F.xxhash64("product_id"), F.lit(spread)).cast("int"))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    left = big.select("order_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_bl"),
+                      blocks.alias("_br"))
+    right = big.select("order_id", F.col("product_id").alias("product_b"), blocks.alias("_bl"),
+                       F.col("_blk").alias("_br"))
+    split = (left.join(right, ["order_id", "_bl", "_br"]).where(F.col("product_a") < F.col("product_b"))
+             .select("order_id", "product_a", "product_b"))
+    return (plain.unionByName(split).groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("together")))
+
+
+def product_pairs(items: DataFrame, products: DataFrame, min_orders: int = 10,
+                  hot_size: int = 1000, spread: int = 16) -> DataFrame:
     """Pairs of known products on at least ``min_orders`` common orders, with lift.
 
     Baskets are the distinct (order, product) pairs.  A pair can only reach
-    ``min_orders`` if both products do, so products below it are dropped before
-    the self-join on order_id; AQE splits an unusually large basket's partition.
+    ``min_orders`` if both products do, so products below it are dropped
+    before pairing; unusually large baskets are paired block by block
+    (see :func:`_pair_counts`).
     """
     known = products.select(F.col("id").alias("product_id")).distinct()
     basket = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct() \
@@ -88,11 +119,7 @@ def product_pairs(items: DataFrame, products: DataFrame, min_orders: int = 10) -
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_product.where(F.col("orders") >= F.lit(min_orders))
     fb = basket.join(frequent.select("product_id"), "product_id")
-    a = fb.select("order_id", F.col("product_id").alias("product_a"))
-    b = fb.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
-             .where(F.col("together") >= F.lit(min_orders)))
+    pairs = _pair_counts(fb, hot_size, spread).where(F.col("together") >= F.lit(min_orders))
     oa = frequent.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
     ob = frequent.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     out = pairs.join(oa, "product_a").join(ob, "product_b")
