@@ -86,10 +86,17 @@ def _pair_counts(basket: DataFrame, hot_size: int, spread: int) -> DataFrame:
     """
     sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > F.lit(hot_size)).select("order_id")
-    normal = basket.join(hot, "order_id", "left_anti")
-    a = normal.select("order_id", F.col("product_id").alias("product_a"))
-    b = normal.select("order_id", F.col("product_id").alias("product_b"))
-    plain = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+
+    def self_join(df):
+        a = df.select("order_id", F.col("product_id").alias("product_a"))
+        b = df.select("order_id", F.col("product_id").alias("product_b"))
+        return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+
+    # One small job decides the plan: without oversized baskets the plain
+    # self-join is the whole of it.
+    if hot.isEmpty():
+        return self_join(basket).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+    plain = self_join(basket.join(hot, "order_id", "left_anti"))
     big = basket.join(hot, "order_id", "left_semi").withColumn(
         "_blk", F.pmod(F.xxhash64("product_id"), F.lit(spread)).cast("int"))
     blocks = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
