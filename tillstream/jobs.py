@@ -472,6 +472,12 @@ def deal_uptake(spark: SparkSession, root: str) -> DataFrame:
     return insights.deal_uptake(o, i)
 
 
+
+def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
+    o, i = _t(spark, root, "order_headers", "order_items")
+    return insights.basket_size_trend(o, i)
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -490,5 +496,6 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "place_orders", "replay_baskets", "product_pairs", "customer_visits",
     "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
     "expense_categories_by_month", "customer_retention", "deal_uptake",
+    "basket_size_trend",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

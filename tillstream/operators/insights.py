@@ -83,3 +83,25 @@ def deal_uptake(orders: DataFrame, items: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("has_deal")).alias("orders_with_deal")))
     return (g.withColumn("deal_share", F.round(F.col("orders_with_deal") / F.col("orders"), 4))
             .orderBy("weekday", "hour"))
+
+
+def basket_size_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month: orders with lines, average lines per order and average distinct items
+    (a product or deal id) per order, rounded to 3 decimals.
+
+    Lines are reduced to one row per order first (line count and distinct items,
+    a two-level aggregate), then joined to the order headers for the month.
+    """
+    item = F.when(F.col("product_id").isNotNull(), F.concat(F.lit("p"), F.col("product_id").cast("string"))) \
+        .when(F.col("deal_id").isNotNull(), F.concat(F.lit("d"), F.col("deal_id").cast("string")))
+    per_item = items.select("order_id", item.alias("item")).groupBy("order_id", "item").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_order = per_item.groupBy("order_id").agg(
+        F.sum("n").alias("lines"), F.count("item").alias("items"))
+    months = orders.where(F.col("order_date").isNotNull()).select(
+        F.col("id").alias("order_id"), month_of("order_date").alias("month"))
+    j = per_order.join(months, "order_id")
+    return (j.groupBy("month").agg(F.count(F.lit(1)).alias("orders"),
+                                   F.round(F.avg("lines"), 3).alias("avg_lines"),
+                                   F.round(F.avg("items"), 3).alias("avg_items"))
+            .orderBy("month"))
