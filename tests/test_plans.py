@@ -44,3 +44,26 @@ def test_breakdowns_aggregate_before_the_catalogue_join(spark):
     first_join = plan.find("Join")
     assert first_partial != -1 and first_join != -1
     assert "partial_sum" in plan
+
+
+def test_null_keys_spread_in_shuffled_lookups(spark):
+    """With broadcasts off (as for tables too large to broadcast), the salt that spreads
+    NULL customer ids is one of the shuffle keys of the customer lookup."""
+    root = os.path.join(data_dir(), "sf0.01")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.orders_by_range(spark, root)
+        plan = plan_of(df)
+        rows = df.count()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert "hashpartitioning(customer_id" in plan and "_ls" in plan
+    assert rows == jobs.orders_by_range(spark, root).count()
