@@ -67,3 +67,11 @@ def test_null_keys_spread_in_shuffled_lookups(spark):
     assert "SortMergeJoin" in plan
     assert "hashpartitioning(customer_id" in plan and "_ls" in plan
     assert rows == jobs.orders_by_range(spark, root).count()
+
+
+def test_cart_replay_windows_are_per_seq_block(spark):
+    """The running total runs per (cart, item, seq block): no window holds a whole cart."""
+    plan = plan_of(jobs.replay_baskets(spark, os.path.join(data_dir(), "sf0.01")))
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
+    assert windows
+    assert any("_blk" in w for w in windows)
