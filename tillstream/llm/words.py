@@ -106,6 +106,10 @@ def per_row(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+def _column(values, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def with_columns(df: DataFrame, added: str,
                  work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[list[pa.RecordBatch], dict]]]) -> DataFrame:
     """``df`` with columns that ``work`` computes in Arrow batches, one row for each input row.
@@ -125,7 +129,7 @@ def with_columns(df: DataFrame, added: str,
         for rows, columns in work(batches):
             at = 0
             for batch in rows:
-                own = [pa.array(columns[n][at:at + batch.num_rows], kinds[n]) for n in kinds]
+                own = [_column(columns[n][at:at + batch.num_rows], kinds[n]) for n in kinds]
                 at += batch.num_rows
                 yield pa.RecordBatch.from_arrays([batch[n] for n in names] + own, names + list(kinds))
 
