@@ -27,8 +27,8 @@ SAMPLE_ROWS = 1000
 FILTER_BITS = 22
 FOLDS, HELD_OUT = 3, 1
 UNDETERMINED = "und"
-#: Texts with a lower score are not clearly of any language.
-MIN_SCORE = 0.3
+#: Texts of some length with a lower score are not clearly of any language.
+MIN_SCORE, SHORT_CHARS = 0.3, 20
 #: An n-gram belongs to a language if it is at least this frequent there, relative to the language with most of it.
 _PART = 0.2
 
@@ -124,6 +124,13 @@ def identify(documents: DataFrame, filters: Filters) -> DataFrame:
     return words.with_columns(documents, "lang_pred string, score double", work)
 
 
+def keep_identified(documents: DataFrame, filters: Filters) -> DataFrame:
+    """The rows whose language is clear, and short texts with at least a letter, with all their columns."""
+    found = identify(documents.withColumn("_own", F.struct(*documents.columns)).select("text", "_own"), filters)
+    clear = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= MIN_SCORE) | (F.length("text") < SHORT_CHARS))
+    return found.where(clear).select("_own.*")
+
+
 def language_report(documents: DataFrame) -> DataFrame:
     """Identifies every document with filters that never saw one fold in three, which is marked ``held_out``."""
     held_out = remainder("doc_id", FOLDS) == HELD_OUT

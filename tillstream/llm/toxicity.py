@@ -63,6 +63,12 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     return model.score(documents, "score").withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def keep_harmless(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows that are not predicted toxic, with all their columns."""
+    scored = score(documents.withColumn("_own", F.struct(*documents.columns)).select("text", "_own"), model)
+    return scored.where("predicted = 0").select("_own.*")
+
+
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores every document with a model that never saw the labels of one fold in five, which is marked ``held_out``."""
     model = fit(documents.where(remainder("doc_id", FOLDS) != 0), labels.where(remainder("doc_id", FOLDS) != 0))
