@@ -5,7 +5,7 @@ import pytest
 from tillstream.llm import sharding
 
 
-@pytest.mark.parametrize("block", [3, 50_000])
+@pytest.mark.parametrize("block", [3, 2000])
 def test_equal_counts_gapless_slots_and_groups_together(spark, monkeypatch, block):
     monkeypatch.setattr(sharding, "_BLOCK_ROWS", block)
     rows = [(k, f"single {k}") for k in range(130)]

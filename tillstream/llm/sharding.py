@@ -20,7 +20,7 @@ ROUNDS = 6
 #: Bytes of a document besides its text.
 ROW_BYTES = 16
 _PARTS = 1024
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 2000
 
 
 def _draw(parts: int, *columns: str, seed: int = 0) -> Column:
