@@ -13,6 +13,7 @@ read only what they look up, so the model may exceed any machine's memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ DISCOUNT = 0.75
 #: Added to each word's count, also for one unknown word.
 ADDED = 0.1
 #: Text of one part of the model, about, and text that is counted or scored at once.
-PART_BYTES, BLOCK_BYTES = 64 << 20, 4 << 20
+PART_BYTES, BLOCK_BYTES = 16 << 20, 4 << 20
 _SPREAD = 16
 _START, _END = np.uint64(1), np.uint64(2)  # stand for a text's start and end
 _STEPS = 1024  # of a stored count for each factor of two
@@ -140,7 +141,7 @@ def fit(documents: DataFrame) -> dict:
         key, n, successors = _received(rows, key=np.uint64, n=np.int64, successors=np.int64)
         key, n, successors = _summed((key,), n, successors)
         small = lambda x: x.astype(np.min_scalar_type(int(x.max())))
-        save(f"{path}/words-{rows['part'].iloc[0]}", EliasFano.pack(key) | {"n": small(n), "successors": small(successors)})
+        save(f"{path}/words-{rows['part'].iloc[0]}", {f"word_{k}": v for k, v in EliasFano.pack(key).items()} | {"n": small(n), "successors": small(successors)})
         texts = int(n[key == _START].sum())
         return pd.DataFrame({"words": [len(key) - (texts > 0)], "tokens": [int(n.sum()) - texts], "texts": [texts]})
 
@@ -152,38 +153,44 @@ def fit(documents: DataFrame) -> dict:
     return {"path": path, "parts": parts, "texts": texts, "tokens": tokens + texts, "distinct": distinct + (texts > 0)}
 
 
+@lru_cache(maxsize=1 << 14)
+def _open(path: str) -> tuple[dict[str, np.ndarray], dict[str, EliasFano]] | None:
+    """The arrays and sequences of one part, which stay mapped while the worker lives; None if nothing fell into it."""
+    try:
+        arrays = load(path)
+    except FileNotFoundError:
+        return None
+    names = {x.removesuffix("shape") for x in arrays if x.endswith("shape")}
+    return arrays, {n: EliasFano({x.removeprefix(n): a for x, a in arrays.items() if x.startswith(n)}) for n in names}
+
+
 class _Levels:
     """Finds words and pairs in the parts of the model that hold them."""
 
     def __init__(self, path: str, parts: int) -> None:
         self.path, self.parts = path, parts
 
-    def _open(self, name: str) -> dict[str, np.ndarray] | None:
-        try:
-            return load(f"{self.path}/{name}")
-        except FileNotFoundError:  # nothing fell into this part
-            return None
-
     def words(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts and numbers of successors; 0 for unknown words."""
         out = np.zeros((2, len(key)), np.int64)
         for k, own in _groups(_word_part(key, self.parts)):
-            if part := self._open(f"words-{k}"):
-                at = EliasFano(part).find(key[own])
+            if part := _open(f"{self.path}/words-{k}"):
+                arrays, level = part
+                at = level["word_"].find(key[own])
                 for values, name in zip(out, ("n", "successors"), strict=True):
-                    values[own[at >= 0]] = part[name][at[at >= 0]]
+                    values[own[at >= 0]] = arrays[name][at[at >= 0]]
         return out[0], out[1]
 
     def pairs(self, before: np.ndarray, offset: np.ndarray) -> np.ndarray:
         """Discounted counts; 0 for unknown pairs."""
         out = np.zeros(len(before))
         for k, own in _groups(_part(before, offset, self.parts)):
-            if part := self._open(f"pairs-{k}"):
-                level = lambda name: EliasFano({x.removeprefix(name): a for x, a in part.items() if x.startswith(name)})
-                word = level("word_").find(before[own])
+            if part := _open(f"{self.path}/pairs-{k}"):
+                arrays, level = part
+                word = level["word_"].find(before[own])
                 own, word = own[word >= 0], word[word >= 0].astype(np.uint64)
-                at = level("next_").find(word << np.uint64(32) | offset[own])
-                out[own[at >= 0]] = np.exp2(part["scale"][at[at >= 0]] / _STEPS - 2)
+                at = level["next_"].find(word << np.uint64(32) | offset[own])
+                out[own[at >= 0]] = np.exp2(arrays["scale"][at[at >= 0]] / _STEPS - 2)
         return out
 
 
