@@ -37,7 +37,7 @@ def made_up():
 
 
 def test_equals_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(lm, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(lm, "BLOCK_TOKENS", 100)
     rows = made_up()
     out = {r.doc_id: r for r in lm.scoring_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
     train = [tokens(t) for i, t in rows if crc32(str(i).encode()) % 10]

@@ -16,6 +16,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -29,7 +30,7 @@ from tillstream.llm import words
 #: Words whose ids a task remembers; when there are more, it starts anew.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_PAIRS = 1_000_000
-_NEVER = 1 << 40
+_NEVER, _PAIR = 1 << 40, 1 << 24
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 _NORMAL = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
@@ -43,7 +44,10 @@ def _byte_letters() -> list[str]:
 
 
 class _Remembered(dict):
-    """Calls ``make`` for what is not known yet."""
+    """Calls ``make`` for what is not known yet.
+
+    When full it forgets the newer half: what was met first is met most.
+    """
 
     def __init__(self, make, most: int) -> None:
         super().__init__()
@@ -51,7 +55,8 @@ class _Remembered(dict):
 
     def __missing__(self, key):
         if len(self) >= self.most:
-            self.clear()
+            for old in [*islice(self, self.most // 2, None)]:
+                del self[old]
         self[key] = value = self.make(key)
         return value
 
@@ -101,15 +106,15 @@ class Vocabulary:
 
     def _merge_first(self, a: int, b: int) -> bool:
         """Whether nothing across the border of two tokens merges before they do."""
-        return self._stay_apart((a, b), self.rank[a, b])
+        return self._stay_apart(a * _PAIR + b, self.rank[a, b])
 
-    def _stay_apart(self, pair: tuple[int, int], before: int = _NEVER) -> bool:
-        """Whether two adjacent tokens have no merge across their border until ``before``.
+    def _stay_apart(self, pair: int, before: int = _NEVER) -> bool:
+        """Whether two adjacent tokens, given as one number, have no merge across their border until ``before``.
 
         Goes back in time: the token made last is undone first, and each pair
         that then meets at the border must not merge while both parts exist.
         """
-        (a, b), a_until, b_until = pair, before, before - 1
+        (a, b), a_until, b_until = divmod(pair, _PAIR), before, before - 1
         while True:
             merge = self.rank.get((a, b), _NEVER)
             # Of equal merges the one further left comes first.
@@ -125,17 +130,19 @@ class Vocabulary:
 
     def _encode_word(self, word: str) -> bytes:
         letters = "".join([self.letters[b] for b in word.encode()]) + "\n"
-        last, apart = [None] * (len(letters) + 1), self.apart
+        # For each prefix its last token and where that starts; a prefix without one has -1.
+        last, starts, apart = [-1] * (len(letters) + 1), [0] * (len(letters) + 1), self.apart
+        last[0] = 0
         for end, (length, token) in self.automaton.iter(letters):
             end += 1
-            if last[end] is None:
+            if last[end] < 0:
                 start = end - length
-                if start == 0 or last[start] is not None and apart[last[start][0], token]:
-                    last[end] = token, start
+                if not start or (before := last[start]) >= 0 and apart[before * _PAIR + token]:
+                    last[end], starts[end] = token, start
         ids, at = [], len(letters)
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -31,8 +31,8 @@ FOLDS = 10
 DISCOUNT = 0.75
 #: Added to each word's count, also for one unknown word.
 ADDED = 0.1
-#: Text of one part of the model, about, and text that is counted or scored at once.
-PART_BYTES, BLOCK_BYTES = 16 << 20, 4 << 20
+#: Text behind one part of the model, about, and tokens that are counted together before they are sent there.
+PART_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
 _SPREAD = 16
 _START, _END = np.uint64(1), np.uint64(2)  # stand for a text's start and end
 _STEPS = 1024  # of a stored count for each factor of two
@@ -88,21 +88,17 @@ def _received(rows: pd.DataFrame, **kinds) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(rows[k]), kind) for k, kind in kinds.items()]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return words.pieces(batches, size=BLOCK_BYTES)
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """Texts of small batches together."""
-    texts, size = [], 0
-    for piece in _blocks(batches):
-        texts.append(piece["text"])
-        size += piece["text"].nbytes
-        if size >= BLOCK_BYTES:
-            yield pa.concat_arrays(texts)
-            texts, size = [], 0
-    if texts:
-        yield pa.concat_arrays(texts)
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and the tokens before them, of many texts together."""
+    found, size = [], 0
+    for piece in words.pieces(batches):
+        found.append(_tokens(piece["text"])[:2])
+        size += len(found[-1][0])
+        if size >= BLOCK_TOKENS:
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            found, size = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def fit(documents: DataFrame) -> dict:
@@ -118,8 +114,7 @@ def fit(documents: DataFrame) -> dict:
     parts = size // PART_BYTES + 12
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _joined(batches):
-            token, before, _ = _tokens(texts)
+        for token, before in _joined(batches):
             before, offset, n = _summed((before, _offset(token)), np.ones(len(token), np.int64))
             for frame in _send(_part(before, offset, parts), before=before, offset=offset.astype(np.uint32), n=n.astype(np.uint32)):
                 yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
@@ -226,7 +221,7 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
                 "base_score": words.per_row(np.log10(single), first), "lm_score": words.per_row(np.log10(after), first)}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
-        for piece in _blocks(batches):
+        for piece in words.pieces(batches):
             yield [piece], measure(piece["text"])
 
     return words.with_columns(documents, "n_tokens bigint, n_known bigint, base_score double, lm_score double", work)
