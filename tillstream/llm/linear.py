@@ -105,24 +105,23 @@ def values(features: Features, texts: pa.Array, used: np.ndarray) -> tuple[np.nd
     return tuple(np.concatenate([p[k] for p in parts]) for k in range(3))
 
 
+def shares(features: Features, texts: pa.Array) -> np.ndarray:
+    """For each feature the share of texts that have it."""
+    every, count = np.ones(features.size, bool), np.zeros(features.size)
+    for at in range(0, len(texts), 200):
+        count += np.bincount(values(features, texts[at:at + 200], every)[1], minlength=features.size)
+    return count / max(1, len(texts))
+
+
 class Examples:
-    """Texts as a sparse matrix."""
+    """The used features of texts as a sparse matrix."""
 
-    def __init__(self, features: Features, texts: pa.Array) -> None:
-        every = np.ones(features.size, bool)
+    def __init__(self, features: Features, texts: pa.Array, used: np.ndarray) -> None:
         parts = [(row + at, feature, value) for at in range(0, max(1, len(texts)), 200)
-                 for row, feature, value in [values(features, texts[at:at + 200], every)]]
+                 for row, feature, value in [values(features, texts[at:at + 200], used)]]
         self.rows, self.size = len(texts), features.size
         self.row, self.feature, self.value = (np.concatenate([p[k] for p in parts]) for k in range(3))
 
-    def share(self) -> np.ndarray:
-        """For each feature the share of texts that have it."""
-        return np.bincount(self.feature, minlength=self.size) / max(1, self.rows)
-
-    def keep(self, used: np.ndarray) -> None:
-        own = used[self.feature]
-        self.row, self.feature, self.value = self.row[own], self.feature[own], self.value[own]
-
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return weights[-1] + np.bincount(self.row, weights[self.feature] * self.value, self.rows)
 
@@ -131,14 +130,14 @@ class Examples:
         return np.append(np.bincount(self.feature, each[self.row] * self.value, self.size), each.sum())
 
 
-def typical(of: Examples, others: Examples) -> np.ndarray:
+def typical(features: Features, of: pa.Array, others: pa.Array) -> np.ndarray:
     """Features that are several times as frequent in the first texts as in the others, beyond chance.
 
     Without this choice the many n-grams that happen to stand in a few
     examples would outweigh those that matter.
     """
-    share, other = of.share(), others.share() + 1 / max(1, others.rows)
-    evidence = share * of.rows * np.log(np.maximum(share, 1e-12) / other)
+    share, other = shares(features, of), shares(features, others) + 1 / max(1, len(others))
+    evidence = share * len(of) * np.log(np.maximum(share, 1e-12) / other)
     return (share > 3 * other) & (evidence >= MIN_EVIDENCE) & (share >= 0.01)
 
 

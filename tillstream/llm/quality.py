@@ -41,10 +41,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
     if not len(good) or not len(bad):
         return Model(FEATURES, np.append(np.zeros(FEATURES.size), 20.0 if len(good) or not len(bad) else -20.0))
     part = lambda texts, held: texts.filter(pa.array((np.arange(len(texts)) % 4 == 3) == held))
-    a, b = Examples(FEATURES, part(good, False)), Examples(FEATURES, part(bad, False))
-    used = typical(a, b) | typical(b, a)
-    a.keep(used)
-    b.keep(used)
+    used = typical(FEATURES, part(good, False), part(bad, False)) | typical(FEATURES, part(bad, False), part(good, False))
+    a, b = Examples(FEATURES, part(good, False), used), Examples(FEATURES, part(bad, False), used)
     n = a.rows + b.rows
 
     def gradient(w: np.ndarray) -> np.ndarray:
@@ -52,7 +50,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
 
     weights = descend(gradient, FEATURES.size)
     # Calibration: a slope and a shift of the scores, fitted to texts that the weights never saw.
-    score = np.concatenate([Examples(FEATURES, part(x, True)).scores(weights) for x in (good, bad)])
+    score = np.concatenate([Examples(FEATURES, part(x, True), used).scores(weights) for x in (good, bad)])
     is_good = np.arange(len(score)) < len(part(good, True))
     slope, shift = 1.0, 0.0
     for _ in range(25 if is_good.any() and not is_good.all() else 0):

@@ -34,14 +34,11 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, unlabe
     share = min(max(shares or 0.0, 1e-3), 0.5)
     sample = training_texts(documents, labels.where("toxic = 1"), "toxic", rows, unlabelled)
     known = pc.is_valid(sample["label"])
-    toxic = Examples(FEATURES, sample.filter(known)["text"].combine_chunks())
-    # The confirmed ones are part of the whole, in their share.
-    other = Examples(FEATURES, sample.filter(pc.invert(known))["text"].combine_chunks())
-    if not toxic.rows:
+    confirmed, rest_of_all = (sample.filter(x)["text"].combine_chunks() for x in (known, pc.invert(known)))
+    if not len(confirmed):
         return Model(FEATURES, np.append(np.zeros(FEATURES.size), -20.0))
-    used = typical(toxic, other)
-    toxic.keep(used)
-    other.keep(used)
+    used = typical(FEATURES, confirmed, rest_of_all)
+    toxic, other = Examples(FEATURES, confirmed, used), Examples(FEATURES, rest_of_all, used)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         p, u = toxic.scores(weights), other.scores(weights)
