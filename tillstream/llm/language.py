@@ -107,7 +107,7 @@ def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> Filters:
     return Filters(languages, slots, filled**2)
 
 
-def identify(documents: DataFrame, filters: Filters) -> DataFrame:
+def identify(documents: DataFrame, filters: Filters, name: str = "lang_pred", score_name: str = "score") -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1) of each whole text.
 
     A null text or one without any letter is ``und`` with score 0.  On ties
@@ -119,16 +119,16 @@ def identify(documents: DataFrame, filters: Filters) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
         for piece in words.pieces(batches):
             language, score = sent.value.identify(piece["text"])
-            yield [piece], {"lang_pred": language, "score": score}
+            yield [piece], {name: language, score_name: score}
 
-    return words.with_columns(documents, "lang_pred string, score double", work)
+    return words.with_columns(documents, f"{name} string, {score_name} double", work)
 
 
 def keep_identified(documents: DataFrame, filters: Filters) -> DataFrame:
     """The rows whose language is clear, and short texts with at least a letter, with all their columns."""
-    found = identify(documents.withColumn("_own", F.struct(*documents.columns)).select("text", "_own"), filters)
-    clear = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= MIN_SCORE) | (F.length("text") < SHORT_CHARS))
-    return found.where(clear).select("_own.*")
+    found = identify(documents, filters, "_language", "_share")
+    clear = (F.col("_language") != UNDETERMINED) & ((F.col("_share") >= MIN_SCORE) | (F.length("text") < SHORT_CHARS))
+    return found.where(clear).drop("_language", "_share")
 
 
 def language_report(documents: DataFrame) -> DataFrame:

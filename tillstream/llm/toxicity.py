@@ -62,8 +62,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
 def keep_harmless(documents: DataFrame, model: Model) -> DataFrame:
     """The rows that are not predicted toxic, with all their columns."""
-    scored = score(documents.withColumn("_own", F.struct(*documents.columns)).select("text", "_own"), model)
-    return scored.where("predicted = 0").select("_own.*")
+    return model.score(documents, "_toxicity").where(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
