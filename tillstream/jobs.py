@@ -14,6 +14,7 @@ import datetime as dt
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.operators import baskets, catalog, changes, ingest, insights, quality, reports, validate
 from tillstream.operators import customers as customer_ops
@@ -304,14 +305,29 @@ def validate_deals(spark: SparkSession, root: str) -> DataFrame:
     return validate.validate_deals(c, d).select("seq", "action", "accepted", "reason").orderBy("seq")
 
 
+def _stored(spark: SparkSession, label: str, rejected: DataFrame, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Writes the result of a change batch and its rejected rows to a new folder under the
+    shared folder, and returns the tables as read back from there."""
+    folder = new_work_path(spark, label)
+    for name, table in (tables | {"_rejected": rejected}).items():
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}.parquet") for name, table in tables.items()}
+
+
+def _refused(checked: DataFrame, action: str) -> DataFrame:
+    return checked.where(~F.col("accepted") & (F.col("action") == action)).select("seq", "action", "id", "reason")
+
+
 def products_insert(spark: SparkSession, root: str) -> DataFrame:
     p, c = _t(spark, root, "products", "product_changes")
-    return changes.products_insert(p, c, NOW)
+    rejected = _refused(validate.validate_products(c, p), "insert")
+    return _stored(spark, "products-insert", rejected, products=changes.products_insert(p, c, NOW))["products"].orderBy("id")
 
 
 def products_update(spark: SparkSession, root: str) -> DataFrame:
     p, c = _t(spark, root, "products", "product_changes")
-    return changes.products_update(p, c, NOW)
+    rejected = _refused(validate.validate_products(c, p), "update")
+    return _stored(spark, "products-update", rejected, products=changes.products_update(p, c, NOW))["products"].orderBy("id")
 
 
 def products_deactivate(spark: SparkSession, root: str) -> DataFrame:
@@ -321,12 +337,18 @@ def products_deactivate(spark: SparkSession, root: str) -> DataFrame:
 
 def deals_insert(spark: SparkSession, root: str) -> DataFrame:
     d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
-    return changes.deals_insert(d, di, c, NOW).components
+    result = changes.deals_insert(d, di, c, NOW)
+    rejected = _refused(validate.validate_deals(c, d), "insert")
+    return _stored(spark, "deals-insert", rejected, deals=result.deals, deal_items=result.deal_items,
+                   components=result.components)["components"]
 
 
 def deals_update(spark: SparkSession, root: str) -> DataFrame:
     d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
-    return changes.deals_update(d, di, c, NOW).components
+    result = changes.deals_update(d, di, c, NOW)
+    rejected = _refused(validate.validate_deals(c, d), "update")
+    return _stored(spark, "deals-update", rejected, deals=result.deals, deal_items=result.deal_items,
+                   components=result.components)["components"]
 
 
 def deals_deactivate(spark: SparkSession, root: str) -> DataFrame:
@@ -350,17 +372,20 @@ def validate_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 def expenses_insert(spark: SparkSession, root: str) -> DataFrame:
     e, c = _t(spark, root, "expenses", "expense_changes")
-    return changes.expenses_insert(e, c, NOW).result
+    change = changes.expenses_insert(e, c, NOW)
+    return _stored(spark, "expenses-insert", change.rejected, expenses=change.result)["expenses"]
 
 
 def expenses_update(spark: SparkSession, root: str) -> DataFrame:
     e, c = _t(spark, root, "expenses", "expense_changes")
-    return changes.expenses_update(e, c, NOW).result
+    change = changes.expenses_update(e, c, NOW)
+    return _stored(spark, "expenses-update", change.rejected, expenses=change.result)["expenses"]
 
 
 def expenses_delete(spark: SparkSession, root: str) -> DataFrame:
     e, c = _t(spark, root, "expenses", "expense_changes")
-    return changes.expenses_delete(e, c).result
+    change = changes.expenses_delete(e, c)
+    return _stored(spark, "expenses-delete", change.rejected, expenses=change.result)["expenses"]
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:

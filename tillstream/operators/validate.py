@@ -92,22 +92,24 @@ def parse_expense_fields(df: DataFrame) -> DataFrame:
     date_t = strip_space("date")
     amount_ok = amount_t.rlike(_AMOUNT)
     amount_v = F.when(amount_ok, amount_t.try_cast("decimal(38,18)"))
-    amount_good = amount_v.isNotNull() & (amount_v > 0)
-    qty_neg = qty_t.rlike(r"^-[0-9]+$") & (qty_t.try_cast("bigint") < 0)
+    money = F.round(amount_v, 2).try_cast("decimal(18,2)")
+    amount_good = money.isNotNull() & (amount_v > 0)
     qty_v = F.when(qty_t.rlike(_WHOLE), qty_t.try_cast("int"))
-    qty_parsed = F.when(qty_neg, F.lit(None)).when(qty_v.isNull() | (qty_v == 0), F.lit(1)).otherwise(qty_v)
+    # The sign is read from the text, and a whole number that does not fit is no quantity either.
+    qty_bad = qty_t.rlike(r"^-0*[1-9][0-9]*$") | (qty_t.rlike(_WHOLE) & qty_v.isNull())
+    qty_parsed = F.when(qty_bad, F.lit(None)).when(qty_v.isNull() | (qty_v == 0), F.lit(1)).otherwise(qty_v)
     date_missing = _blank(date_t)
     date_shape = date_t.rlike(_DATE) | date_t.rlike(_ISO)
     date_v = F.when(date_shape, F.regexp_replace(date_t, "Z$", "").try_cast("timestamp_ntz"))
     reason = _first(
         (_blank(F.col("description")), "missing description"),
         (~F.coalesce(amount_good, F.lit(False)), "bad amount"),
-        (F.coalesce(qty_neg, F.lit(False)), "bad quantity"),
+        (F.coalesce(qty_bad, F.lit(False)), "bad quantity"),
         (date_missing, "missing date"),
         (date_v.isNull(), "bad date"),
     )
     return (df.withColumn("_reason", reason)
-            .withColumn("p_amount", F.when(amount_good, F.round(amount_v, 2)).cast("decimal(18,2)"))
+            .withColumn("p_amount", F.when(amount_good, money))
             .withColumn("p_quantity", qty_parsed.cast("int"))
             .withColumn("p_date", date_v))
 

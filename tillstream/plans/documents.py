@@ -55,8 +55,18 @@ def _receipt_rows(orders, items, customers, products, deals, line_text) -> DataF
             .withColumn("_l", F.coalesce("_l", F.array().cast("array<string>"))))
 
 
+def _shown(value):
+    """Text in which a missing value is left out, so that it does not blank the document."""
+    return F.coalesce(value, F.lit(""))
+
+
+def _right(value, width: int):
+    """Right-aligned in ``width`` characters, wider where the value needs it."""
+    return F.lpad(_shown(value), F.greatest(F.lit(width), F.length(_shown(value))), F.lit(" "))
+
+
 def receipts_text(orders, items, customers, products, deals, shop: str = "Our Kitchen",
-                  tagline: str = "Thank you for your order!") -> DataFrame:
+                  tagline: str = "See you again soon!") -> DataFrame:
     """The till receipt of every order: order_id, receipt (plain text, whole-unit amounts).
 
     A delivery with a customer name shows name, phone and the first 30
@@ -66,8 +76,7 @@ def receipts_text(orders, items, customers, products, deals, shop: str = "Our Ki
     name = F.coalesce("product_name", "deal_name", F.lit(UNKNOWN_ITEM))
     total = _line_total(F.col("unit_price"), F.col("quantity"), F.col("total_price"))
     text = F.concat(F.rpad(name, F.greatest(F.lit(NAME_WIDTH), F.length(name) + 1), F.lit(" ")),
-                    F.lpad(F.col("quantity").cast("string"), QTY_WIDTH, " "),
-                    F.lpad(_whole(total), TOTAL_WIDTH, " "))
+                    _right(F.col("quantity").cast("string"), QTY_WIDTH), _right(_whole(total), TOTAL_WIDTH))
     g = _receipt_rows(orders, items, customers, products, deals, text)
     delivery = F.col("is_walk_in") == F.lit(False)
     named = delivery & F.col("customer_name").isNotNull() & (F.col("customer_name") != "")
@@ -89,7 +98,7 @@ def receipts_text(orders, items, customers, products, deals, shop: str = "Our Ki
         F.concat(F.lit("Total: Rs. "), _whole(F.col("total_amount"))),
         F.lit(""), F.lit(tagline),
     ]
-    return g.select("order_id", F.concat_ws("\n", *parts).alias("receipt")).orderBy("order_id")
+    return g.select("order_id", F.concat_ws("\n", *parts).alias("receipt"))
 
 
 def receipts_html(orders, items, customers, products, deals, shop: str = "Our Kitchen") -> DataFrame:
@@ -97,8 +106,8 @@ def receipts_html(orders, items, customers, products, deals, shop: str = "Our Ki
     to two decimals and the full address, or ``Walk-in Customer``.  Text is escaped."""
     name = html_escape(F.coalesce("product_name", "deal_name", F.lit(UNKNOWN_ITEM)))
     total = _line_total(F.col("unit_price"), F.col("quantity"), F.col("total_price"))
-    row = F.concat(F.lit("<tr><td>"), name, F.lit("</td><td>"), F.col("quantity").cast("string"),
-                   F.lit("</td><td>Rs. "), _two(F.col("unit_price")), F.lit("</td><td>Rs. "), _two(total),
+    row = F.concat(F.lit("<tr><td>"), name, F.lit("</td><td>"), _shown(F.col("quantity").cast("string")),
+                   F.lit("</td><td>Rs. "), _shown(_two(F.col("unit_price"))), F.lit("</td><td>Rs. "), _shown(_two(total)),
                    F.lit("</td></tr>"))
     g = _receipt_rows(orders, items, customers, products, deals, row)
     named = (F.col("is_walk_in") == F.lit(False)) & F.col("customer_name").isNotNull()
@@ -111,11 +120,11 @@ def receipts_html(orders, items, customers, products, deals, shop: str = "Our Ki
         F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Receipt #"),
         F.col("order_id").cast("string"), F.lit("</title></head><body><h1>"), F.lit(shop), F.lit("</h1>"),
         F.lit("<p>Order #"), F.col("order_id").cast("string"), F.lit("<br>"),
-        F.date_format("order_date", "dd/MM/yyyy HH:mm"), F.lit("</p>"), customer,
+        _shown(F.date_format("order_date", "dd/MM/yyyy HH:mm")), F.lit("</p>"), customer,
         F.lit("<table><thead><tr><th>Item</th><th>Qty</th><th>Price</th><th>Total</th></tr></thead><tbody>"),
         F.array_join("_l", ""), F.lit("</tbody></table><p class=\"total\">Total: Rs. "),
-        _two(F.col("total_amount")), F.lit("</p></body></html>"))
-    return g.select("order_id", html.alias("html")).orderBy("order_id")
+        _shown(_two(F.col("total_amount"))), F.lit("</p></body></html>"))
+    return g.select("order_id", html.alias("html"))
 
 
 def daily_statements(orders, items, products, deals, shop: str = "Our Kitchen") -> DataFrame:

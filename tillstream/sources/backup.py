@@ -25,7 +25,8 @@ MANIFEST = "_manifest.parquet"
 
 def content_digest(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row: row_count and checksum (hash sum as text) of ``df`` over ``columns``."""
-    h = F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
+    # The hash skips NULLs, so their places are hashed too: (5, NULL) must differ from (NULL, 5).
+    h = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("row_count"),
                   F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").cast("string").alias("checksum"))
 

@@ -18,5 +18,7 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> Data
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(sink)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
