@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Bytes that are worked on at once; a longer text is a piece of its own.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
+#: Rows that Spark hands to a Python task at once.  Its own default fits short rows, not whole texts.
+BATCH_ROWS = 500
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -116,8 +118,12 @@ def with_columns(df: DataFrame, added: str,
 
     ``added`` declares the new columns as DDL.  ``work`` gets the batches of a
     partition and yields input rows with their new columns.  A column of
-    ``df`` with the name of a new one is replaced.
+    ``df`` with the name of a new one is replaced.  The session's Arrow
+    batches are limited to ``BATCH_ROWS`` rows if they were larger.
     """
+    conf, rows_setting = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(rows_setting)) <= BATCH_ROWS:
+        conf.set(rows_setting, str(BATCH_ROWS))
     new = StructType.fromDDL(added)
     kept = [f for f in df.schema.fields if f.name.lower() not in {n.lower() for n in new.names}]
     names = [f.name for f in kept]
