@@ -30,9 +30,6 @@ def test_text_cleaning(spark):
 
 
 def test_labels(spark):
-    assert one(spark, text.category_icon("s"), "Burgers", "s string") == "🍔"
-    assert one(spark, text.category_icon("s"), "Pizza", "s string") == "🧂"
-    assert one(spark, text.category_icon("s"), None, "s string") == "🧂"
     assert one(spark, text.category_label("s"), None, "s string") == "Other"
     assert one(spark, text.category_label("s"), "wings", "s string") == "Wings"
     items = spark.createDataFrame([([(2, "House Burger"), (1, "Chips")],)],

@@ -88,25 +88,6 @@ def html_escape(c: Column | str) -> Column:
     return s
 
 
-# Menu category icons, looked up by lower-cased category; anything else shows the "other" icon.
-CATEGORY_ICONS = {
-    "burger": "🍔",
-    "burgers": "🍔",
-    "fries": "🍟",
-    "drinks": "🥤",
-    "drink": "🥤",
-    "wings": "🍗",
-    "broast": "🍗",
-    "other": "🧂",
-}
-
-
-def category_icon(c: Column | str) -> Column:
-    """The menu icon of a category (case-insensitive), the "other" icon when unknown or missing."""
-    icons = F.create_map(*[F.lit(x) for kv in CATEGORY_ICONS.items() for x in kv])
-    return F.coalesce(F.try_element_at(icons, F.lower(_c(c))), F.lit(CATEGORY_ICONS["other"]))
-
-
 def category_label(c: Column | str) -> Column:
     """A category as the menu shows it: first letter upper-cased, 'Other' when missing or ''."""
     return capitalize(F.coalesce(blank_to_null(c), F.lit("Other")))
