@@ -320,40 +320,44 @@ def _refused(checked: DataFrame, action: str) -> DataFrame:
 
 def products_insert(spark: SparkSession, root: str) -> DataFrame:
     p, c = _t(spark, root, "products", "product_changes")
-    rejected = _refused(validate.validate_products(c, p), "insert")
-    return _stored(spark, "products-insert", rejected, products=changes.products_insert(p, c, NOW))["products"].orderBy("id")
+    checked = validate.validate_products(c, p)
+    rejected = _refused(checked, "insert")
+    return _stored(spark, "products-insert", rejected, products=changes.products_insert(p, checked, NOW))["products"].orderBy("id")
 
 
 def products_update(spark: SparkSession, root: str) -> DataFrame:
     p, c = _t(spark, root, "products", "product_changes")
-    rejected = _refused(validate.validate_products(c, p), "update")
-    return _stored(spark, "products-update", rejected, products=changes.products_update(p, c, NOW))["products"].orderBy("id")
+    checked = validate.validate_products(c, p)
+    rejected = _refused(checked, "update")
+    return _stored(spark, "products-update", rejected, products=changes.products_update(p, checked, NOW))["products"].orderBy("id")
 
 
 def products_deactivate(spark: SparkSession, root: str) -> DataFrame:
     p, c = _t(spark, root, "products", "product_changes")
-    return changes.products_deactivate(p, c, NOW)
+    return changes.products_deactivate(p, validate.validate_products(c, p), NOW)
 
 
 def deals_insert(spark: SparkSession, root: str) -> DataFrame:
     d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
-    result = changes.deals_insert(d, di, c, NOW)
-    rejected = _refused(validate.validate_deals(c, d), "insert")
+    checked = validate.validate_deals(c, d)
+    result = changes.deals_insert(d, di, checked, NOW)
+    rejected = _refused(checked, "insert")
     return _stored(spark, "deals-insert", rejected, deals=result.deals, deal_items=result.deal_items,
                    components=result.components)["components"]
 
 
 def deals_update(spark: SparkSession, root: str) -> DataFrame:
     d, di, c = _t(spark, root, "deals", "deal_items", "deal_changes")
-    result = changes.deals_update(d, di, c, NOW)
-    rejected = _refused(validate.validate_deals(c, d), "update")
+    checked = validate.validate_deals(c, d)
+    result = changes.deals_update(d, di, checked, NOW)
+    rejected = _refused(checked, "update")
     return _stored(spark, "deals-update", rejected, deals=result.deals, deal_items=result.deal_items,
                    components=result.components)["components"]
 
 
 def deals_deactivate(spark: SparkSession, root: str) -> DataFrame:
     d, c = _t(spark, root, "deals", "deal_changes")
-    return changes.deals_deactivate(d, c, NOW)
+    return changes.deals_deactivate(d, validate.validate_deals(c, d), NOW)
 
 
 def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:

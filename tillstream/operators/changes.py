@@ -3,7 +3,9 @@
 Every function is a pure transformation ``(current tables, changes, now) ->
 new table`` (plus rejected rows); the caller writes the result to a new
 path, never over the table being read.  When a batch changes one id
-several times, the highest ``seq`` wins.
+several times, the highest ``seq`` wins.  Catalogue changes come as
+``checked`` by :func:`validate_products` or :func:`validate_deals`, so a batch
+is judged once, against the tables as they were before it.
 """
 
 from __future__ import annotations
@@ -31,15 +33,19 @@ def _latest(df: DataFrame, cols: list[str]) -> DataFrame:
             .select("id", *[F.col(f"_w.{c}").alias(c) for c in cols + ["seq"]]))
 
 
+def _accepted(checked: DataFrame, action: str) -> DataFrame:
+    return checked.where(F.col("accepted") & (F.col("action") == action))
+
+
 def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted")).select("seq", "action", "id", "reason")
 
 
 # Products ---------------------------------------------------------------------
 
-def products_insert(products: DataFrame, changes: DataFrame, now) -> DataFrame:
+def products_insert(products: DataFrame, checked: DataFrame, now) -> DataFrame:
     """Accepted inserts as new active products: seq plus the new row (ids above every id in use)."""
-    ok = validate_products(changes, products).where(F.col("accepted") & (F.col("action") == "insert"))
+    ok = _accepted(checked, "insert")
     stamp = ts_lit(now)
     new = assign_ids(ok, ["seq"], high_water(products), "new_id")
     return new.select("seq", F.col("new_id").alias("id"), "name", "category", "price",
@@ -47,10 +53,10 @@ def products_insert(products: DataFrame, changes: DataFrame, now) -> DataFrame:
                       stamp.alias("updated_at")).orderBy("seq")
 
 
-def products_update(products: DataFrame, changes: DataFrame, now) -> DataFrame:
+def products_update(products: DataFrame, checked: DataFrame, now) -> DataFrame:
     """The whole products table with accepted edits applied (name, category, price, updated_at);
     is_active and created_at stay."""
-    ok = validate_products(changes, products).where(F.col("accepted") & (F.col("action") == "update"))
+    ok = _accepted(checked, "update")
     win = _latest(ok, ["name", "category", "price"]).select(
         "id", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_n_{c}") for c in ("name", "category", "price")])
     j = products.join(win, "id", "left")
@@ -70,9 +76,9 @@ def _deactivate(table: DataFrame, ids: DataFrame, now, columns: list[str]) -> Da
                       else F.col(c) for c in columns])
 
 
-def products_deactivate(products: DataFrame, changes: DataFrame, now) -> DataFrame:
+def products_deactivate(products: DataFrame, checked: DataFrame, now) -> DataFrame:
     """The whole products table with accepted deactivations applied (soft delete)."""
-    ok = validate_products(changes, products).where(F.col("accepted") & (F.col("action") == "deactivate"))
+    ok = _accepted(checked, "deactivate")
     return _deactivate(products, ok, now, PRODUCT_COLUMNS)
 
 
@@ -85,9 +91,9 @@ class DealInsert:
     deal_items: DataFrame  # new component rows
 
 
-def deals_insert(deals: DataFrame, deal_items: DataFrame, changes: DataFrame, now) -> DealInsert:
+def deals_insert(deals: DataFrame, deal_items: DataFrame, checked: DataFrame, now) -> DealInsert:
     """Accepted deal inserts as new active deals with one component row per item, in items order."""
-    ok = validate_deals(changes, deals).where(F.col("accepted") & (F.col("action") == "insert"))
+    ok = _accepted(checked, "insert")
     new = assign_ids(ok, ["seq"], high_water(deals), "new_deal_id")
     comps = new.select("seq", "new_deal_id", "name", "description", "price",
                        F.posexplode("items").alias("pos", "item")).select(
@@ -108,9 +114,9 @@ class DealUpdate:
     components: DataFrame  # deal_id, position, product_id, quantity over the resulting deal_items
 
 
-def deals_update(deals: DataFrame, deal_items: DataFrame, changes: DataFrame, now) -> DealUpdate:
+def deals_update(deals: DataFrame, deal_items: DataFrame, checked: DataFrame, now) -> DealUpdate:
     """Apply accepted deal edits: header replaced, all components replaced by the edit's items."""
-    ok = validate_deals(changes, deals).where(F.col("accepted") & (F.col("action") == "update"))
+    ok = _accepted(checked, "update")
     win = _latest(ok, ["name", "description", "price", "items"])
     heads = win.select("id", F.lit(True).alias("_hit"),
                        *[F.col(c).alias(f"_n_{c}") for c in ("name", "description", "price")])
@@ -137,9 +143,9 @@ def components_by_position(deal_items: DataFrame) -> DataFrame:
                              "product_id", "quantity").orderBy("deal_id", "position")
 
 
-def deals_deactivate(deals: DataFrame, changes: DataFrame, now) -> DataFrame:
+def deals_deactivate(deals: DataFrame, checked: DataFrame, now) -> DataFrame:
     """The whole deals table with accepted deactivations applied; components stay."""
-    ok = validate_deals(changes, deals).where(F.col("accepted") & (F.col("action") == "deactivate"))
+    ok = _accepted(checked, "deactivate")
     return _deactivate(deals, ok, now, DEAL_COLUMNS)
 
 
@@ -168,21 +174,16 @@ def catalogue_changes(products: DataFrame, deals: DataFrame, deal_items: DataFra
                       product_changes: DataFrame, deal_changes: DataFrame, now) -> CatalogueResult:
     """A whole catalogue batch: inserts, then updates, then deactivations, for products and deals."""
     shared_dir(products.sparkSession)
-    pc = validate_products(product_changes, products)
-    dc = validate_deals(deal_changes, deals)
+    pc = validate_products(product_changes, products).checkpoint()
+    dc = validate_deals(deal_changes, deals).checkpoint()
     outcome = _outcome(pc, "product").unionByName(_outcome(dc, "deal"))
-    # Each step reads the previous step's result; checkpoints (in the shared
-    # checkpoint folder) keep the plans shallow and make a lost executor
-    # recompute only the current step.
-    p_new = products_insert(products, product_changes, now).drop("seq")
-    p1 = products.select(*PRODUCT_COLUMNS).unionByName(p_new).checkpoint()
-    p2 = products_update(p1, product_changes, now)
-    p3 = products_deactivate(p2, product_changes, now)
-    ins = deals_insert(deals, deal_items, deal_changes, now)
-    d1 = deals.select(*DEAL_COLUMNS).unionByName(ins.deals).checkpoint()
-    di1 = deal_items.select("id", "deal_id", "product_id", "quantity").unionByName(ins.deal_items).checkpoint()
-    upd = deals_update(d1, di1, deal_changes, now)
-    d3 = deals_deactivate(upd.deals, deal_changes, now)
+    p1 = products.select(*PRODUCT_COLUMNS).unionByName(products_insert(products, pc, now).drop("seq"))
+    p3 = products_deactivate(products_update(p1, pc, now), pc, now)
+    ins = deals_insert(deals, deal_items, dc, now)
+    d1 = deals.select(*DEAL_COLUMNS).unionByName(ins.deals)
+    di1 = deal_items.select("id", "deal_id", "product_id", "quantity").unionByName(ins.deal_items)
+    upd = deals_update(d1, di1, dc, now)
+    d3 = deals_deactivate(upd.deals, dc, now)
     quarantine = reduce(DataFrame.unionByName, [
         _rejected(pc).withColumn("source", F.lit("product")),
         _rejected(dc).withColumn("source", F.lit("deal"))])

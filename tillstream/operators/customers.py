@@ -10,7 +10,7 @@ import datetime as dt
 from tillstream.functions.dates import month_of
 from tillstream.functions.money import money_sum
 from tillstream.functions.text import blank_to_null, fold_key, phone_key, strip_space
-from tillstream.session import shared_dir
+from tillstream.operators.components import connected_components
 
 
 def _orders_by_phone(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -31,20 +31,15 @@ def customer_visits(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def approx_callers_by_month(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct phone numbers per month beside the number of orders that carry one.
+    """Estimated distinct phone numbers per month beside the number of orders that carry one.
 
-    The count is taken in two stages: distinct (month, phone) pairs, combined
-    on the map side, then counted per month.  Only one row per caller and
-    month crosses the shuffle, and the figure is exact, so it always meets
-    the 2% bound; a HyperLogLog++ sketch (``approx_count_distinct``) was
-    measured to miss that bound on months with a few hundred callers.
+    Each task keeps one sketch of 2^16 registers per month (a relative error
+    of about 0.4%), so what crosses the shuffle does not grow with the callers.
     """
-    j = _orders_by_phone(customers, orders).where(F.col("order_date").isNotNull()).select(
-        month_of("order_date").alias("month"), "phone_key")
-    per_caller = j.groupBy("month", "phone_key").agg(F.count(F.lit(1)).alias("n"))
-    return (per_caller.groupBy("month")
-            .agg(F.count(F.lit(1)).cast("double").alias("approx_callers"),
-                 F.sum("n").cast("bigint").alias("orders_with_phone"))
+    j = _orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
+    return (j.groupBy(month_of("order_date").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("phone_key", 16)).cast("double").alias("approx_callers"),
+                 F.count(F.lit(1)).alias("orders_with_phone"))
             .orderBy("month"))
 
 
@@ -91,28 +86,17 @@ def _memberships(customers: DataFrame) -> DataFrame:
 def customer_identities(customers: DataFrame) -> DataFrame:
     """Groups of records linked, directly or through chains, by phone or by name and address.
 
-    Connected components by minimum-label propagation over the bipartite
-    graph of records and link keys: each round a key takes the smallest label
-    of its records and each record the smallest label of its keys, until no
-    label changes.  Every round is checkpointed in the shared checkpoint
-    folder, so lineage stays short and a lost executor costs one round.
+    Every record is tied to the first record with the same phone, and to the
+    first with the same name and address, so a number on very many records
+    costs one link each.  The groups are the connected components of these
+    links.
     """
-    spark = customers.sparkSession
-    shared_dir(spark)
-    member = _memberships(customers).checkpoint()
-    ids = customers.select(F.col("id").alias("rid")).distinct()
-    labels = ids.select("rid", F.col("rid").alias("label")).checkpoint()
-    while True:
-        key_label = member.join(labels, "rid").groupBy("key").agg(F.min("label").alias("klabel"))
-        offered = member.join(key_label, "key").groupBy("rid").agg(F.min("klabel").alias("offer"))
-        new = (labels.join(offered, "rid", "left")
-               .select("rid", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("_moved"))
-               .checkpoint())
-        moved = new.where("_moved").limit(1).count()
-        labels = new.select("rid", "label")
-        if moved == 0:
-            break
+    member = _memberships(customers)
+    first = member.groupBy("key").agg(F.min("rid").alias("first"))
+    group = connected_components(member.join(first, "key"), "rid", "first")
+    labels = (customers.select(F.col("id").alias("rid")).distinct()
+              .join(group.withColumnRenamed("node", "rid"), "rid", "left")
+              .select("rid", F.coalesce("component", "rid").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("rid").alias("customer_id"), F.col("label").alias("identity_id"), "group_size")

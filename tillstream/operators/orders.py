@@ -53,13 +53,12 @@ def orders_recent(orders: DataFrame, customers: DataFrame, k: int = 100) -> Data
     """The k most recent orders with customer names.
 
     The top-k cut runs first (a bounded TakeOrderedAndProject); only the
-    customers of those k orders are then looked up, through a semi-join
-    against at most k ids.
+    customers of those k orders are then looked up, through a semi-join.
     """
     if k < 0:
         raise ValueError("k must be zero or more")
     top = _newest_first(orders.select(*ORDER_COLUMNS)).limit(k)
-    wanted = customers.join(F.broadcast(top.select(F.col("customer_id").alias("id"))), "id", "left_semi")
+    wanted = customers.join(top.select(F.col("customer_id").alias("id")), "id", "left_semi")
     return _newest_first(_with_customer_name(top, wanted))
 
 
@@ -68,13 +67,12 @@ def order_details(orders: DataFrame, items: DataFrame, customers: DataFrame, pro
     """Every order with its customer contact and lines, one row per line (position 0 when none)."""
     lines = items.select(F.col("order_id").alias("id"), F.col("id").alias("line_id"), "product_id",
                          "deal_id", "quantity", "unit_price", "total_price")
-    joined = orders.select(*ORDER_COLUMNS).join(lines, "id", "left")
+    named = left_lookup(orders.select(*ORDER_COLUMNS), "customer_id", customers, "id",
+                        {"name": "customer_name", "phone": "customer_phone", "address": "customer_address"})
+    joined = named.join(lines, "id", "left")
     w = Window.partitionBy("id").orderBy("line_id")
     pos = F.when(F.col("line_id").isNull(), F.lit(0)).otherwise(F.row_number().over(w))
     joined = joined.withColumn("position", pos.cast("int"))
-    joined = left_lookup(joined, "customer_id", customers, "id",
-                         {"name": "customer_name", "phone": "customer_phone",
-                          "address": "customer_address"})
     joined = left_lookup(joined, "product_id", products, "id",
                          {"name": "product_name", "category": "product_category"})
     joined = left_lookup(joined, "deal_id", deals, "id",

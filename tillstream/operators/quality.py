@@ -3,52 +3,55 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import left_lookup
 from tillstream.sources import schemas
 from tillstream.sources.tables import Tables
 
 
-def _rows(df: DataFrame, table: str, rule: str, id_col: str = "id") -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.col(id_col).alias("row_id"),
-                     F.lit(rule).alias("rule"))
+# Columns that name a row of another table.
+REFERENCES = {
+    "deal_items": {"deal_id": "deals", "product_id": "products"},
+    "order_headers": {"customer_id": "customers"},
+    "order_items": {"order_id": "order_headers", "product_id": "products", "deal_id": "deals"},
+}
 
 
-def _orphans(df: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``key`` has no row in ``dim``."""
-    return df.where(F.col(key).isNotNull()).join(dim.select(F.col("id").alias(key)), key, "left_anti")
+def _broken(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """The rules that each id's rows break, all judged in one aggregate by id."""
+    found = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), *[F.bool_or(c).alias(r) for r, c in rules.items()])
+    names = [F.when(F.col("_n") > 1, F.lit("duplicate_id")), *[F.when(F.col(r), F.lit(r)) for r in rules]]
+    return found.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                        F.explode(F.array_compact(F.array(*names))).alias("rule"))
 
 
 def integrity_violations(t: Tables) -> DataFrame:
     """One row per (table, row id, rule) broken: duplicate ids, NULLs in required
     columns, orphan references, lines with no item, orders without lines and
-    header totals that differ from their lines."""
-    parts = []
-    for name, df in t.items():
-        dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        parts.append(_rows(dup, name, "duplicate_id"))
-        required = ["id"] + schemas.REQUIRED[name]
-        cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        parts.append(_rows(df.where(cond), name, "null_required"))
-    parts.append(_rows(_orphans(t.deal_items, "deal_id", t.deals), "deal_items", "orphan_deal"))
-    parts.append(_rows(_orphans(t.deal_items, "product_id", t.products), "deal_items", "orphan_product"))
-    li = t.order_items
-    parts.append(_rows(_orphans(li, "order_id", t.order_headers), "order_items", "orphan_order"))
-    parts.append(_rows(_orphans(li, "product_id", t.products), "order_items", "orphan_product"))
-    parts.append(_rows(_orphans(li, "deal_id", t.deals), "order_items", "orphan_deal"))
-    parts.append(_rows(li.where(F.col("product_id").isNull() & F.col("deal_id").isNull()),
-                       "order_items", "no_item"))
-    oh = t.order_headers
-    parts.append(_rows(_orphans(oh, "customer_id", t.customers), "order_headers", "orphan_customer"))
-    per_order = li.groupBy("order_id").agg(F.sum("total_price").alias("line_total"))
-    with_lines = oh.select("id", "total_amount").join(per_order, oh["id"] == per_order["order_id"], "left")
-    parts.append(_rows(with_lines.where(F.col("order_id").isNull()), "order_headers", "no_lines"))
-    parts.append(_rows(with_lines.where(F.col("order_id").isNotNull()
-                                        & ~F.col("total_amount").eqNullSafe(F.col("line_total"))),
-                       "order_headers", "total_mismatch"))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    header totals that differ from their lines.
+
+    Orders and lines are read twice each: once for their own rules, once for
+    what the other table needs of them.
+    """
+    stored, parts = dict(t.items()), []
+    for name, df in stored.items():
+        rules = {"null_required": reduce(or_, [F.col(c).isNull() for c in ["id", *schemas.REQUIRED[name]]])}
+        for key, target in REFERENCES.get(name, {}).items():
+            df = left_lookup(df, key, stored[target].select("id").distinct(), "id", {"id": f"_known_{key}"})
+            rules[f"orphan_{key.removesuffix('_id')}"] = F.col(key).isNotNull() & F.col(f"_known_{key}").isNull()
+        if name == "order_items":
+            rules["no_item"] = F.col("product_id").isNull() & F.col("deal_id").isNull()
+        if name == "order_headers":
+            lines = t.order_items.groupBy(F.col("order_id").alias("_order")).agg(F.sum("total_price").alias("_lines"))
+            df = df.join(lines, F.col("id") == F.col("_order"), "left")
+            rules["no_lines"] = F.col("_order").isNull()
+            rules["total_mismatch"] = F.col("_order").isNotNull() & ~F.col("total_amount").eqNullSafe(F.col("_lines"))
+        parts.append(_broken(df, name, rules))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def duplicate_lines(items: DataFrame) -> DataFrame:

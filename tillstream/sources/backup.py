@@ -35,6 +35,11 @@ def _table_dir(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Gathers each month's rows, a large month in several tasks, so that few files are written."""
+    return df.hint("rebalance", F.col("month"))
+
+
 def export_tables(t: Tables, folder: str, exported_at) -> DataFrame:
     """Write all seven tables to the new ``folder`` and return the manifest, written last.
 
@@ -45,13 +50,13 @@ def export_tables(t: Tables, folder: str, exported_at) -> DataFrame:
     for name, df in t.items():
         out = _table_dir(folder, name)
         if name == "order_headers":
-            df.withColumn("month", month_of("order_date")).write.partitionBy("month") \
+            _by_month(df.withColumn("month", month_of("order_date"))).write.partitionBy("month") \
                 .mode("errorifexists").parquet(out)
         elif name == "order_items":
             # A left join keeps lines whose order is missing; they land in month NULL.
             # The headers side is one row per order id, aggregated so duplicates cannot multiply lines.
             one = months.groupBy("order_id").agg(F.min("month").alias("month"))
-            df.join(one, "order_id", "left").select(*df.columns, "month").write.partitionBy("month") \
+            _by_month(df.join(one, "order_id", "left").select(*df.columns, "month")).write.partitionBy("month") \
                 .mode("errorifexists").parquet(out)
         else:
             df.write.mode("errorifexists").parquet(out)
@@ -75,6 +80,17 @@ def _read_copy(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return df.select(*[f.name for f in schema.fields])
 
 
+def _other_tables(spark: SparkSession, folder: str) -> DataFrame | None:
+    """(table_name, row_count, checksum) of tables in the folder that no schema declares."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    names = files.select(F.regexp_extract("path", r"/([^/]+)\.parquet/[^/]+$", 1).alias("name")).distinct()
+    unknown = names.where((F.col("name") != "") & ~F.col("name").isin(*schemas.STORED)).collect()
+    parts = [spark.read.parquet(_table_dir(folder, r["name"])).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(r["name"]).alias("table_name"), "row_count", F.lit(None).cast("string").alias("checksum"))
+             for r in unknown]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def _digests(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     parts = []
     for name in names:
@@ -98,7 +114,9 @@ def verify_backup(spark: SparkSession, folder: str) -> DataFrame:
     except AnalysisException as exc:
         raise FileNotFoundError(f"backup {folder} has no manifest") from exc
     present = [n for n in schemas.STORED if _read_copy(spark, folder, n) is not None]
-    found = _digests(spark, folder, present) if present else None
+    parts = [_digests(spark, folder, present) if present else None, _other_tables(spark, folder)]
+    parts = [p for p in parts if p is not None]
+    found = reduce(DataFrame.unionByName, parts) if parts else None
     m = manifest.select("table_name", F.col("row_count").alias("expected_rows"),
                         F.col("checksum").alias("expected_checksum"))
     if found is None:
@@ -121,3 +139,12 @@ def restore_backup(spark: SparkSession, folder: str) -> tuple[DataFrame, Tables
         return check, None
     tables = Tables(**{n: _read_copy(spark, folder, n) for n in schemas.STORED})
     return check, tables
+
+
+def import_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Restore a backup into the new folder ``out`` if every table is sound, else write nothing; return the check."""
+    check, tables = restore_backup(spark, folder)
+    if tables is not None:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(_table_dir(out, name))
+    return check

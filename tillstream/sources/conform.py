@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillstream.functions.dates import utc_wall_clock
 from tillstream.sources import schemas
 
 
@@ -20,24 +22,40 @@ class Conformed:
     report: DataFrame
 
 
+# A time of day followed by its offset from UTC.
+WITH_OFFSET = r":\d\d(\.\d+)?\s*(Z|[+-]\d\d(:?\d\d)?)$"
+
+
+def _as_declared(df: DataFrame, field: T.StructField) -> Column:
+    """The column in its declared type; NULL where the value is malformed.  A time with an
+    offset becomes the UTC wall clock, since a plain cast would drop the offset."""
+    c = F.col(field.name)
+    if df.schema[field.name].dataType == field.dataType:
+        return c
+    typed = c.try_cast(field.dataType)
+    if field.dataType == T.TimestampNTZType() and df.schema[field.name].dataType == T.StringType():
+        typed = F.when(c.rlike(WITH_OFFSET), utc_wall_clock(c.try_cast("timestamp"))).otherwise(typed)
+    return typed
+
+
 def _typed(df: DataFrame, name: str) -> DataFrame:
-    """Cast every declared column (``try_cast``: a malformed value becomes NULL and is
-    then caught by the NOT NULL check).  Text is kept exactly as it came."""
-    cols = []
-    for f in schemas.STORED[name].fields:
-        c = F.col(f.name)
-        cols.append((c if df.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)).alias(f.name))
-    return df.select(*cols)
+    """Every declared column in its type, and in ``_malformed`` the first column whose value
+    does not fit it.  Text is kept exactly as it came."""
+    cols = {f.name: _as_declared(df, f) for f in schemas.STORED[name].fields}
+    wrong = [F.when(F.col(n).isNotNull() & c.isNull(), F.lit(n)) for n, c in cols.items()]
+    return df.select(*[c.alias(n) for n, c in cols.items()], F.coalesce(*wrong).alias("_malformed"))
 
 
 def conform_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted rows, rejected rows, one-row report) for one raw table."""
+    """(accepted rows, rejected rows, one-row report) for one raw table.
+
+    Rows with a malformed value or a NULL in a required column are rejected.
+    """
     typed = _typed(df, name)
     defaults = schemas.DEFAULTS.get(name, {})
     filled = sum((F.col(c).isNull().cast("int") for c in defaults), F.lit(0))
     required = schemas.REQUIRED[name]
-    failed = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required], F.lit(None).cast("string")) \
-        if required else F.lit(None).cast("string")
+    failed = F.coalesce("_malformed", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
     flagged = typed.withColumn("_filled", filled).withColumn("failed_column", failed)
     for c, v in defaults.items():
         flagged = flagged.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(typed.schema[c].dataType)))

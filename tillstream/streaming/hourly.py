@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import ntz_to_instant, utc_wall_clock
 from tillstream.functions.money import money_sum
 from tillstream.sources import schemas
 from tillstream.streaming.sink import read_sink, write_batch
@@ -13,39 +12,30 @@ from tillstream.streaming.sink import read_sink, write_batch
 SINK_SCHEMA = "hour_start timestamp_ntz, order_count bigint, sales decimal(18,2), batch_id int"
 
 
-def hourly_sales_stream(orders: DataFrame, sink: str, checkpoint: str, lateness: str = "4 days",
-                        trigger: dict | None = None):
-    """Start the streaming aggregation of ``orders`` (a streaming DataFrame of order headers).
+def hourly_sales_stream(orders: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Start counting ``orders`` (a streaming DataFrame of order headers) by hour.
 
-    order_date is wall clock without zone; it is mapped to the instant with
-    that UTC wall clock so a watermark can run on it.  Hours stay in state
-    until the watermark (latest order time minus ``lateness``) passes them, so
-    orders entered days late still update their hour.  Update mode emits each
-    changed hour with its full count; the sink keeps every emitted version
-    and :func:`current_hourly_sales` takes the latest.
+    Each micro-batch writes the counts and sales of its own orders, and
+    :func:`current_hourly_sales` adds them up.  Nothing is kept in state, so
+    an order counts however late it is entered, and a batch that runs again
+    replaces only its own figures.
     """
-    ts = ntz_to_instant(F.col("order_date"))
-    agg = (orders.where(F.col("order_date").isNotNull())
-           .withColumn("_ts", ts)
-           .withWatermark("_ts", lateness)
-           .groupBy(F.window("_ts", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_amount").alias("sales")))
-    out = agg.select(utc_wall_clock(F.col("w.start")).alias("hour_start"), "order_count", "sales")
-    writer = (out.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hours = (batch.where(F.col("order_date").isNotNull()).groupBy(F.window("order_date", "1 hour").alias("w"))
+                 .agg(F.count(F.lit(1)).alias("order_count"), money_sum("total_amount").alias("sales")))
+        write_batch(hours.select(F.col("w.start").alias("hour_start"), "order_count", "sales"), sink, batch_id)
+
+    return (orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_hourly_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest count and sales of every hour written to the sink."""
+    """The count and sales of every hour, over all batches written to the sink."""
     df = read_sink(spark, sink, SINK_SCHEMA)
     if df is None:
-        return spark.createDataFrame([], "hour_start timestamp_ntz, order_count bigint, sales decimal(18,2)")
-    latest = df.groupBy("hour_start").agg(
-        F.max_by(F.struct("order_count", "sales"), "batch_id").alias("v"))
-    return latest.select("hour_start", "v.order_count", "v.sales").orderBy("hour_start")
+        df = spark.createDataFrame([], SINK_SCHEMA)
+    return (df.groupBy("hour_start").agg(F.sum("order_count").alias("order_count"), money_sum("sales").alias("sales"))
+            .orderBy("hour_start"))
 
 
 def read_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
