@@ -507,6 +507,28 @@ def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
     return insights.basket_size_trend(o, i)
 
 
+def peak_hours_staffing(spark: SparkSession, root: str) -> DataFrame:
+    (o,) = _t(spark, root, "order_headers")
+    return insights.peak_hours_staffing(o)
+
+
+def missed_deals(spark: SparkSession, root: str) -> DataFrame:
+    i, d, di = _t(spark, root, "order_items", "deals", "deal_items")
+    return insights.missed_deals(i, d, di)
+
+
+def usual_orders(spark: SparkSession, root: str) -> DataFrame:
+    c, o, i, p, d = _t(spark, root, "customers", "order_headers", "order_items", "products", "deals")
+    return customer_ops.usual_orders(c, o, i, p, d)
+
+
+def repair_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Write the repaired order tables, the removed lines and the log to a new folder; return the log."""
+    o, i = _t(spark, root, "order_headers", "order_items")
+    r = quality.repair_orders(o, i)
+    return _stored(spark, "repaired-orders", r.removed, order_headers=r.order_headers, order_items=r.order_items, repairs=r.log)["repairs"]
+
+
 # Jobs whose result is also stated in plain SQL, with the package holding the .sql file.
 WITH_SQL = {name: "tillstream.operators" for name in [
     "day_summary", "day_products", "day_deals", "day_hourly", "range_summary", "range_products",
@@ -525,6 +547,6 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "place_orders", "replay_baskets", "product_pairs", "customer_visits",
     "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
     "expense_categories_by_month", "customer_retention", "deal_uptake",
-    "basket_size_trend",
+    "basket_size_trend", "peak_hours_staffing", "missed_deals", "usual_orders", "repair_orders",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import datetime as dt
-
 from tillstream.functions.dates import month_of
 from tillstream.functions.money import money_sum
 from tillstream.functions.text import blank_to_null, fold_key, phone_key, strip_space
@@ -101,3 +101,30 @@ def customer_identities(customers: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .select(F.col("rid").alias("customer_id"), F.col("label").alias("identity_id"), "group_size")
             .orderBy("customer_id"))
+
+
+def usual_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, deals: DataFrame) -> DataFrame:
+    """Each phone number's most frequent basket, one row per item, with current prices.
+
+    On a tie the basket ordered last wins.  Orders are counted per number and
+    basket before the best is chosen, so a very frequent number costs one row
+    per different basket.
+    """
+    kind = F.when(F.col("product_id").isNotNull(), F.lit("product")).otherwise(F.lit("deal"))
+    lines = (items.where("product_id IS NOT NULL OR deal_id IS NOT NULL")
+             .groupBy("order_id", kind.alias("item_type"), F.coalesce("product_id", "deal_id").alias("item_id"))
+             .agg(F.sum("quantity").alias("quantity")).where("quantity > 0"))
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item_type", "item_id", "quantity"))).alias("basket"))
+    calls = _orders_by_phone(customers, orders).select("phone_key", "order_date", F.col("id").alias("order_id")).join(baskets, "order_id")
+    counted = calls.groupBy("phone_key", "basket").agg(
+        F.count(F.lit(1)).alias("times"), F.max(F.struct("order_date", "order_id")).alias("latest"))
+    usual = counted.groupBy("phone_key").agg(
+        F.max_by(F.struct("basket", "times", "latest"), F.struct("times", "latest")).alias("u"), F.sum("times").alias("orders"))
+    rows = usual.select("phone_key", F.inline("u.basket"), F.col("u.times").alias("times"), "orders",
+                        F.col("u.latest.order_date").alias("last_ordered"))
+    menu = reduce(DataFrame.unionByName, [
+        t.select(F.lit(k).alias("item_type"), F.col("id").alias("item_id"), F.col("price").alias("unit_price"), "is_active")
+        for k, t in (("product", products), ("deal", deals))])
+    return rows.join(menu, ["item_type", "item_id"], "left").select(
+        "phone_key", "item_type", "item_id", "quantity", "times", "orders", "last_ordered", "unit_price",
+        F.coalesce("is_active", F.lit(False)).alias("available"))

@@ -105,3 +105,44 @@ def basket_size_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
                                    F.round(F.avg("lines"), 3).alias("avg_lines"),
                                    F.round(F.avg("items"), 3).alias("avg_items"))
             .orderBy("month"))
+
+
+def peak_hours_staffing(orders: DataFrame, weeks: int = 8) -> DataFrame:
+    """Orders per weekday (1 = Monday) and quarter hour, over the whole history and over the last ``weeks`` weeks.
+
+    Averages count every date of that weekday from the first to the last
+    order, dates without orders too.  ``busiest`` is the most orders in that
+    quarter hour on one date.
+    """
+    day = F.to_date("order_date")
+    dated = orders.where(F.col("order_date").isNotNull())
+    first, last = (F.lit(d).cast("date") for d in dated.agg(F.min(day), F.max(day)).first())
+    quarter = F.format_string("%02d:%02d", F.hour("order_date"), (F.floor(F.minute("order_date") / 15) * 15).cast("int"))
+    per_day = dated.groupBy(day.alias("day"), quarter.alias("quarter_start")).agg(F.count(F.lit(1)).alias("n"))
+    recent = F.when(F.col("day") > F.date_sub(last, 7 * weeks), F.col("n")).otherwise(0)
+    found = per_day.groupBy((F.weekday("day") + 1).alias("weekday"), "quarter_start").agg(
+        F.sum("n").alias("orders"), F.max("n").alias("busiest"), F.sum(recent).alias("recent_orders"))
+    before_first = F.pmod(F.col("weekday") - 1 - F.weekday(first), F.lit(7))
+    dates = F.floor((F.datediff(last, first) - before_first) / 7) + 1
+    return found.select("weekday", "quarter_start", "orders", (F.col("orders") / dates).alias("avg_orders"), "busiest",
+                        "recent_orders", (F.col("recent_orders") / weeks).alias("recent_avg")).orderBy("weekday", "quarter_start")
+
+
+def missed_deals(items: DataFrame, deals: DataFrame, deal_items: DataFrame) -> DataFrame:
+    """Orders that bought everything in an active deal singly, and what the deal would have saved.
+
+    Each product counts at the lowest price the order paid for it.  Lines are
+    first added up per order and product, then matched to the menu's needs.
+    """
+    need = (deal_items.groupBy("deal_id", "product_id").agg(F.sum(F.coalesce("quantity", F.lit(1))).alias("needed"))
+            .where("needed > 0 AND product_id IS NOT NULL"))
+    parts = need.groupBy("deal_id").agg(F.count(F.lit(1)).alias("parts"))
+    active = deals.where("is_active").select(F.col("id").alias("deal_id"), F.col("price").alias("deal_price"))
+    need = need.join(parts, "deal_id").join(active, "deal_id")
+    bought = (items.where("order_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0").groupBy("order_id", "product_id")
+              .agg(F.sum("quantity").alias("bought"), F.min("unit_price").alias("lowest")))
+    met = bought.join(need, "product_id").where("bought >= needed")
+    found = met.groupBy("order_id", "deal_id", "deal_price", "parts").agg(
+        F.count(F.lit(1)).alias("met"), money_sum(F.col("needed") * F.col("lowest")).alias("separate_price"))
+    return found.where("met = parts").select("order_id", "deal_id", "separate_price", "deal_price",
+                                             (F.col("separate_price") - F.col("deal_price")).cast("decimal(18,2)").alias("saving"))

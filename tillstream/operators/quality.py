@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import money, money_sum
 from tillstream.operators.lookup import left_lookup
 from tillstream.sources import schemas
 from tillstream.sources.tables import Tables
@@ -64,3 +66,41 @@ def duplicate_lines(items: DataFrame) -> DataFrame:
             .select("order_id", "first_line_id", "copies",
                     (F.col("total_price") * (F.col("copies") - 1)).cast("decimal(18,2)").alias("extra_amount"))
             .orderBy("order_id", "first_line_id"))
+
+
+@dataclass
+class Repaired:
+    order_headers: DataFrame
+    order_items: DataFrame
+    removed: DataFrame  # lines whose order does not exist
+    log: DataFrame      # table_name, row_id, rule, old_value, new_value
+
+
+def repair_orders(orders: DataFrame, items: DataFrame) -> Repaired:
+    """Bring orders and lines back to the rules by which they are stored.
+
+    Lines without an order go.  A line's total becomes price times quantity,
+    then an order's total the sum of its lines, and the walk-in flag says
+    whether the order has no customer.  Where a price or quantity is missing,
+    the line's total stays; an order without lines keeps its total.
+    """
+    lines = left_lookup(items, "order_id", orders.select("id").distinct(), "id", {"id": "_order"})
+    lines = lines.withColumn("_new", F.coalesce(money(F.col("unit_price") * F.col("quantity")), F.col("total_price")))
+    kept, removed = lines.where(F.col("_order").isNotNull()), lines.where(F.col("_order").isNull())
+    sums = kept.groupBy(F.col("order_id").alias("_order")).agg(money_sum("_new").alias("_lines"))
+    heads = (orders.join(sums, F.col("id") == F.col("_order"), "left")
+             .withColumn("_new", F.coalesce("_lines", "total_amount")).withColumn("_walk_in", F.col("customer_id").isNull()))
+
+    def log(df: DataFrame, table: str, rule: str, old: str, new: Column) -> DataFrame:
+        return df.where(~F.col(old).eqNullSafe(new)).select(
+            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(rule).alias("rule"),
+            F.col(old).cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+
+    gone = removed.select(F.lit("order_items").alias("table_name"), F.col("id").alias("row_id"), F.lit("no_order").alias("rule"),
+                          F.col("order_id").cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"))
+    repairs = reduce(DataFrame.unionByName, [
+        gone, log(kept, "order_items", "line_total", "total_price", F.col("_new")),
+        log(heads, "order_headers", "order_total", "total_amount", F.col("_new")),
+        log(heads, "order_headers", "walk_in", "is_walk_in", F.col("_walk_in"))])
+    return Repaired(heads.withColumns({"total_amount": F.col("_new"), "is_walk_in": F.col("_walk_in")}).select(orders.columns),
+                    kept.withColumn("total_price", F.col("_new")).select(items.columns), removed.select(items.columns), repairs)
