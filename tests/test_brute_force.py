@@ -122,8 +122,8 @@ def test_customer_identities_match_union_find(spark, scale):
     assert got == expected
 
 
-def test_replay_over_many_seq_blocks(spark):
-    """A long cart (made up) whose events span many small seq blocks replays like the simulation."""
+def test_long_carts_replay_like_the_simulation(spark):
+    """Two carts (made up) of 400 events with odd actions and copies delivered twice."""
     import random
 
     from tillstream.operators.baskets import final_lines, normalized_events
@@ -145,7 +145,7 @@ def test_replay_over_many_seq_blocks(spark):
         [dict(zip(["cart_id", "seq", "ts", "action", "item_type", "item_id"], r)) for r in rows],
         products, []).items()}
     got = {(r["cart_id"], r["item_type"], r["item_id"]): r["quantity"]
-           for r in final_lines(normalized_events(events), seq_block=16).collect() if r["quantity"] > 0}
+           for r in final_lines(normalized_events(events)).collect() if r["quantity"] > 0}
     assert got == expected
 
 
@@ -164,7 +164,7 @@ def test_pair_counts_split_hot_baskets_exactly(spark):
     for ps in per_order.values():
         for a, b in combinations(sorted(ps), 2):
             expected[(a, b)] += 1
-    for hot_size, spread in ((1000, 4), (10, 4), (2, 3)):
+    for block in (1000, 10, 2):
         got = {(r["product_a"], r["product_b"]): r["together"]
-               for r in _pair_counts(basket, hot_size, spread).collect()}
+               for r in _pair_counts(basket, block).collect()}
         assert got == dict(expected)

@@ -69,9 +69,15 @@ def test_null_keys_spread_in_shuffled_lookups(spark):
     assert rows == jobs.orders_by_range(spark, root).count()
 
 
-def test_cart_replay_windows_are_per_seq_block(spark):
-    """The running total runs per (cart, item, seq block): no window holds a whole cart."""
+def test_cart_replay_shuffles_events_once(spark):
+    """One exchange by cart serves the removal of copies, all windows and the last aggregate."""
     plan = plan_of(jobs.replay_baskets(spark, os.path.join(data_dir(), "sf0.01")))
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
-    assert windows
-    assert any("_blk" in w for w in windows)
+    assert plan.count("hashpartitioning(cart_id") == 1
+    assert plan.count("Location: ") == 3  # events, products and deals
+
+
+def test_audit_reads_orders_and_lines_twice(spark):
+    plan = plan_of(jobs.integrity_violations(spark, os.path.join(data_dir(), "sf0.01")))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:")]
+    assert sum("order_items.parquet" in line for line in scans) == 2
+    assert sum("order_headers.parquet" in line for line in scans) == 2

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.session import shared_dir
+
 
 def active_menu(products: DataFrame, deals: DataFrame) -> DataFrame:
     """(item_type, item_id, unit_price) of every active product and deal."""
@@ -15,50 +17,37 @@ def active_menu(products: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def normalized_events(events: DataFrame) -> DataFrame:
-    """Events with copies removed and the action trimmed and lower-cased; unknown actions dropped."""
-    e = events.dropDuplicates(["cart_id", "seq"])
+    """Events with copies removed and the action trimmed and lower-cased; unknown actions dropped.
+
+    They come out partitioned by cart, so that the replay needs no further shuffle.
+    """
+    e = events.repartition("cart_id").dropDuplicates(["cart_id", "seq"])
     e = e.withColumn("action", F.lower(F.trim(F.regexp_replace("action", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))))
     return e.where(F.col("action").isin("add", "decrement", "remove", "clear"))
 
 
-SEQ_BLOCK = 4096
-
-
-def final_lines(events: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
+def final_lines(events: DataFrame) -> DataFrame:
     """(cart_id, item_type, item_id, quantity) after replaying normalized events in seq order.
 
     A clear empties the cart and a remove empties one line, so only the adds
-    and decrements after the last of those count; the last reset seqs are
-    partial aggregates, joined back.  A decrement on an empty line does
-    nothing, so a line is a walk floored at zero whose end value is
-    ``total - least(0, lowest running total)``.  Both figures compose over
-    consecutive seq blocks (``seq_block`` seqs each): a block contributes its
-    sum and its lowest running total, and the lowest running total of the
-    line is the lowest of (sum of earlier blocks + block's lowest).  So no
-    window ever holds more than one block of one line, and a cart with a huge
-    share of all events is still spread over many tasks.
+    and decrements after the last of those count.  A decrement on an empty
+    line does nothing, so a line is a walk floored at zero, whose end value is
+    ``total - least(0, lowest running total)``.
     """
     line_key = ["cart_id", "item_type", "item_id"]
-    clears = (events.where(F.col("action") == "clear").groupBy("cart_id")
-              .agg(F.max("seq").alias("_clear")))
-    removes = (events.where(F.col("action") == "remove").groupBy(*line_key)
-               .agg(F.max("seq").alias("_remove")))
-    moves = (events.where(F.col("action").isin("add", "decrement"))
-             .select(*line_key, "seq", F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1)).alias("_d"))
-             .join(clears, "cart_id", "left")
-             .join(removes, line_key, "left")
-             .where(F.col("seq") > F.greatest(F.coalesce("_clear", F.lit(-1 << 62)),
-                                                F.coalesce("_remove", F.lit(-1 << 62))))
-             .withColumn("_blk", F.floor(F.col("seq") / F.lit(seq_block))))
-    in_block = Window.partitionBy(*line_key, "_blk").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    blocks = (moves.withColumn("_s", F.sum("_d").over(in_block))
-              .groupBy(*line_key, "_blk")
-              .agg(F.sum("_d").alias("_bsum"), F.min("_s").alias("_bmin")))
-    before = Window.partitionBy(*line_key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    lows = blocks.withColumn("_low", F.coalesce(F.sum("_bsum").over(before), F.lit(0)) + F.col("_bmin"))
-    return (lows.groupBy(*line_key)
-            .agg((F.sum("_bsum") - F.least(F.lit(0), F.min("_low"))).cast("bigint").alias("quantity")))
+    line = Window.partitionBy(*line_key)
+    so_far = line.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    action, seq = F.col("action"), F.col("seq")
+    cleared = F.max(F.when(action == "clear", seq)).over(Window.partitionBy("cart_id"))
+    removed = F.max(F.when(action == "remove", seq)).over(line)
+    moves = (events.withColumn("_clear", cleared).withColumn("_remove", removed)
+             .where(action.isin("add", "decrement"))
+             .where(F.col("_clear").isNull() | (seq > F.col("_clear")))
+             .where(F.col("_remove").isNull() | (seq > F.col("_remove")))
+             .withColumn("_step", F.when(action == "add", F.lit(1)).otherwise(F.lit(-1)))
+             .withColumn("_total", F.sum("_step").over(so_far)))
+    return moves.groupBy(*line_key).agg(
+        (F.sum("_step") - F.least(F.lit(0), F.min("_total"))).cast("bigint").alias("quantity"))
 
 
 def replay_baskets(events: DataFrame, products: DataFrame, deals: DataFrame) -> DataFrame:
@@ -74,59 +63,40 @@ def replay_baskets(events: DataFrame, products: DataFrame, deals: DataFrame) ->
             .orderBy("cart_id", "item_type", "item_id"))
 
 
-def _pair_counts(basket: DataFrame, hot_size: int, spread: int) -> DataFrame:
+def _pair_counts(basket: DataFrame, block: int) -> DataFrame:
     """(product_a, product_b, together) over baskets of (order_id, product_id) rows.
 
-    Ordinary baskets pair up through a self-join on order_id.  A basket with
-    more than ``hot_size`` products is split: each product gets a block
-    (a hash of its id, 0 to ``spread - 1``); the left copy of a row is
-    repeated for every right block and the right copy for every left block,
-    and the join key is (order, left block, right block).  Each pair of a hot
-    basket then meets exactly once, in one of ``spread * spread`` tasks.
+    Baskets pair up through a self-join.  A basket is cut into blocks of about
+    ``block`` products, and every two blocks meet under a join key of their
+    own, so a very large basket is spread over many tasks while an ordinary
+    one is a single block.
     """
-    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > F.lit(hot_size)).select("order_id")
-
-    def self_join(df):
-        a = df.select("order_id", F.col("product_id").alias("product_a"))
-        b = df.select("order_id", F.col("product_id").alias("product_b"))
-        return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-
-    # One small job decides the plan: without oversized baskets the plain
-    # self-join is the whole of it.
-    if hot.isEmpty():
-        return self_join(basket).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
-    plain = self_join(basket.join(hot, "order_id", "left_anti"))
-    big = basket.join(hot, "order_id", "left_semi").withColumn(
-        "_blk", F.pmod(F.xxhash64("product_id"), F.lit(spread)).cast("int"))
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
-    left = big.select("order_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_bl"),
-                      blocks.alias("_br"))
-    right = big.select("order_id", F.col("product_id").alias("product_b"), blocks.alias("_bl"),
-                       F.col("_blk").alias("_br"))
-    split = (left.join(right, ["order_id", "_bl", "_br"]).where(F.col("product_a") < F.col("product_b"))
-             .select("order_id", "product_a", "product_b"))
-    return (plain.unionByName(split).groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("together")))
-
-
-def product_pairs(items: DataFrame, products: DataFrame, min_orders: int = 10,
-                  hot_size: int = 1000, spread: int = 16) -> DataFrame:
+    blocks = basket.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    rows = basket.join(blocks, "order_id").withColumn("_own", F.pmod(F.xxhash64("product_id"), "_blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = rows.select("order_id", F.col("product_id").alias("product_a"), F.col("_own").alias("_a"), every.alias("_b"))
+    right = rows.select("order_id", F.col("product_id").alias("product_b"), every.alias("_a"), F.col("_own").alias("_b"))
+    return (left.join(right, ["order_id", "_a", "_b"]).where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together")))
+
+
+def product_pairs(items: DataFrame, products: DataFrame, min_orders: int = 10, block: int = 1000) -> DataFrame:
     """Pairs of known products on at least ``min_orders`` common orders, with lift.
 
-    Baskets are the distinct (order, product) pairs.  A pair can only reach
+    Baskets are the distinct (order, product) pairs, checkpointed once in the
+    shared checkpoint folder because four steps read them.  A pair can only reach
     ``min_orders`` if both products do, so products below it are dropped
-    before pairing; unusually large baskets are paired block by block
-    (see :func:`_pair_counts`).
+    before pairing.
     """
+    shared_dir(items.sparkSession)
     known = products.select(F.col("id").alias("product_id")).distinct()
     basket = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct() \
-        .join(known, "product_id")
+        .join(known, "product_id").checkpoint()
     n = basket.select("order_id").distinct().count()
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_product.where(F.col("orders") >= F.lit(min_orders))
     fb = basket.join(frequent.select("product_id"), "product_id")
-    pairs = _pair_counts(fb, hot_size, spread).where(F.col("together") >= F.lit(min_orders))
+    pairs = _pair_counts(fb, block).where(F.col("together") >= F.lit(min_orders))
     oa = frequent.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
     ob = frequent.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     out = pairs.join(oa, "product_a").join(ob, "product_b")

@@ -1,115 +1,56 @@
 """Live cart contents maintained from a stream of till events.
 
-Events are grouped by cart with ``applyInPandasWithState``: a cart's state
-holds its distinct events (a cart has a few dozen at most), so events may
-arrive in any order and in any batch, and a copy delivered twice counts
-once.  After each batch a touched cart is replayed in seq order and its
-whole current content is emitted as a new version.  Event time is not used:
-events are ordered by seq whatever their ts or arrival, so no watermark can
-drop them.  State is kept without a timeout: a processing-time timeout
-makes Spark schedule a batch after every batch, so a run to the end of the
-input would never finish, and an event-time timeout needs a watermark.
-Closed carts can be cleared by restarting from a new checkpoint after their
-final versions are in the sink.
+The stream's state holds each cart's distinct events (a cart has a few dozen),
+so events may arrive in any order and in any batch, and a copy delivered
+twice counts once.  After each batch the carts it touched are replayed as the
+batch job does it, and their whole content is written as a new version.
+Events are ordered by seq whatever their time or arrival, so there is no
+watermark that could drop them.  Nothing says when a cart is final, so state
+stays; closed carts can be cleared by starting from a new checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillstream.operators.baskets import active_menu
+from tillstream.operators.baskets import active_menu, final_lines, normalized_events
 from tillstream.sources import schemas
 from tillstream.streaming.sink import read_sink, write_batch
 
-OUTPUT_SCHEMA = "cart_id long, version long, item_type string, item_id long, quantity long"
-STATE_SCHEMA = "seqs array<long>, actions array<string>, types array<string>, ids array<long>, version long"
-ACTIONS = ("add", "decrement", "remove", "clear")
-
-
-def replay_cart(events: list[tuple]) -> dict[tuple, int]:
-    """Final lines of one cart from (seq, action, item_type, item_id) events in seq order."""
-    lines: dict[tuple, int] = {}
-    for _, action, kind, item in sorted(events, key=lambda e: e[0]):
-        key = (kind, item)
-        if action == "add":
-            lines[key] = lines.get(key, 0) + 1
-        elif action == "decrement":
-            if key in lines:
-                lines[key] -= 1
-                if lines[key] <= 0:
-                    del lines[key]
-        elif action == "remove":
-            lines.pop(key, None)
-        elif action == "clear":
-            lines.clear()
-    return lines
-
-
-def _cart_state_fn():
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seqs, actions, types, ids, version = state.get
-            events = {s: (s, a, t, i) for s, a, t, i in zip(seqs, actions, types, ids)}
-        else:
-            events, version = {}, 0
-        for pdf in pdfs:
-            for s, a, t, i in zip(pdf["seq"], pdf["action"], pdf["item_type"], pdf["item_id"]):
-                s = int(s)
-                if s not in events:
-                    events[s] = (s, a, None if pd.isna(t) else t, None if pd.isna(i) else int(i))
-        version += 1
-        ordered = sorted(events.values())
-        state.update(([e[0] for e in ordered], [e[1] for e in ordered], [e[2] for e in ordered],
-                      [e[3] for e in ordered], version))
-        lines = replay_cart(ordered)
-        cart = int(key[0])
-        # A marker row ("", -1, 0) records that this version exists even when the cart is empty.
-        kinds = [k for k, _ in lines] + [""]
-        items = [i for _, i in lines] + [-1]
-        qty = list(lines.values()) + [0]
-        n = len(kinds)
-        yield pd.DataFrame({
-            "cart_id": np.full(n, cart, dtype="int64"), "version": np.full(n, version, dtype="int64"),
-            "item_type": kinds, "item_id": np.array(items, dtype="int64"),
-            "quantity": np.array(qty, dtype="int64")})
-    return fn
+SINK_SCHEMA = "cart_id bigint, item_type string, item_id bigint, quantity bigint, batch_id int"
 
 
 def read_cart_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Till events arriving as Parquet files in ``source``, with the declared schema."""
     return (spark.readStream.schema(schemas.CART_EVENTS)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
 def cart_baskets_stream(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start maintaining cart contents from the streaming DataFrame ``events``."""
-    e = (events.withColumn("action", F.lower(F.regexp_replace("action", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
-         .where(F.col("action").isin(*ACTIONS))
-         # Lines need an item; only a clear has none.  Items without one never match the menu.
-         .where((F.col("action") == "clear") | (F.col("item_type").isNotNull() & F.col("item_id").isNotNull()))
-         .select("cart_id", "seq", "action", "item_type", "item_id"))
-    versions = e.groupBy("cart_id").applyInPandasWithState(
-        _cart_state_fn(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (versions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    carts = events.groupBy("cart_id").agg(
+        F.collect_set(F.struct("seq", "action", "item_type", "item_id")).alias("events"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The touched carts are read twice: for their lines, and so that an emptied cart gets a version too.
+        batch = batch.persist()
+        try:
+            lines = final_lines(normalized_events(batch.select("cart_id", F.inline("events")))).where("quantity > 0")
+            write_batch(batch.select("cart_id").join(lines, "cart_id", "left"), sink, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (carts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_baskets(spark: SparkSession, sink: str, products: DataFrame, deals: DataFrame) -> DataFrame:
     """Every cart's latest content with quantity above 0 and the current price of each item."""
-    df = read_sink(spark, sink)
+    df = read_sink(spark, sink, SINK_SCHEMA)
     if df is None:
-        return spark.createDataFrame(
-            [], "cart_id bigint, item_type string, item_id bigint, quantity bigint, unit_price decimal(18,2)")
-    latest = df.groupBy("cart_id").agg(F.max("version").alias("version"))
-    rows = df.join(latest, ["cart_id", "version"]).where(F.col("quantity") > 0)
-    return (rows.join(active_menu(products, deals), ["item_type", "item_id"])
-            .select("cart_id", "item_type", "item_id", F.col("quantity").cast("bigint").alias("quantity"),
-                    "unit_price")
+        df = spark.createDataFrame([], SINK_SCHEMA)
+    latest = df.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
+    return (df.join(latest, ["cart_id", "batch_id"]).join(active_menu(products, deals), ["item_type", "item_id"])
+            .select("cart_id", "item_type", "item_id", "quantity", "unit_price")
             .orderBy("cart_id", "item_type", "item_id"))
