@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream import jobs
 from tillstream.operators.changes import catalogue_changes
 from tillstream.operators.validate import validate_expenses
-from tillstream.plans.documents import receipts_html, receipts_text
+from tillstream.plans.documents import daily_statements, receipts_html, receipts_text
 from tillstream.sources import schemas
 from tillstream.sources.backup import content_digest, export_tables, import_tables
 from tillstream.sources.conform import conform_table
@@ -97,3 +97,23 @@ def test_restore_writes_sound_backups_only(spark, scratch_dir):
     check = {r.table_name: (r.expected_rows, r.found_rows, r.ok) for r in import_tables(spark, f"{scratch_dir}/copy", f"{scratch_dir}/refused").collect()}
     assert len(check) == 8 and check["stray"] == (None, 3, False) and check["deal_items"] == (1, 1, True)
     assert not os.path.exists(f"{scratch_dir}/refused")
+
+
+def test_daily_statement_text(spark):
+    """A day with a product, a deal and an unknown product, then a day with an order without lines."""
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    d1, d2 = dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 2, 9)
+    orders = table([(1, None, Decimal("1250.50"), d1, True), (2, None, Decimal("249.50"), d1, True), (3, None, Decimal("7.00"), d2, True)], schemas.ORDER_HEADERS)
+    items = table([(1, 1, 1, None, 2, Decimal("500.25"), Decimal("1000.50")), (2, 1, None, 1, 1, Decimal("250"), Decimal("250")),
+                   (3, 2, 9, None, 1, Decimal("249.50"), Decimal("249.50"))], schemas.ORDER_ITEMS)
+    products = table([(1, "Fish & Chips", "Mains", Decimal("500.25"), True, d1, d1)], schemas.PRODUCTS)
+    deals = table([(1, "Lunch", None, Decimal("250"), True, d1, d1)], schemas.DEALS)
+    first, second = daily_statements(orders, items, products, deals, "Shop").collect()
+    assert (first.orders, first.revenue) == (2, Decimal("1500.00"))
+    assert first.html.split("<body>")[1] == (
+        "<h1>Shop</h1><p>Friday, 1 March 2024</p><p>Revenue: Rs. 1,500<br>Orders: 2<br>Average order: Rs. 750</p>"
+        "<h2>Products</h2><table><tr><th>Product</th><th>Category</th><th>Qty</th><th>Sales</th></tr>"
+        "<tr><td>Fish &amp; Chips</td><td>Mains</td><td>2</td><td>Rs. 1,000.5</td></tr></table>"
+        "<h2>Deals</h2><table><tr><th>Deal</th><th>Qty</th><th>Sales</th></tr>"
+        "<tr><td>Lunch</td><td>1</td><td>Rs. 250</td></tr></table></body></html>")
+    assert "Average order: Rs. 7</p><p>No products sold</p></body>" in second.html

@@ -51,11 +51,13 @@ def price_drift(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     months = orders.select(F.col("id").alias("order_id"), month_of("order_date").alias("month"))
     cat = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
                           F.col("price").alias("menu_price"))
-    lines = (items.where(F.col("product_id").isNotNull()).join(months, "order_id").join(cat, "product_id")
-             .where(F.col("unit_price") != F.col("menu_price")))
-    g = lines.groupBy("month", "product_id", "product_name", "menu_price").agg(
-        F.count(F.lit(1)).alias("lines"), money_sum("total_price").alias("charged"),
-        money_sum(F.col("menu_price") * F.col("quantity")).alias("at_menu_price"))
+    # Lines are added up per month, product and price first, so a best seller joins the menu as a few rows.
+    charged = (items.where(F.col("product_id").isNotNull()).join(months, "order_id").groupBy("month", "product_id", "unit_price")
+               .agg(F.count(F.lit(1)).alias("n"), money_sum("total_price").alias("paid"), F.sum("quantity").alias("units")))
+    g = (charged.join(cat, "product_id").where(F.col("unit_price") != F.col("menu_price"))
+         .groupBy("month", "product_id", "product_name", "menu_price")
+         .agg(F.sum("n").alias("lines"), money_sum("paid").alias("charged"),
+              money_sum(F.col("menu_price") * F.col("units")).alias("at_menu_price")))
     return (g.withColumn("difference", (F.col("charged") - F.col("at_menu_price")).cast("decimal(18,2)"))
             .orderBy("month", "product_id"))
 

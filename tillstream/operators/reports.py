@@ -10,8 +10,6 @@ absorbs a best seller that sits on a large share of all lines.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -368,10 +366,6 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
     return _stack([typed(p) for p in parts], RANGE_COLUMNS)
 
 
-def next_day(day) -> dt.date:
-    return as_date(day) + dt.timedelta(days=1)
-
-
 def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per month: exact order count and the approximate median, 90th and 99th percentile
     order value.  ``percentile_approx`` returns values of the column whose rank is

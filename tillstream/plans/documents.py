@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import average
+from tillstream.functions.money import average, money_grouped, money_sum
 from tillstream.functions.text import clip, html_escape
 from tillstream.operators.lookup import left_lookup
-from tillstream.operators.reports import product_sales_by_day
 
 UNKNOWN_ITEM = "Unknown Item"
 NAME_WIDTH, QTY_WIDTH, TOTAL_WIDTH = 24, 7, 12
@@ -131,43 +130,38 @@ def daily_statements(orders, items, products, deals, shop: str = "Our Kitchen")
     """One printable HTML sales statement per day with orders: day, html.
 
     It shows revenue (header totals), order count and average order value, a
-    product table (or "No products sold") and a deal table when deals sold.
+    product table with categories (or "No products sold") and a deal table
+    when deals sold, best sellers first.
     """
-    per_day = (orders.where(F.col("order_date").isNotNull())
-               .groupBy(F.to_date("order_date").alias("day"))
-               .agg(F.count(F.lit(1)).alias("orders"),
-                    F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
-    prod = product_sales_by_day(orders, items, products).select(
-        "day", F.struct("total_sales", "product_id", "product_name", "quantity_sold").alias("r"))
-    prod_rows = prod.groupBy("day").agg(F.sort_array(F.collect_list(
-        F.struct((-F.col("r.total_sales")).alias("k"), F.col("r.product_id").alias("id"),
-                 F.concat(F.lit("<tr><td>"), html_escape(F.col("r.product_name")), F.lit("</td><td>"),
-                          F.col("r.quantity_sold").cast("string"), F.lit("</td><td>Rs. "),
-                          _two(F.col("r.total_sales")), F.lit("</td></tr>")).alias("h")))).alias("p"))
-    days = orders.where(F.col("order_date").isNotNull()).select(F.col("id").alias("order_id"),
-                                                                 F.to_date("order_date").alias("day"))
-    deal_sales = (items.where(F.col("deal_id").isNotNull()).join(days, "order_id")
-                  .groupBy("day", "deal_id").agg(F.sum("quantity").cast("bigint").alias("q"),
-                                                 F.sum("total_price").cast("decimal(18,2)").alias("s"))
-                  .join(deals.select(F.col("id").alias("deal_id"), F.col("name").alias("deal_name")), "deal_id"))
-    deal_rows = deal_sales.groupBy("day").agg(F.sort_array(F.collect_list(
-        F.struct((-F.col("s")).alias("k"), F.col("deal_id").alias("id"),
-                 F.concat(F.lit("<tr><td>"), html_escape(F.col("deal_name")), F.lit("</td><td>"),
-                          F.col("q").cast("string"), F.lit("</td><td>Rs. "), _two(F.col("s")),
-                          F.lit("</td></tr>")).alias("h")))).alias("d"))
-    j = per_day.join(prod_rows, "day", "left").join(deal_rows, "day", "left")
-    products_html = F.when(F.size(F.coalesce("p", F.array())) > 0, F.concat(
-        F.lit("<h2>Products</h2><table><tr><th>Product</th><th>Qty</th><th>Sales</th></tr>"),
-        F.array_join(F.transform("p", lambda x: x["h"]), ""), F.lit("</table>"))).otherwise(
-        F.lit("<p>No products sold</p>"))
-    deals_html = F.when(F.size(F.coalesce("d", F.array())) > 0, F.concat(
-        F.lit("<h2>Deals</h2><table><tr><th>Deal</th><th>Qty</th><th>Sales</th></tr>"),
-        F.array_join(F.transform("d", lambda x: x["h"]), ""), F.lit("</table>"))).otherwise(F.lit(""))
+    dated = orders.where(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
+    per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("revenue"))
+    sold_items = F.array_compact(F.array(*[
+        F.when(F.col(f"{kind}_id").isNotNull(), F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")))
+        for kind in ("product", "deal")]))
+    sold = (items.join(dated.select(F.col("id").alias("order_id"), "day"), "order_id")
+            .select("day", "quantity", "total_price", F.inline(sold_items))
+            .groupBy("day", "kind", "id").agg(F.sum("quantity").alias("quantity"), money_sum("total_price").alias("sales")))
+    menu = products.select(F.lit("product").alias("kind"), "id", "name", "category").unionByName(
+        deals.select(F.lit("deal").alias("kind"), "id", "name", F.lit(None).cast("string").alias("category")))
+    category = F.when(F.col("kind") == "product", F.concat(F.lit("<td>"), _shown(html_escape(F.col("category"))), F.lit("</td>")))
+    row = F.concat(F.lit("<tr><td>"), _shown(html_escape(F.col("name"))), F.lit("</td>"), _shown(category), F.lit("<td>"),
+                   _shown(F.col("quantity").cast("string")), F.lit("</td><td>Rs. "), _shown(money_grouped(F.col("sales"))),
+                   F.lit("</td></tr>"))
+    ranked = F.struct((-F.col("sales")).alias("k"), "id", row.alias("row"))
+    tables = sold.join(menu, ["kind", "id"]).groupBy("day").agg(*[
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == kind, ranked))), lambda x: x["row"]), "").alias(kind)
+        for kind in ("product", "deal")])
+
+    def table(rows: str, title: str, heads: str, without: str) -> Column:
+        return F.when(F.col(rows) != "", F.concat(F.lit(f"<h2>{title}</h2><table><tr>{heads}</tr>"), F.col(rows), F.lit("</table>"))) \
+            .otherwise(F.lit(without))
+
     html = F.concat(
         F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Sales statement "),
         F.col("day").cast("string"), F.lit("</title></head><body><h1>"), F.lit(shop), F.lit("</h1><p>"),
-        F.date_format("day", "EEEE, d MMMM yyyy"), F.lit("</p><p>Revenue: Rs. "), _two(F.col("revenue")),
+        F.date_format("day", "EEEE, d MMMM yyyy"), F.lit("</p><p>Revenue: Rs. "), _shown(money_grouped(F.col("revenue"))),
         F.lit("<br>Orders: "), F.col("orders").cast("string"), F.lit("<br>Average order: Rs. "),
-        _two(average(F.col("revenue"), F.col("orders"))), F.lit("</p>"), products_html, deals_html,
-        F.lit("</body></html>"))
-    return j.select("day", "orders", "revenue", html.alias("html")).orderBy("day")
+        _shown(money_grouped(average(F.col("revenue"), F.col("orders")))), F.lit("</p>"),
+        table("product", "Products", "<th>Product</th><th>Category</th><th>Qty</th><th>Sales</th>", "<p>No products sold</p>"),
+        table("deal", "Deals", "<th>Deal</th><th>Qty</th><th>Sales</th>", ""), F.lit("</body></html>"))
+    return per_day.join(tables, "day", "left").select("day", "orders", "revenue", html.alias("html")).orderBy("day")
