@@ -23,4 +23,4 @@ def test_forecast_accuracy_on_held_out_weeks(spark):
                 if (end - dt.timedelta(days=k)).weekday() == d.weekday()]
         naive_err += abs(sum(past) / len(past) - actual[d])
     naive_err /= len(pred)
-    assert model_err <= naive_err * 1.1
+    assert model_err < naive_err, (model_err, naive_err)
