@@ -43,7 +43,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a digest of what they decode to."""
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary_path()).drop("text"), vocabulary_path())
+    encoded = bpe.encode_and_decode(docs.select("doc_id", "text"), vocabulary_path())
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -34,7 +34,7 @@ def test_words_equal_library(library):
 
 def test_every_token_name_is_encoded_like_library(library):
     vocabulary = bpe.Vocabulary(bpe._read(PATH))
-    texts = [t.removesuffix("</w>") for t in vocabulary.names.values()]
+    texts = [t.removesuffix("</w>") for t in bpe._names(bpe._read(PATH)).values()]
     for text, ids in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
         assert array("i", vocabulary.encode(text)).tolist() == ids.ids, text
 
@@ -50,5 +50,11 @@ def test_report(spark, library):
     assert sorted(map(tuple, out), key=str) == sorted(expected, key=str)
 
 
+def test_one_pass_equals_two(spark):
+    texts = spark.createDataFrame([*enumerate(made_up()[::20])] + [(-1, None)], "doc_id long, text string")
+    two = bpe.decode(bpe.encode(texts, PATH), PATH)
+    assert sorted(bpe.encode_and_decode(texts, PATH).collect(), key=str) == sorted(two.collect(), key=str)
+
+
 def test_empty_table(spark):
     assert bpe.encoding_report(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0

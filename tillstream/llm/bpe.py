@@ -74,7 +74,6 @@ class Vocabulary:
             raise ValueError("not a lower-casing byte-pair vocabulary with word ends")
         self.suffix, ids = model["end_of_word_suffix"], model["vocab"]
         self.added = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.names = {i: t for t, i in (ids | self.added).items()}
         self.words = regex.compile(split["pattern"]["Regex"])
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.letters = _byte_letters()
@@ -165,11 +164,28 @@ def _vocabulary(file: str) -> Vocabulary:
     return Vocabulary(file)
 
 
+@lru_cache(maxsize=2)
+def _names(file: str) -> dict[int, str]:
+    """The text of each token, all that decoding needs."""
+    told = json.loads(file)
+    return {i: t for t, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
+
+
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
 
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    ids = [vocabulary.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+
+
+def _decode(names: dict[int, str], token_ids: pa.Array) -> list[str]:
+    return [" ".join(map(names.__getitem__, ids or ())) for ids in token_ids.to_pylist()]
+
+
 def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """``documents`` with the ``token_ids`` of each whole text.
 
@@ -180,11 +196,8 @@ def encode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     file = _read(vocabulary_path)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
-        vocabulary = _vocabulary(file)
         for piece in words.pieces(batches):
-            ids = [vocabulary.encode(t or "") for t in piece["text"].to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)]) // 4
-            yield [piece], {"token_ids": pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))}
+            yield [piece], {"token_ids": _encode(_vocabulary(file), piece["text"])}
 
     return words.with_columns(documents, "token_ids array<int>", work)
 
@@ -198,17 +211,31 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     file = _read(vocabulary_path)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
-        name = _vocabulary(file).names.__getitem__
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                yield [part], {"decoded": [" ".join(map(name, ids or ())) for ids in part["token_ids"].to_pylist()]}
+                yield [part], {"decoded": _decode(_names(file), part["token_ids"])}
 
     return words.with_columns(encoded, "decoded string", work)
 
 
+def encode_and_decode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``documents`` with both ``token_ids`` and the text ``decoded`` from them, as :func:`encode` and :func:`decode` give them.
+
+    One Python process does both for a task, where two calls in a row keep two busy.
+    """
+    file = _read(vocabulary_path)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
+        for piece in words.pieces(batches):
+            ids = _encode(_vocabulary(file), piece["text"])
+            yield [piece], {"token_ids": ids, "decoded": _decode(_names(file), ids)}
+
+    return words.with_columns(documents, "token_ids array<int>, decoded string", work)
+
+
 def encoding_report(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per document the number of ids, and digests of the ids and of the text decoded from them."""
-    both = decode(encode(documents.select("doc_id", "text"), vocabulary_path).drop("text"), vocabulary_path)
+    both = encode_and_decode(documents.select("doc_id", "text"), vocabulary_path)
     return both.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
