@@ -148,3 +148,22 @@ def import_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(_table_dir(out, name))
     return check
+
+
+def restore_effects(copy: Tables, current: Tables) -> DataFrame:
+    """What replacing the ``current`` tables by a backup's ``copy`` would do, one row per table and id that it touches.
+
+    ``effect`` is ``lost`` for rows that only the current table has,
+    ``returned`` for rows that only the copy has, and ``reverted`` where both
+    differ; then ``changed_columns`` names the differing columns.
+    """
+    parts = []
+    for name, now in current.items():
+        columns = sorted(f.name for f in schemas.STORED[name].fields if f.name != "id")
+        old = getattr(copy, name).select("id", F.struct(*columns).alias("old"))
+        both = old.join(now.select("id", F.struct(*columns).alias("new")), "id", "full")
+        changed = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns])
+        effect = F.when(F.col("old").isNull(), "lost").when(F.col("new").isNull(), "returned").when(changed != "", "reverted")
+        parts.append(both.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), effect.alias("effect"),
+                                 F.when(effect == "reverted", changed).alias("changed_columns")).where("effect IS NOT NULL"))
+    return reduce(DataFrame.unionByName, parts)
