@@ -5,8 +5,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from tests.golden import write_golden
-from tillstream.operators import catalog, orders as order_ops, quality, reports
+from tests.golden import ts, write_golden
+from tillstream.operators import catalog, customers, orders as order_ops, quality, reports
 from tillstream.plans import documents
 from tillstream.sources.tables import load_tables
 
@@ -93,3 +93,38 @@ def test_receipts(t):
     html = {r["order_id"]: r["html"] for r in documents.receipts_html(
         t.order_headers, t.order_items, t.customers, t.products, t.deals).collect()}
     assert "Walk-in Customer" in html[1] and "Rs. 25.50" in html[3]
+
+
+def test_daily_close_and_month(t):
+    assert [tuple(r) for r in reports.daily_close(t.order_headers, t.expenses).collect()] == [
+        (MAR1, 3, D("1575.50"), D("525.17"), D("1200.00"), D("375.50"), True),
+        (MAR2, 2, D("770.00"), D("385.00"), D("1500.00"), D("-730.00"), False),
+        (dt.date(2024, 3, 3), 1, D("0.00"), D("0.00"), D("0.00"), D("0.00"), True)]
+    (month,) = reports.monthly_sales(t.order_headers, t.order_items, t.expenses).collect()
+    assert month.asDict() | {"month": MAR1, "orders": 6, "sales": D("2345.50"), "product_revenue": D("1415.50"),
+                             "deal_revenue": D("930.00"), "expenses": D("2700.00"), "net_cash": D("-354.50")} == month.asDict()
+
+
+def test_order_details(t):
+    rows = order_ops.order_details(t.order_headers, t.order_items, t.customers, t.products, t.deals)
+    picked = rows.where("order_id IN (2, 5, 6)").orderBy("order_id", "position").select(
+        "order_id", "position", "customer_name", "line_id", "product_name", "deal_name", "total_price")
+    assert [tuple(r) for r in picked.collect()] == [
+        (2, 1, "Sam", 3, None, "Duo", D("450.00")), (2, 2, "Sam", 4, "Hot Wings", None, D("350.00")),
+        (5, 1, None, 9, None, None, D("70.00")), (5, 2, None, 10, None, None, D("40.00")), (5, 3, None, 11, None, None, D("80.00")),
+        (6, 0, None, None, None, None, None)]
+
+
+def test_visits_need_a_phone(t):
+    noon = ts("2024-03-01 12:15:00")
+    assert [tuple(r) for r in customers.customer_visits(t.customers, t.order_headers).collect()] == [
+        ("03000000001", 1, D("800.00"), noon, noon, 1)]
+
+
+def test_retention_waits_for_the_follow_up(spark):
+    # Invented callers: the first comes back within 30 days, the last one's 30 days are not over.
+    people = spark.createDataFrame([(k, "Kim", f"0300000000{k}") for k in (1, 2, 3)], "id long, name string, phone string")
+    days = [(1, "2024-01-10"), (1, "2024-02-01"), (2, "2024-01-05"), (3, "2024-03-20")]
+    orders = spark.createDataFrame([(k, c, D(1), ts(day)) for k, (c, day) in enumerate(days)],
+                                   "id long, customer_id long, total_amount decimal(18,2), order_date timestamp_ntz")
+    assert [tuple(r)[1:] for r in customers.customer_retention(people, orders).collect()] == [(2, 1, 0.5), (1, 0, 0.0), (1, 0, None)]

@@ -15,7 +15,7 @@ SELECT m.month, count(*)::BIGINT AS customers,
        count(*) FILTER (WHERE EXISTS (
          SELECT 1 FROM o o2 WHERE o2.k = m.k AND o2.order_date > m.last_at
            AND o2.order_date <= m.last_at + INTERVAL 30 DAY))::BIGINT AS returning,
-       round(count(*) FILTER (WHERE EXISTS (
+       CASE WHEN max(m.last_at) + INTERVAL 30 DAY <= (SELECT max(order_date) FROM o) THEN round(count(*) FILTER (WHERE EXISTS (
          SELECT 1 FROM o o2 WHERE o2.k = m.k AND o2.order_date > m.last_at
-           AND o2.order_date <= m.last_at + INTERVAL 30 DAY))::DOUBLE / count(*), 4) AS return_rate
+           AND o2.order_date <= m.last_at + INTERVAL 30 DAY))::DOUBLE / count(*), 4) END AS return_rate
 FROM last_in_month m GROUP BY 1 ORDER BY 1

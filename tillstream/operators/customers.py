@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import month_of
@@ -52,7 +52,8 @@ def customer_retention(customers: DataFrame, orders: DataFrame, days: int = 30)
     row per month).  A later order within ``days`` days of a month's last
     order falls in that month's follow-up window, which ends at most two
     months later, so each (phone, month) row is joined to the first orders of
-    the next two months of the same phone.
+    the next two months of the same phone.  While the follow-up of a month's
+    last caller reaches beyond the history, that month's rate is NULL.
     """
     # Any two consecutive months hold at least 59 days, so a window of up to 59
     # days after a month's last order ends within the next two months.
@@ -67,9 +68,11 @@ def customer_retention(customers: DataFrame, orders: DataFrame, days: int = 30)
     linked = pm.join(nxt, ["phone_key", "month"], "left").join(nxt2, ["phone_key", "month"], "left")
     back = (F.col("n1").isNotNull() & (F.col("n1") <= limit)) | (F.col("n2").isNotNull() & (F.col("n2") <= limit))
     g = linked.groupBy("month").agg(F.count(F.lit(1)).alias("customers"),
-                                    F.count_if(back).alias("returning"))
-    return (g.withColumn("return_rate", F.round(F.col("returning") / F.col("customers"), 4))
-            .orderBy("month"))
+                                    F.count_if(back).alias("returning"), F.max("last_at").alias("last_at"))
+    # One row per month, so a window over all of them stays small.
+    followed_up = limit <= F.max("last_at").over(Window.partitionBy(F.lit(0)))
+    return (g.withColumn("return_rate", F.when(followed_up, F.round(F.col("returning") / F.col("customers"), 4)))
+            .drop("last_at").orderBy("month"))
 
 
 def _memberships(customers: DataFrame) -> DataFrame:
