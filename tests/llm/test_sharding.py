@@ -29,3 +29,14 @@ def test_only_copies_and_tiny_tables(spark):
         sizes = Counter(r.shard for r in out)
         assert len(out) == len(rows) and max(sizes.values(), default=0) <= -(-len(rows) // 7)
         assert all(r.size == 16 + len(dict(rows)[r.doc_id]) for r in out)
+
+
+@pytest.mark.parametrize("frequent", [0, 400])
+def test_pairs_stay_together_while_a_shard_has_room(spark, frequent):
+    texts = [f"pair {k // 2}" for k in range(800)] + ["very frequent"] * frequent
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    shards = {}
+    for r in sharding.assign_shards(documents, shards=8).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(shards.pop("very frequent", ())) == (3 if frequent else 0)
+    assert all(len(x) == 1 for x in shards.values())

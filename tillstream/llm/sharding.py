@@ -1,14 +1,14 @@
 """Deals documents into shards of equally many rows and keeps linked documents together.
 
-Documents with equal texts are linked.  Starting from a random shard, linked
-documents move in rounds to the shard that holds most of their neighbours, as
-far as that shard has room.  Documents without links then fill every shard to
-its exact size.
+Documents with equal texts are linked.  Starting from a random shard, the
+members of each group gather in rounds in the shard that holds most of them,
+or in another if that one is full, until no shard has room for a group that is
+still apart.  Documents without links then fill every shard to its exact size.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tillstream.session import shared_dir
 
 SHARDS = 40
-ROUNDS = 6
 #: Bytes of a document besides its text.
 ROW_BYTES = 16
 _PARTS = 1024
+#: Groups of more than this part of a shard are placed first, one by one.
+_LARGE = 16
 _BLOCK_ROWS = 2000
 
 
@@ -31,40 +32,51 @@ def _pick(values: list[int], at: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), at)
 
 
-def _sums(df: DataFrame, by: str, shards: int) -> list[int]:
-    found = {r[0]: r[1] for r in df.groupBy(by).agg(F.sum("n")).collect()}  # one row for each shard
-    return [found.get(k, 0) for k in range(shards)]
-
-
-def _propagate(cells: DataFrame, shards: int, room: float, rounds: int) -> DataFrame:
-    """Moves cells (documents of one group that started in one shard) until groups are together or shards are full."""
-    for k in range(rounds):
-        load = _sums(cells, "shard", shards)
-        free = [max(0, int(room - n)) for n in load]
-        held = cells.groupBy("group", "shard").agg(F.sum("n").alias("held"))
-        # The shard with most neighbours that can take more.
-        best = held.where(_pick(free, F.col("shard")) > 0).groupBy("group").agg(
-            F.max(F.struct("held", F.col("shard").alias("to")))["to"].alias("to"), F.max("held").alias("most"))
-        moves = cells.join(best, "group", "left").join(held, ["group", "shard"])
-        wants = F.col("to").isNotNull() & (F.col("to") != F.col("shard")) & (
-            (F.col("held") < F.col("most")) | ((F.col("held") == F.col("most")) & (F.col("shard") < F.col("to"))))
-        moves = moves.select("group", "origin", "n", "shard", F.when(wants, F.col("to")).alias("to"),
-                             _draw(_PARTS, "group", seed=k + 1).alias("turn")).checkpoint()
-        asked = moves.where("to is not null").groupBy("to", "turn").agg(F.sum("n").alias("n")).collect()  # shards * _PARTS rows at most
-        if not asked:
-            break
-        # Groups take turns in an order drawn for each round, until the shard is full.
-        allowed = [0] * shards
+def _place(sizes: list[tuple[int, int]], free: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """Shards and numbers of rows for each group, the largest first.  Groups that fit nowhere take as few shards as they can."""
+    placed = {}
+    for group, n in sorted(sizes, key=lambda x: (-x[1], x[0])):
+        placed[group] = []
+        while n:
+            fits = [k for k, places in enumerate(free) if places >= n]
+            to = min(fits, key=free.__getitem__) if fits else free.index(max(free))
+            part = min(n, free[to])
+            placed[group].append((to, part))
+            free[to] -= part
+            n -= part
+    return placed
+
+
+def _gather(groups: DataFrame, free: list[int]) -> list[DataFrame]:
+    """Groups with the shard (``lot``) that each gathers in, without those that no shard has room for.
+
+    Members that have not gathered yet take no places.  ``free`` is updated.
+    """
+    gathered = []
+    for k in count(1):
+        fits = lambda shard: _pick(free, shard) >= F.col("total")
+        holding = F.array_max(F.filter("held", lambda x: fits(x["origin"])))["origin"]
+        open_ = F.filter(F.array(*map(F.lit, range(len(free)))), fits)
+        drawn = F.get(open_, F.pmod(F.xxhash64(F.lit(-k), "group"), F.greatest(F.size(open_), F.lit(1))).cast("int"))
+        # Larger groups go first, those of about one size in an order drawn for each round.
+        turn = (64 - F.floor(F.log2("total"))).cast("int") * _PARTS + _draw(_PARTS, "group", seed=k)
+        asking = groups.select("group", "total", "held", F.coalesce(holding, drawn).alias("lot"), turn.alias("turn")).where(
+            "lot is not null").checkpoint()
         turns: dict[int, list] = {}
-        for r in asked:
-            turns.setdefault(r["to"], []).append((r["turn"], r["n"]))
-        for to, wish in turns.items():
-            wish.sort()
-            full = [turn for (turn, _), total in zip(wish, accumulate(n for _, n in wish), strict=True) if total > free[to]]
-            allowed[to] = full[0] if full else _PARTS
-        go = F.col("to").isNotNull() & (F.col("turn") < _pick(allowed, F.col("to")))
-        cells = moves.select("group", "origin", "n", F.when(go, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-    return cells
+        for r in asking.groupBy("lot", "turn").agg(F.sum("total").alias("n")).collect():  # _PARTS rows for each shard and size
+            turns.setdefault(r["lot"], []).append((r["turn"], r["n"]))
+        if not turns:
+            return gathered
+        end = [0] * len(free)
+        for to, wishes in turns.items():
+            for turn, n in sorted(wishes):
+                if n > free[to]:
+                    break
+                free[to] -= n
+                end[to] = turn + 1
+        goes = F.col("turn") < _pick(end, F.col("lot"))
+        gathered.append(asking.where(goes).select("group", "held", "lot"))
+        groups = asking.where(~goes)
 
 
 def _rank(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -78,45 +90,50 @@ def _rank(rows: DataFrame, key: str, count: int) -> DataFrame:
         "rank", F.col("_before") + F.col("_inside") - 1).drop("_block", "_inside", "_before")
 
 
-def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Per row ``doc_id``, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot`` (from 0, without gaps).
 
     Shards differ by one row at most.  Texts are equal if their 64-bit hashes
     are; a null text counts as empty.  Repeated rows and rows without id are
-    rows like others.  A group that exceeds a shard spreads over several.
+    rows like others.  A group is spread over several shards only if none has
+    room for it.
     """
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    shared_dir(spark)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("bigint").alias("size"),
                             F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"))
     rows = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("origin", _draw(shards, "_row")).checkpoint()
+    every = rows.count()
+    size = [every // shards + (k < every % shards) for k in range(shards)]
     cells = rows.groupBy("group", "origin").agg(F.count(F.lit(1)).alias("n"))
-    linked = cells.groupBy("group").agg(F.sum("n").alias("total")).where("total > 1")
-    cells = cells.join(linked, "group").checkpoint()
-    count, bound = rows.count(), cells.agg(F.sum("n")).first()[0] or 0
-    # Linked documents fill shards to half way between their own even share and the whole shard.
-    room = max(1, (count + bound) // 2 // shards)
-    # A group that no shard can hold starts in no more shards than it needs.
-    few = (_draw(shards, "group") + F.col("origin") % F.ceil(F.col("total") / room)) % shards
-    start = F.when(F.col("total") > room, few).otherwise(F.col("origin")).cast("int")
-    cells = _propagate(cells.select("group", "origin", "n", start.alias("shard")), shards, room, rounds)
-    held = _sums(cells, "shard", shards)
-    placed = rows.join(cells.select("group", "origin", "shard"), ["group", "origin"], "left")
-    placed = _rank(placed.withColumn("shard", F.coalesce("shard", F.lit(shards))).checkpoint(), "shard", count)
-
-    # Documents without links, then those beyond a shard's size, go where places are left.
-    size = [count // shards + (k < count % shards) for k in range(shards)]
-    kept = [min(a, b) for a, b in zip(held, size, strict=True)]
-    surplus = [count - bound, *accumulate((a - b for a, b in zip(held, kept, strict=True)), initial=count - bound)][1:]
-    left = [*accumulate((a - b for a, b in zip(size, kept, strict=True)), initial=0)]
-    stays = (F.col("shard") < shards) & (F.col("rank") < _pick([*kept, 0], F.col("shard")))
-    free = F.when(F.col("shard") == shards, F.col("rank")).otherwise(
-        F.col("rank") - _pick([*kept, 0], F.col("shard")) + _pick([*surplus[:shards], 0], F.col("shard")))
-    to = F.size(F.filter(F.array(*map(F.lit, left[1:])), lambda end: end <= F.col("_free")))
-    return (placed.withColumn("_free", F.when(~stays, free)).withColumn("_to", F.when(~stays, to))
-            .select("doc_id", "size", "text_crc32", F.coalesce("_to", "shard").cast("int").alias("shard"),
-                    F.when(stays, F.col("rank")).otherwise(_pick(kept, F.col("_to")) + F.col("_free") - _pick(left, F.col("_to")))
-                    .cast("bigint").alias("slot")))
+    member = F.struct("n", F.xxhash64("group", "origin").alias("tie"), "origin")
+    groups = cells.groupBy("group").agg(F.sum("n").alias("total"), F.collect_list(member).alias("held")).where("total > 1").checkpoint()
+
+    free, large = [*size], F.col("total") * _LARGE > every // shards
+    placed = _place([tuple(r) for r in groups.where(large).select("group", "total").collect()], free)  # about _LARGE rows for each shard
+    # Rows are ranked in lots: one for each shard, one for each group that is spread, and last the rows that go where places are left.
+    spread = {shards + k: group for k, group in enumerate(g for g, parts in placed.items() if len(parts) > 1)}
+    lot_of = {g: parts[0][0] for g, parts in placed.items()} | {g: lot for lot, g in spread.items()}
+    rest = shards + len(spread)
+    lots = groups.join(F.broadcast(spark.createDataFrame([*lot_of.items()], "group bigint, lot int")), "group").select("group", "held", "lot")
+    for gathered in _gather(groups.where(~large), free):
+        lots = lots.union(gathered)
+    lots = lots.select("group", "lot", F.explode("held.origin").alias("origin"))
+    ranked = _rank(rows.join(lots, ["group", "origin"], "left").withColumn("lot", F.coalesce("lot", F.lit(rest))).checkpoint(), "lot", every)
+
+    parts = {lot: placed[group] for lot, group in spread.items()}
+    apart = [sum(n for p in parts.values() for to, n in p if to == k) for k in range(shards)]
+    parts |= {k: [(k, size[k] - free[k] - apart[k])] for k in range(shards)} | {rest: [*enumerate(free)]}
+    pieces, filled = [], [0] * shards
+    for lot, of_lot in parts.items():
+        start = 0
+        for to, n in of_lot:
+            pieces.append((lot, start, start + n, to, filled[to] - start))
+            start, filled[to] = start + n, filled[to] + n
+    pieces = F.broadcast(spark.createDataFrame(pieces, "of bigint, start bigint, end bigint, shard int, shift bigint"))
+    return ranked.join(pieces, (F.col("lot") == F.col("of")) & (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end"))).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("rank") + F.col("shift")).alias("slot"))
 
 
 def sharding_report(documents: DataFrame) -> DataFrame:
