@@ -42,18 +42,22 @@ def test_equals_plain_counts(spark, monkeypatch):
     out = {r.doc_id: r for r in lm.scoring_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
     train = [tokens(t) for i, t in rows if crc32(str(i).encode()) % 10]
     single, pairs = Counter(t for x in train for t in x), Counter(p for x in train for p in zip(["<s>"] + x, x))
+    triples = Counter(p for x in train for p in zip(["<s>"] + x, x, x[1:]))
     context, successors = Counter(), Counter()
-    for (a, _), n in pairs.items():
-        context[a] += n
-        successors[a] += 1
+    for (*a, _), n in [*pairs.items(), *triples.items()]:
+        context[*a] += n
+        successors[*a] += 1
     total, distinct = sum(single.values()), len(single)
     assert len(out) == len(rows)
     for i, text in rows:
         own, row, base, score = tokens(text), out[i], 0.0, 0.0
-        for a, b in zip(["<s>"] + own, own):
+        for z, a, b in zip([None, "<s>"] + own, ["<s>"] + own, own):
             p = (single[b] + 0.1) / (total + 0.1 * (distinct + 1))
             base += math.log10(p)
-            score += math.log10((max(pairs[a, b] - 0.75, 0) + 0.75 * successors[a] * p) / context[a] if context[a] else p)
+            for seen, *before in ((pairs, a), (triples, z, a)):
+                if n := context[*before]:
+                    p = (max(seen[*before, b] - 0.75, 0) + 0.75 * successors[*before] * p) / n
+            score += math.log10(p)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(single[t] > 0 for t in own), total)
         assert row.held_out == (crc32(str(i).encode()) % 10 == 0)
         assert row.base_score == pytest.approx(base, rel=1e-9) and row.score == pytest.approx(score, abs=1e-3 * len(own))

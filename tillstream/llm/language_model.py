@@ -3,8 +3,14 @@
 The first level holds every word with its count and its number of distinct
 successors.  The second holds the successors of each word as offsets from
 the word's own place, so that the whole level is one increasing sequence, with
-discounted counts on a logarithmic scale.  Frequent words have their successors
-spread over several parts of the second level.
+discounted counts on a logarithmic scale.  The third holds the successors of
+each pair in the same way, as offsets from the pair's place.  Frequent words and
+pairs have their successors spread over several parts of the next level, and
+each part repeats the places that its offsets start from.
+
+A word is scored after the two before it.  What the discount takes from a
+pair's successors goes to the score after one word, and from there to the
+score of the single word.
 
 The parts are files in the shared work folder.  Tasks map them into memory and
 read only what they look up, so the model may exceed any machine's memory.
@@ -27,14 +33,14 @@ from tillstream.llm.linear import remainder
 from tillstream.session import local_path, new_work_path
 
 FOLDS = 10
-#: Taken from each bigram's count and given to words not seen after its first word.
+#: Taken from the count of each pair and triple and given to words not seen after the same words.
 DISCOUNT = 0.75
 #: Added to each word's count, also for one unknown word.
 ADDED = 0.1
 #: Text behind one part of the model, about, and tokens that are counted together before they are sent there.
 PART_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
 _SPREAD = 16
-_START, _END = np.uint64(1), np.uint64(2)  # stand for a text's start and end
+_START, _END, _NONE = np.uint64(1), np.uint64(2), np.uint64(3)  # stand for a text's start, its end and what follows that
 _STEPS = 1024  # of a stored count for each factor of two
 
 
@@ -62,6 +68,10 @@ def _part(before: np.ndarray, offset: np.ndarray, parts: int) -> np.ndarray:
     return ((words.mix(before) + offset % np.uint64(_SPREAD)) % np.uint64(parts)).astype(np.int64)
 
 
+def _triple_part(before: np.ndarray, offset: np.ndarray, after: np.ndarray, parts: int) -> np.ndarray:
+    return _part(before ^ words.mix(offset.astype(np.uint64)), after, parts)
+
+
 def _word_part(key: np.ndarray, parts: int) -> np.ndarray:
     return (words.mix(key ^ np.uint64(5)) % np.uint64(parts)).astype(np.int64)
 
@@ -75,6 +85,29 @@ def _summed(keys: tuple[np.ndarray, ...], *numbers: np.ndarray) -> tuple[np.ndar
     return *(k[at] for k in keys), *(np.add.reduceat(n[order], at) if len(at) else n for n in numbers)
 
 
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted keys begins."""
+    return np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))))
+
+
+def _pack(*keys: np.ndarray) -> dict[str, np.ndarray]:
+    """A level for each key of the sorted rows.  Numbers of a level start from the places in the one before."""
+    arrays, place = {}, np.zeros(len(keys[0]), np.uint64)
+    for k, key in enumerate(keys):
+        first = _firsts(*keys[:k + 1])
+        arrays |= {f"{k}_{name}": a for name, a in EliasFano.pack(place[first] << np.uint64(32) | key[first]).items()}
+        place = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(key))))
+    return arrays
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(int(numbers.max())))
+
+
+def _scale(n: np.ndarray) -> np.ndarray:
+    return np.rint((np.log2(n - DISCOUNT) + 2) * _STEPS).astype(np.uint16)
+
+
 def _send(part: np.ndarray, **arrays: np.ndarray) -> Iterator[pd.DataFrame]:
     """One row for each part with its stretches of the arrays."""
     order = np.argsort(part, kind="stable")
@@ -102,7 +135,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def fit(documents: DataFrame) -> dict:
-    """Counts all words and pairs of adjacent words of the whole texts and stores the model.
+    """Counts all words, pairs and triples of adjacent words of the whole texts and stores the model.
 
     Returns where its parts are and the totals, which is all that the driver
     holds.  Null and empty texts consist of an end only.
@@ -115,33 +148,42 @@ def fit(documents: DataFrame) -> dict:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, before in _joined(batches):
-            before, offset, n = _summed((before, _offset(token)), np.ones(len(token), np.int64))
-            for frame in _send(_part(before, offset, parts), before=before, offset=offset.astype(np.uint32), n=n.astype(np.uint32)):
+            after = np.append(token[1:], _NONE)
+            after[token == _END] = _NONE
+            before, both, n = _summed((before, _offset(token) << np.uint64(32) | _offset(after)), np.ones(len(token), np.int64))
+            offset, after = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
+            for frame in _send(_triple_part(before, offset, after, parts), before=before, both=both, n=n.astype(np.uint32)):
                 yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
 
+    def store_triples(rows: pd.DataFrame) -> pd.DataFrame:
+        before, both, n = _received(rows, before=np.uint64, both=np.uint64, n=np.uint32)
+        before, both, n = _summed((before, both), n.astype(np.int64))
+        offset, after = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
+        save(f"{path}/triples-{rows['part'].iloc[0]}", _pack(before, offset, after) | {"scale": _scale(n)})
+        first = _firsts(before, offset)
+        successors = np.diff(np.append(first, len(before)))
+        before, offset, n = before[first], offset[first], np.add.reduceat(n, first)
+        return pd.concat([*_send(_part(before, offset, parts), before=before, offset=offset, n=n, successors=successors.astype(np.uint32))])
+
     def store_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        before, offset, n = _received(rows, before=np.uint64, offset=np.uint32, n=np.uint32)
-        before, offset, n = _summed((before, offset), n.astype(np.int64))
-        first = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
+        before, offset, n, after = _received(rows, before=np.uint64, offset=np.uint32, n=np.int64, successors=np.uint32)
+        before, offset, n, after = _summed((before, offset), n, after.astype(np.int64))
+        save(f"{path}/pairs-{rows['part'].iloc[0]}", _pack(before, offset) | {"scale": _scale(n), "successors": _small(after)})
+        first = _firsts(before)
         successors = np.diff(np.append(first, len(before)))
-        word = np.repeat(np.arange(len(first), dtype=np.uint64), successors)
-        scale = ((np.log2(n - DISCOUNT) + 2) * _STEPS).astype(np.uint16)
-        arrays = {f"word_{k}": v for k, v in EliasFano.pack(before[first]).items()}
-        arrays |= {f"next_{k}": v for k, v in EliasFano.pack(word << np.uint64(32) | offset).items()}
-        save(f"{path}/pairs-{rows['part'].iloc[0]}", arrays | {"scale": scale})
         sent = [*_send(_word_part(before[first], parts), key=before[first], n=np.add.reduceat(n, first), successors=successors)]
         return pd.concat(sent)
 
     def store_words(rows: pd.DataFrame) -> pd.DataFrame:
         key, n, successors = _received(rows, key=np.uint64, n=np.int64, successors=np.int64)
         key, n, successors = _summed((key,), n, successors)
-        small = lambda x: x.astype(np.min_scalar_type(int(x.max())))
-        save(f"{path}/words-{rows['part'].iloc[0]}", {f"word_{k}": v for k, v in EliasFano.pack(key).items()} | {"n": small(n), "successors": small(successors)})
+        save(f"{path}/words-{rows['part'].iloc[0]}", _pack(key) | {"n": _small(n), "successors": _small(successors)})
         texts = int(n[key == _START].sum())
         return pd.DataFrame({"words": [len(key) - (texts > 0)], "tokens": [int(n.sum()) - texts], "texts": [texts]})
 
-    pairs = documents.select("text").mapInArrow(count, "part bigint, before binary, offset binary, n binary").groupBy("part").applyInPandas(
-        store_pairs, "part bigint, key binary, n binary, successors binary")
+    triples = documents.select("text").mapInArrow(count, "part bigint, before binary, both binary, n binary").groupBy("part").applyInPandas(
+        store_triples, "part bigint, before binary, offset binary, n binary, successors binary")
+    pairs = triples.groupBy("part").applyInPandas(store_pairs, "part bigint, key binary, n binary, successors binary")
     totals = pairs.groupBy("part").applyInPandas(store_words, "words bigint, tokens bigint, texts bigint").agg(
         F.sum("words"), F.sum("tokens"), F.sum("texts")).first()
     distinct, tokens, texts = (x or 0 for x in totals)
@@ -160,7 +202,7 @@ def _open(path: str) -> tuple[dict[str, np.ndarray], dict[str, EliasFano]] | Non
 
 
 class _Levels:
-    """Finds words and pairs in the parts of the model that hold them."""
+    """Finds words, pairs and triples in the parts of the model that hold them."""
 
     def __init__(self, path: str, parts: int) -> None:
         self.path, self.parts = path, parts
@@ -171,23 +213,40 @@ class _Levels:
         for k, own in _groups(_word_part(key, self.parts)):
             if part := _open(f"{self.path}/words-{k}"):
                 arrays, level = part
-                at = level["word_"].find(key[own])
+                at = level["0_"].find(key[own])
                 for values, name in zip(out, ("n", "successors"), strict=True):
                     values[own[at >= 0]] = arrays[name][at[at >= 0]]
         return out[0], out[1]
 
-    def pairs(self, before: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        """Discounted counts; 0 for unknown pairs."""
+    def pairs(self, before: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Discounted counts and numbers of successors; 0 for unknown pairs."""
+        out = np.zeros((2, len(before)))
+        for own, at, arrays in self._find("pairs", _part(before, offset, self.parts), before, offset):
+            out[0, own], out[1, own] = _count(arrays, at), arrays["successors"][at]
+        return out[0], out[1]
+
+    def triples(self, before: np.ndarray, offset: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Discounted counts; 0 for unknown triples."""
         out = np.zeros(len(before))
-        for k, own in _groups(_part(before, offset, self.parts)):
-            if part := _open(f"{self.path}/pairs-{k}"):
-                arrays, level = part
-                word = level["word_"].find(before[own])
-                own, word = own[word >= 0], word[word >= 0].astype(np.uint64)
-                at = level["next_"].find(word << np.uint64(32) | offset[own])
-                out[own[at >= 0]] = np.exp2(arrays["scale"][at[at >= 0]] / _STEPS - 2)
+        for own, at, arrays in self._find("triples", _triple_part(before, offset, after, self.parts), before, offset, after):
+            out[own] = _count(arrays, at)
         return out
 
+    def _find(self, name: str, part: np.ndarray, *keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+        """For each part the rows that it knows, their places in its last level, and its arrays."""
+        for k, own in _groups(part):
+            if stored := _open(f"{self.path}/{name}-{k}"):
+                arrays, level = stored
+                at = np.zeros(len(own), np.uint64)
+                for depth, key in enumerate(keys):
+                    at = level[f"{depth}_"].find(at << np.uint64(32) | key[own])
+                    own, at = own[at >= 0], at[at >= 0].astype(np.uint64)
+                yield own, at, arrays
+
+
+def _count(arrays: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    return np.exp2(arrays["scale"][at] / _STEPS - 2)
+
 
 def _groups(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(part, kind="stable")
@@ -214,9 +273,19 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
         seen[key == _END] = model["texts"]
         single = (seen[own] + ADDED) / total
         pair, each = np.unique(own * len(key) + last, return_inverse=True)
-        found = level.pairs(key[pair % len(key)], _offset(key[pair // len(key)]))[each]
+        offset = _offset(key)
+        found, following = (x[each] for x in level.pairs(key[pair % len(key)], offset[pair // len(key)]))
         known = n[last] > 0
         after = np.where(known, (found + DISCOUNT * successors[last] * single) / np.maximum(n[last], 1), single)
+        # Where the pair before a token is known, and the token after the last word of it, the triple may be.
+        inner = np.ones(len(token), bool)
+        inner[first[:-1]] = False
+        inner = np.flatnonzero(inner)
+        inner = inner[found[inner - 1] > 0]
+        triple, seen_pair = np.zeros(len(inner)), found[inner] > 0
+        maybe = inner[seen_pair]
+        triple[seen_pair] = level.triples(before[maybe - 1], offset[last[maybe]], offset[own[maybe]])
+        after[inner] = (triple + DISCOUNT * following[inner - 1] * after[inner]) / (found[inner - 1] + DISCOUNT)
         return {"n_tokens": np.diff(first), "n_known": words.per_row(seen[own] > 0, first),
                 "base_score": words.per_row(np.log10(single), first), "lm_score": words.per_row(np.log10(after), first)}
 
