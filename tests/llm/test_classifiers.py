@@ -30,6 +30,15 @@ def test_language_of_held_out_texts(tables):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.99 * len(rows)
 
 
+def test_more_languages_than_bits_of_an_integer(spark):
+    rng = random.Random(3)
+    # Invented languages of a few random words each.
+    texts = {f"l{k}": " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)) for k in range(130)}
+    documents = spark.createDataFrame([(k, text, lang) for k, (lang, text) in enumerate([*texts.items()] * 3)], "doc_id long, text string, lang string")
+    rows = language.identify(documents, language.fit(documents)).collect()
+    assert len(rows) == 390 and all(r.lang == r.lang_pred for r in rows)
+
+
 def test_quality_of_texts_without_a_label_in_training(tables):
     documents, labels = tables
     model = quality.fit(documents, labels.where("doc_id % 3 <> 0"))

@@ -1,7 +1,7 @@
 """Identifies languages by Bloom filters that answer for all languages at once.
 
-Slot by slot the filters of all languages lie side by side in one integer, a
-bit for each.  Two look-ups and an AND tell every language that has an n-gram.
+Slot by slot the filters of 64 languages lie side by side in one integer, a bit
+for each.  Two look-ups and an AND tell which of them have an n-gram.
 For each language the n-grams it has are counted, less those that its filter
 claims by chance, and the largest count decides.
 """
@@ -25,6 +25,7 @@ GRAMS = (3, 5)
 #: Texts of each language that the filters learn from at most, about.
 SAMPLE_ROWS = 1000
 FILTER_BITS = 22
+_WIDTH = 64  # languages in one integer
 FOLDS, HELD_OUT = 3, 1
 UNDETERMINED = "und"
 #: Texts of some length with a lower score are not clearly of any language.
@@ -53,10 +54,10 @@ def _slots(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Filters:
-    """Languages, the most frequent first, their filters and each filter's share of chance hits."""
+    """Languages, the most frequent first, the filters of every 64 of them and each filter's share of chance hits."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     chance: np.ndarray
 
     def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -64,10 +65,11 @@ class Filters:
         counts, total = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for gram, first in _grams(texts):
             a, b = _slots(gram)
-            found = self.slots[a] & self.slots[b]
             total += np.diff(first)
-            for k in range(len(self.languages)):
-                counts[k] += words.per_row((found >> k & 1).astype(np.int32), first)
+            for at, slots in enumerate(self.slots):
+                found = slots[a] & slots[b]
+                for k, count in enumerate(counts[at * _WIDTH:(at + 1) * _WIDTH]):
+                    count += words.per_row((found >> k & 1).astype(np.int32), first)
         chance = self.chance[:, None]
         true = np.clip((counts - total * chance) / (1 - chance), 0, None)
         best = true.argmax(axis=0) if self.languages else np.zeros(len(texts), int)
@@ -80,16 +82,14 @@ class Filters:
 def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> Filters:
     """Learns from ``text`` and ``lang`` of about ``rows`` documents of each language, at most.
 
-    Up to 64 languages; rows with a null language, id or text teach nothing.
+    Rows with a null language, id or text teach nothing.
     """
     sample = training_texts(documents, documents, "lang", rows)
     sample = sample.filter(pc.is_valid(sample["text"]))
     sizes = pc.value_counts(sample["label"]).to_pylist()
     languages = [x["values"] for x in sorted(sizes, key=lambda x: (-x["counts"], x["values"]))]
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages")
-    kind = np.min_scalar_type((1 << max(1, len(languages))) - 1)
-    slots = np.zeros(1 << FILTER_BITS, kind)
+    slots = [np.zeros(1 << FILTER_BITS, np.min_scalar_type((1 << min(_WIDTH, len(languages) - at)) - 1))
+             for at in range(0, len(languages), _WIDTH)]
     for length in range(len(GRAMS)):
         seen = []
         for language in languages:
@@ -101,9 +101,10 @@ def fit(documents: DataFrame, rows: int = SAMPLE_ROWS) -> Filters:
         most = np.zeros(len(every))
         np.maximum.at(most, at, np.concatenate([s for _, s in seen]) if seen else np.zeros(0))
         for k, (grams, share) in enumerate(seen):
+            own = slots[k // _WIDTH]
             for slot in _slots(grams[share >= _PART * most[np.searchsorted(every, grams)]]):
-                slots[slot] |= kind.type(1 << k)
-    filled = np.array([(slots >> k & 1).mean() for k in range(len(languages))])
+                own[slot] |= own.dtype.type(1 << k % _WIDTH)
+    filled = np.array([(slots[k // _WIDTH] >> k % _WIDTH & 1).mean() for k in range(len(languages))])
     return Filters(languages, slots, filled**2)
 
 
@@ -114,7 +115,7 @@ def identify(documents: DataFrame, filters: Filters, name: str = "lang_pred", sc
     the language with more training texts wins.  Repeated rows each get their
     result.  Columns of these names are replaced.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(filters)  # up to 32 MB, whatever was learned
+    sent = documents.sparkSession.sparkContext.broadcast(filters)  # up to 32 MB for every 64 languages
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
         for piece in words.pieces(batches):
