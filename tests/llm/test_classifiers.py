@@ -39,6 +39,13 @@ def test_more_languages_than_bits_of_an_integer(spark):
     assert len(rows) == 390 and all(r.lang == r.lang_pred for r in rows)
 
 
+def test_texts_stay_where_no_language_was_learned(spark):
+    rows = [(1, "some words of a text that is not short", None), (2, "é", None), (3, "12 .", None), (4, "", None), (5, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_identified(documents, language.fit(documents))
+    assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_quality_of_texts_without_a_label_in_training(tables):
     documents, labels = tables
     model = quality.fit(documents, labels.where("doc_id % 3 <> 0"))

@@ -126,7 +126,12 @@ def identify(documents: DataFrame, filters: Filters, name: str = "lang_pred", sc
 
 
 def keep_identified(documents: DataFrame, filters: Filters) -> DataFrame:
-    """The rows whose language is clear, and short texts with at least a letter, with all their columns."""
+    """The rows whose language is clear, and short texts with at least a letter, with all their columns.
+
+    Where no language was learned, every text with a letter stays.
+    """
+    if not filters.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = identify(documents, filters, "_language", "_share")
     clear = (F.col("_language") != UNDETERMINED) & ((F.col("_share") >= MIN_SCORE) | (F.length("text") < SHORT_CHARS))
     return found.where(clear).drop("_language", "_share")
