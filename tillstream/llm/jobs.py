@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.llm import bpe, decontaminate, language, language_model, quality, sharding, simhash, toxicity, warc
+from tillstream.llm import bpe, decontaminate, language, language_model, passages, phrases, quality, sharding, simhash, toxicity, warc
 
 
 def vocabulary_path() -> str:
@@ -64,3 +64,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard and slot of every document."""
     return sharding.sharding_report(*_read(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return passages.repeat_report(*_read(spark, root, "documents"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The closest phrases of every language."""
+    return phrases.collocations(*_read(spark, root, "documents"))

@@ -102,6 +102,37 @@ def keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
 
 
+class PrefixHash:
+    """64-bit hashes of runs of consecutive words, from the words' own keys."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(keys * _power("up", len(keys)))))
+
+    def runs(self, size: int) -> np.ndarray:
+        """The hash of ``size`` words from each word on."""
+        n = len(self.sums) - size
+        return mix((self.sums[size:] - self.sums[:n]) * _power("down", n)) if n > 0 else np.zeros(0, np.uint64)
+
+    def blocks(self, size: int, end: int) -> np.ndarray:
+        """The hashes of the neighbouring blocks of ``size`` words that lie before word ``end``."""
+        cuts = self.sums[:end + 1:size]
+        return np.diff(cuts) * _power("down", end + 1)[::size][:len(cuts) - 1]
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each row's words with one space between them.  ``first`` counts the words before each row, as in :func:`spans`."""
+    width = ends - starts + 1
+    last = np.zeros(len(starts), bool)
+    last[first[1:][first[:-1] < first[1:]] - 1] = True
+    width[last] -= 1
+    to = np.concatenate(([0], np.cumsum(width)))
+    out = data[np.repeat(starts - to[:-1], width) + np.arange(to[-1])]
+    out[to[1:][~last] - 1] = 0x20
+    kind = np.int32 if to[-1] < 2**31 else np.int64
+    array = pa.StringArray if kind is np.int32 else pa.LargeStringArray
+    return array.from_buffers(len(first) - 1, pa.py_buffer(to[first].astype(kind)), pa.py_buffer(out))
+
+
 def per_row(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values`` over each row's words; ``first`` is the third result of :func:`spans`."""
     sums = np.concatenate(([0], np.cumsum(values)))
