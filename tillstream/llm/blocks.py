@@ -10,6 +10,7 @@ it is sent once for each block.
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,12 @@ class Blocks:
         self.rows = documents.select(F.struct(*documents.columns).alias("row"),
                                      F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).alias("block"))
 
+    def holding(self, rows: DataFrame) -> Blocks:
+        """The same blocks with other ``rows``, which have the columns ``row`` and ``block``."""
+        other = copy(self)
+        other.rows = rows
+        return other
+
     def totals(self, items: Callable[..., tuple[np.ndarray, np.ndarray]], least: int, *known: DataFrame) -> DataFrame:
         """Those of the items of each block that all blocks together hold at least ``least`` times, with their totals.
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import words
 from tillstream.llm.blocks import Blocks, texts
-from tillstream.session import shared_dir
+from tillstream.session import new_work_path
 
 #: A phrase occurs this often at least, and has so many words at most.
 LEAST_TIMES, MAX_WORDS = 30, 4
@@ -27,6 +28,7 @@ TOP = 2000
 REPLACED_PERCENT = 80
 UNKNOWN = "und"
 _RANKED_APART = 64
+_STORED = "single", "pair"  # columns with the counts of the words and pairs of a text
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _WORD = ~_BREAK
@@ -51,8 +53,9 @@ def _ahead(values: np.ndarray, places: int) -> np.ndarray:
 class _Counted:
     """The words of a block with the counts, over all blocks, of the phrases that begin at each.
 
-    ``known`` has the counts of single words, pairs and so on, as far as they
-    have been found, and ``floor`` the score that matters in each language.
+    The rows may carry counts for the first sizes of phrases, and ``known`` has
+    those for further ones.  ``floor`` is the score that matters in each
+    language.
     """
 
     def __init__(self, rows: pa.Table, known: tuple, floor: dict[str, int]) -> None:
@@ -69,8 +72,10 @@ class _Counted:
         floors = np.array([floor.get(name, 0) for name in self.lang.to_pylist()], np.int64)
         self.floor = floors[self.row]
         self.opened: dict[int, np.ndarray] = {}
-        self.times: list[np.ndarray] = []  # for 1 word, 2 words, ...; 0 if too rare or not counted
-        for size, (keys, counts) in enumerate(known, 1):
+        # For 1 word, 2 words, ...; 0 if too rare or not counted.
+        self.times = [np.frombuffer(b"".join(pc.struct_field(rows["row"], name).to_pylist()), np.int64)
+                      for name in _STORED if rows["row"].type.get_field_index(name) >= 0]
+        for size, (keys, counts) in enumerate(known, len(self.times) + 1):
             asked, at = self.open(size), np.argsort(keys)
             keys, counts = np.append(keys[at], np.uint64(0)), np.append(counts[at], 0)
             runs = self.runs(size)[asked]
@@ -108,9 +113,9 @@ class _Counted:
         if size == 1:
             return np.ones(len(self.row), bool)
         most = self.most(size)
-        frequent = (most > 0) & (self.piece == _ahead(self.piece, size - 1)) & (np.arange(len(self.row)) <= len(self.row) - size)
         if size == 2:
-            return frequent
+            return (most > 0) & (self.piece == _ahead(self.piece, 1))
+        frequent = most > 0
         # It may replace its beginning or its end, if their scores matter ...
         short = self.score(size - 1)[0]
         replaces = lambda places: ((_ahead(short, places) >= self.floor) & (_ahead(self.times[size - 2], places) > 0)
@@ -146,7 +151,7 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     language share ``und``; null and empty texts have no words, and repeated
     rows count again.
     """
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
     blocks = Blocks(documents.select("doc_id", "text", "lang"))
 
     def count(size: int, floor: dict[str, int], *known: DataFrame) -> DataFrame:
@@ -154,23 +159,39 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
             own = _Counted(rows, counts, floor)
             return np.unique(own.runs(size)[own.open(size)], return_counts=True)
 
-        return blocks.totals(items, LEAST_TIMES, *known).checkpoint()
+        return blocks.totals(items, LEAST_TIMES, *known)
 
-    def pairs(_: int, rows: pa.Table, *counts: tuple) -> pa.Table:
+    def pairs(block: int, rows: pa.Table, *counts: tuple) -> pa.Table:
         own = _Counted(rows, counts, {})
-        at = np.flatnonzero(own.times[1])
+        single, pair = own.times
+        at = np.flatnonzero(pair)
         first, replaceable = _distinct(own.runs(2)[at], own.replaced(2, own.most(3))[at])
         at = at[first]
-        return pa.table({"lang": own.lang.take(pa.array(own.row[at])), "key": own.runs(2)[at].view(np.int64),
-                         "score": own.score(2)[0][at], "replaceable": replaceable})
-
-    known = [count(1, {})]
-    known.append(count(2, {}, *known))
-    found = blocks.each(pairs, "lang string, key long, score long, replaceable boolean", *known)
-    safe = found.groupBy("lang", "key").agg(F.max("replaceable").alias("replaceable"), F.max("score").alias("score")).where("not replaceable")
+        scores = pa.table({"lang": own.lang.take(pa.array(own.row[at])), "key": own.runs(2)[at].view(np.int64),
+                           "score": own.score(2)[0][at], "replaceable": replaceable})
+        used = (pair > 0) | (_ahead(pair, -1) > 0)
+        first = np.searchsorted(own.row[used], np.arange(len(own.lang) + 1))
+        cut = lambda a: pa.array([x.tobytes() for x in np.split(a[used], first[1:-1])], pa.binary())
+        left = pa.table({"lang": own.lang, "block": np.full(len(own.lang), block), "n": np.bincount(own.row, minlength=len(own.lang)),
+                         "text": words.joined(own.data, own.starts[used], own.ends[used], first).cast(pa.string()),
+                         "single": cut(single), "pair": cut(pair)})
+        return pa.concat_tables([scores, left], promote_options="default")
+
+    # Longer phrases consist of frequent pairs, so only the words of these are kept, with their counts.  A pair's
+    # count of 0 parts words that were not neighbours.
+    schema = "lang string, key long, score long, replaceable boolean, block long, n long, text string, single binary, pair binary"
+    single = count(1, {})
+    path = new_work_path(spark, "phrases")
+    blocks.each(pairs, schema, single, count(2, {}, single)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    safe = stored.where("key is not null").groupBy("lang", "key").agg(
+        F.max("replaceable").alias("replaceable"), F.max("score").alias("score")).where("not replaceable")
     above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score")))
     settled = safe.groupBy("lang", "score").count().withColumn("above", above).where(F.col("above") >= top)
     floor = {r[0]: r[1] for r in settled.groupBy("lang").agg(F.max("score")).collect()}  # one number for each language
+    total = stored.where("key is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    blocks = blocks.holding(stored.where("text <> ''").select(F.struct("lang", "text", *_STORED).alias("row"), "block"))
+    known: list[DataFrame] = []
     for size in range(3, MAX_WORDS + 1):
         known.append(count(size, floor, *known))
 
@@ -186,18 +207,13 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
             phrases = [b" ".join(own.data[s:e].tobytes() for s, e in zip(own.starts[i:i + size], own.ends[i:i + size])).decode()
                        for i in at.tolist()]
             parts.append(pa.table({"lang": own.lang.take(pa.array(own.row[at])), "phrase": pa.array(phrases, pa.string()), "a": a[at], "l": left[at],
-                                   "r": right[at], "score": scores[at], "n": np.zeros(len(at), np.int64), "replaced": replaced}))
-        none = pa.nulls(len(own.lang), pa.int64())
-        parts.append(pa.table({"lang": own.lang, "phrase": none.cast(pa.string()), "a": none, "l": none, "r": none, "score": none,
-                               "n": np.bincount(own.row, minlength=len(own.lang)), "replaced": none.cast(pa.bool_())}))
+                                   "r": right[at], "score": scores[at], "replaced": replaced}))
         return pa.concat_tables(parts)
 
-    # Rows without a phrase carry the number of words of a language.
-    found = blocks.each(candidates, "lang string, phrase string, a long, l long, r long, score long, n long, replaced boolean", *known)
-    found = found.groupBy("lang", "phrase").agg(*(F.max(c).alias(c) for c in ("a", "l", "r", "score", "replaced")), F.sum("n").alias("n")).checkpoint()
-    best = found.where("not replaced").drop("n", "replaced")
+    found = blocks.each(candidates, "lang string, phrase string, a long, l long, r long, score long, replaced boolean", *known)
+    best = found.groupBy("lang", "phrase").agg(*(F.max(c).alias(c) for c in ("a", "l", "r", "score", "replaced"))).where("not replaced")
     order = F.desc("score"), F.desc("a"), F.asc("phrase")
     part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_APART))
     for by in ((F.col("lang"), part), (F.col("lang"),)):
         best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
-    return best.join(found.where("phrase is null").select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
