@@ -20,7 +20,9 @@ def test_phrases_equal_those_of_plain_counts(spark):
     assert_same(rows_of(out), rows, cols)
 
 
-def test_a_short_list_counts_few_phrases_and_stays_the_same(spark, scratch_dir):
+def test_a_short_list_counts_few_phrases_and_stays_the_same(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "FIRST_PAIRS", 1)
+    monkeypatch.setattr(phrases, "MORE_PAIRS", 2)
     # Made up for the test: phrases inside phrases, ties, loops, missing languages and odd white space.
     texts = [("en", "New York City hall, new york city HALL! big new york"), ("en", "new york\ta a a a a a. the new york of the city"),
              ("de", "Ä b c d e Ä b c d; b c d x b c"), (None, "x y z x y z\nx y q"), ("und", "x y z. x  y"), ("fr", None), ("fr", ""), ("es", " .,. ")]
@@ -28,7 +30,7 @@ def test_a_short_list_counts_few_phrases_and_stays_the_same(spark, scratch_dir):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     os.makedirs(f"{scratch_dir}/tables")
     table.coalesce(1).toPandas().to_parquet(f"{scratch_dir}/tables/documents.parquet")
-    for top in (1, 3, 5, 2000):
+    for top in (1, 2, 5, 2000):
         cols, plain = expected(f"{scratch_dir}/tables", top)
         assert_same(rows_of(phrases.collocations(table, top)), plain, cols)
 

@@ -42,6 +42,8 @@ class Blocks:
     def totals(self, items: Callable[..., tuple[np.ndarray, np.ndarray]], least: int, *known: DataFrame) -> DataFrame:
         """Those of the items of each block that all blocks together hold at least ``least`` times, with their totals.
 
+        An item's total is negative in one of its blocks, which can answer for it.
+
         ``items`` gets the rows of a block and, for each table of ``known``
         (results of this method), the keys and totals that concern the block.
         It returns distinct 64-bit keys and their counts in the block.
@@ -64,6 +66,7 @@ class Blocks:
             total = np.zeros(len(keys), np.int64)
             total[order] = np.add.reduceat(counts[order], np.flatnonzero(first))[np.cumsum(first) - 1]
             common = total >= least
+            total[order[first]] *= -1
             ends = np.cumsum([len(k) // 8 for k in sent["keys"].to_pylist()])[:-1]
             back = [(b, k[c].tobytes(), t[c].tobytes()) for b, k, t, c in zip(
                 sent["block"].to_pylist(), *(np.split(a, ends) for a in (keys, total, common))) if c.any()]

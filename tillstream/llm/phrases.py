@@ -1,15 +1,17 @@
 """Finds the phrases of each language whose words belong together most closely.
 
 Phrases grow word by word from frequent pairs.  How often a phrase's beginning
-occurs bounds how often the phrase can, and so its score.  The pairs that no
-longer phrase can replace give each language a score that the last place of its
-list has at least.  From there on only phrases grow that may still reach this
-score, and those that may replace a phrase that does.  All others are never
-counted.
+occurs bounds how often the phrase can, and so its score.  The best go first:
+only phrases grow that may reach the score of a language's best pairs, and
+those that may replace a phrase that does.  If too few phrases with that score
+are left in the end, the language goes on with a lower one.  As soon as its list
+is full, no other phrase can enter it, and the rest are never counted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +29,9 @@ TOP = 2000
 #: A phrase goes if a longer one around it occurs in so many of 100 cases.
 REPLACED_PERCENT = 80
 UNKNOWN = "und"
-_RANKED_APART = 64
+#: Pairs, as a multiple of the list, whose score a language starts from, and how many times more it goes on with.
+FIRST_PAIRS, MORE_PAIRS = 2, 8
+_NO_SCORE = 1 << 40  # that no phrase reaches
 _STORED = "single", "pair"  # columns with the counts of the words and pairs of a text
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
@@ -55,7 +59,7 @@ class _Counted:
 
     The rows may carry counts for the first sizes of phrases, and ``known`` has
     those for further ones.  ``floor`` is the score that matters in each
-    language.
+    language; others are left out.
     """
 
     def __init__(self, rows: pa.Table, known: tuple, floor: dict[str, int]) -> None:
@@ -69,8 +73,9 @@ class _Counted:
         breaks = np.concatenate(([0], np.cumsum(_BREAK[self.data])))[self.starts]
         self.piece = breaks + self.row  # grows from one piece of text to the next
         self.hashes = words.PrefixHash(words.mix(words.keys(self.data, self.starts, self.ends) ^ lang_key[self.row]))
-        floors = np.array([floor.get(name, 0) for name in self.lang.to_pylist()], np.int64)
+        floors = np.array([floor.get(name, _NO_SCORE) for name in self.lang.to_pylist()], np.int64)
         self.floor = floors[self.row]
+        self.owned = np.zeros(len(self.row), bool)  # the longest phrases counted, where no other block answers for them
         self.opened: dict[int, np.ndarray] = {}
         # For 1 word, 2 words, ...; 0 if too rare or not counted.
         self.times = [np.frombuffer(b"".join(pc.struct_field(rows["row"], name).to_pylist()), np.int64)
@@ -80,8 +85,10 @@ class _Counted:
             keys, counts = np.append(keys[at], np.uint64(0)), np.append(counts[at], 0)
             runs = self.runs(size)[asked]
             place = np.searchsorted(keys[:-1], runs)
-            self.times.append(np.zeros(len(self.row), np.int64))
-            self.times[-1][asked] = np.where(keys[place] == runs, counts[place], 0)
+            found = np.zeros(len(self.row), np.int64)
+            found[asked] = np.where(keys[place] == runs, counts[place], 0)
+            self.owned = found < 0
+            self.times.append(np.abs(found))
 
     def runs(self, size: int) -> np.ndarray:
         """A key for the ``size`` words from each word on; the last ones are 0."""
@@ -164,11 +171,9 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     def pairs(block: int, rows: pa.Table, *counts: tuple) -> pa.Table:
         own = _Counted(rows, counts, {})
         single, pair = own.times
-        at = np.flatnonzero(pair)
-        first, replaceable = _distinct(own.runs(2)[at], own.replaced(2, own.most(3))[at])
-        at = at[first]
-        scores = pa.table({"lang": own.lang.take(pa.array(own.row[at])), "key": own.runs(2)[at].view(np.int64),
-                           "score": own.score(2)[0][at], "replaceable": replaceable})
+        at = np.flatnonzero(own.owned)
+        at = at[np.unique(own.runs(2)[at], return_index=True)[1]]
+        scores = pa.table({"lang": own.lang.take(pa.array(own.row[at])), "score": own.score(2)[0][at]})
         used = (pair > 0) | (_ahead(pair, -1) > 0)
         first = np.searchsorted(own.row[used], np.arange(len(own.lang) + 1))
         cut = lambda a: pa.array([x.tobytes() for x in np.split(a[used], first[1:-1])], pa.binary())
@@ -179,23 +184,17 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
 
     # Longer phrases consist of frequent pairs, so only the words of these are kept, with their counts.  A pair's
     # count of 0 parts words that were not neighbours.
-    schema = "lang string, key long, score long, replaceable boolean, block long, n long, text string, single binary, pair binary"
     single = count(1, {})
     path = new_work_path(spark, "phrases")
-    blocks.each(pairs, schema, single, count(2, {}, single)).write.parquet(path)
+    blocks.each(pairs, "lang string, score long, block long, n long, text string, single binary, pair binary",
+                single, count(2, {}, single)).write.parquet(path)
     stored = spark.read.parquet(path)
-    safe = stored.where("key is not null").groupBy("lang", "key").agg(
-        F.max("replaceable").alias("replaceable"), F.max("score").alias("score")).where("not replaceable")
     above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score")))
-    settled = safe.groupBy("lang", "score").count().withColumn("above", above).where(F.col("above") >= top)
-    floor = {r[0]: r[1] for r in settled.groupBy("lang").agg(F.max("score")).collect()}  # one number for each language
-    total = stored.where("key is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    scores = stored.where("score is not null").groupBy("lang", "score").count().withColumn("above", above)
+    total = stored.where("score is null").groupBy("lang").agg(F.sum("n").alias("n"))
     blocks = blocks.holding(stored.where("text <> ''").select(F.struct("lang", "text", *_STORED).alias("row"), "block"))
-    known: list[DataFrame] = []
-    for size in range(3, MAX_WORDS + 1):
-        known.append(count(size, floor, *known))
 
-    def candidates(_: int, rows: pa.Table, *counts: tuple) -> pa.Table:
+    def candidates(floor: dict[str, int], rows: pa.Table, *counts: tuple) -> pa.Table:
         own = _Counted(rows, counts, floor)
         parts = []
         for size in range(2, MAX_WORDS + 1):
@@ -210,10 +209,25 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
                                    "r": right[at], "score": scores[at], "replaced": replaced}))
         return pa.concat_tables(parts)
 
-    found = blocks.each(candidates, "lang string, phrase string, a long, l long, r long, score long, replaced boolean", *known)
-    best = found.groupBy("lang", "phrase").agg(*(F.max(c).alias(c) for c in ("a", "l", "r", "score", "replaced"))).where("not replaced")
-    order = F.desc("score"), F.desc("a"), F.asc("phrase")
-    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_APART))
-    for by in ((F.col("lang"), part), (F.col("lang"),)):
-        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
-    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    def best(floor: dict[str, int]) -> DataFrame:
+        """The lists of all languages, from the phrases that reach their ``floor``."""
+        known: list[DataFrame] = []
+        for size in range(3, MAX_WORDS + 1):
+            known.append(count(size, floor, *known))
+        found = blocks.each(lambda _, *told: candidates(floor, *told),
+                            "lang string, phrase string, a long, l long, r long, score long, replaced boolean", *known)
+        found = found.groupBy("lang", "phrase").agg(*(F.max(c).alias(c) for c in ("a", "l", "r", "score", "replaced"))).where("not replaced")
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase")))
+        return found.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top).checkpoint()
+
+    lists, pairs_used = [], FIRST_PAIRS * top
+    going_on = {r[0] for r in total.select("lang").collect()}  # one row for each language, here and below
+    while going_on or not lists:
+        reached = {r[0]: r[1] for r in scores.where(F.col("above") >= pairs_used).groupBy("lang").agg(F.max("score")).collect()}
+        floor = {lang: reached.get(lang, 0) for lang in going_on}
+        lists.append(best(floor))
+        full = {r[0] for r in lists[-1].groupBy("lang").count().where(F.col("count") >= top).collect()}
+        settled = {lang for lang in going_on if lang in full or not floor[lang]}
+        lists[-1] = lists[-1].where(F.col("lang").isin(*settled))
+        going_on, pairs_used = going_on - settled, pairs_used * MORE_PAIRS
+    return reduce(DataFrame.unionByName, lists).join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
