@@ -36,7 +36,7 @@ def test_labels(spark):
                                   "i array<struct<quantity:int,product_name:string>>")
     assert items.select(text.components_label("i")).first()[0] == "2x House Burger, 1x Chips"
     df = spark.createDataFrame([(5, None), (2, "kg")], "q int, u string")
-    assert [r[0] for r in df.select(text.quantity_with_unit("q", "u")).collect()] == ["5 ", "2 kg"]
+    assert [r[0] for r in df.select(text.quantity_with_unit("q", "u")).collect()] == ["5", "2 kg"]
 
 
 def test_money(spark):
@@ -56,7 +56,7 @@ def test_dates(spark):
     assert df.where(dates.in_days("t", "2024-03-02", "2024-03-01")).count() == 0
     assert [r[0] for r in df.select(dates.hour_label("t")).collect()][:2] == ["00:00", "23:00"]
     assert dates.business_date("2024-03-01T20:00:00Z") == dt.date(2024, 3, 2)
-    assert dates.month_to_date("2024-03-15") == (dt.date(2024, 3, 1), dt.date(2024, 3, 15))
+    assert dates.month_so_far("2024-03-15") == (dt.date(2024, 3, 1), dt.date(2024, 3, 15))
     inst = spark.createDataFrame([(dt.datetime(2024, 3, 1, 19, 30, 15, 500000, tzinfo=dt.timezone.utc),)],
                                  "p timestamp")
     assert inst.select(dates.business_wall_clock("p")).first()[0] == dt.datetime(2024, 3, 2, 0, 30, 15)

@@ -76,6 +76,17 @@ def test_cart_replay_shuffles_events_once(spark):
     assert plan.count("Location: ") == 3  # events, products and deals
 
 
+@pytest.mark.parametrize("name", ["range_report", "end_of_day_report"])
+def test_reports_read_lines_once(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.01")))
+    assert sum("order_items.parquet" in line for line in plan.splitlines() if line.startswith("Location:")) == 1
+
+
+def test_recent_orders_are_ranked_once(spark):
+    """The plan starts from the kept rows, so the order table is not read again."""
+    assert "order_headers.parquet" not in plan_of(jobs.orders_recent(spark, os.path.join(data_dir(), "sf0.01")))
+
+
 def test_audit_reads_orders_and_lines_twice(spark):
     plan = plan_of(jobs.integrity_violations(spark, os.path.join(data_dir(), "sf0.01")))
     scans = [line for line in plan.splitlines() if line.startswith("Location:")]

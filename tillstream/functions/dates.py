@@ -117,8 +117,8 @@ def utc_wall_clock(instant: Column | str) -> Column:
                                       (micros / F.lit(1000000)).cast("decimal(18,6)"))
 
 
-def month_to_date(as_of) -> tuple[dt.date, dt.date]:
-    """Default report range: the first of the month to ``as_of``."""
+def month_so_far(as_of) -> tuple[dt.date, dt.date]:
+    """The days from the first of the month to ``as_of``."""
     d = as_date(as_of)
     return d.replace(day=1), d
 
@@ -143,16 +143,3 @@ def prune_months(df, first, last, column: str = "month"):
     a, b = as_date(first).replace(day=1), as_date(last)
     return df.where((F.col(column) >= date_lit(a)) & (F.col(column) <= date_lit(b)))
 
-
-# Date label styles used on printed documents (Spark datetime patterns).
-DATE_LABELS = {
-    "long": "EEEE, d MMMM yyyy",
-    "date_time": "dd/MM/yyyy, hh:mm:ss a",
-    "time": "hh:mm a",
-}
-
-
-def date_label(c: Column | str, style: str = "long") -> Column:
-    """A date or time as a document prints it: ``long`` (Friday, 1 March 2024),
-    ``date_time`` (01/03/2024, 12:15:00 PM) or ``time`` (12:15 PM)."""
-    return F.date_format(F.col(c) if isinstance(c, str) else c, DATE_LABELS[style])

@@ -100,5 +100,5 @@ def components_label(items: Column | str, sep: str = ", ") -> Column:
 
 
 def quantity_with_unit(quantity: Column | str, unit: Column | str) -> Column:
-    """'5 ltr', or '5 ' when the unit is missing, as an expense list shows it."""
-    return F.concat(_c(quantity).cast("string"), F.lit(" "), F.coalesce(_c(unit), F.lit("")))
+    """'5 ltr', or '5' when the unit is missing or blank, as an expense list shows it."""
+    return F.concat_ws(" ", _c(quantity).cast("string"), blank_to_null(unit))

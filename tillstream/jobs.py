@@ -154,6 +154,19 @@ def range_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.range_report(o, i, p, d, c, *RANGE)
 
 
+def month_report(spark: SparkSession, root: str) -> DataFrame:
+    """The range report from the first of the month to the standard day."""
+    return reports.month_report(*_t(spark, root, "order_headers", "order_items", "products", "deals", "customers"), DAY)
+
+
+def month_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return reports.month_to_date(*_t(spark, root, "order_headers", "expenses"))
+
+
+def cash_book(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cash_book(*_t(spark, root, "order_headers", "expenses"))
+
+
 # Orders --------------------------------------------------------------------
 
 def orders_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -234,6 +247,10 @@ def deals_with_items(spark: SparkSession, root: str) -> DataFrame:
     return catalog.deals_with_items(d, di, p)
 
 
+def menu_board(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.menu_board(*_t(spark, root, "products", "deals", "deal_items"))
+
+
 def deal_by_id(spark: SparkSession, root: str) -> DataFrame:
     """Looks up every deal id that order lines refer to."""
     d, di, p, i = _t(spark, root, "deals", "deal_items", "products", "order_items")
@@ -548,5 +565,6 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
     "expense_categories_by_month", "customer_retention", "deal_uptake",
     "basket_size_trend", "peak_hours_staffing", "missed_deals", "usual_orders", "repair_orders",
+    "menu_board", "month_to_date", "cash_book",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

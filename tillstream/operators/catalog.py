@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import money_text
+from tillstream.functions.text import category_label, components_label
+
 PRODUCT_COLUMNS = ["id", "name", "category", "price", "is_active", "created_at", "updated_at"]
 ALL_CATEGORIES = "all"
 
@@ -77,3 +80,22 @@ def deal_by_id(deals: DataFrame, deal_items: DataFrame, products: DataFrame, ids
     """Deals whose id is in ``ids``, active or not, flattened like :func:`deals_with_items`."""
     wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull()).distinct()
     return _deals_flat(deals.join(wanted, "id", "left_semi"), deal_items, products, True)
+
+
+def menu_board(products: DataFrame, deals: DataFrame, deal_items: DataFrame) -> DataFrame:
+    """The active menu as it is printed: products under their category labels, then deals with what they include.
+
+    Components with unknown products are left out, and those whose product is
+    inactive stay.  A menu has a few thousand rows, so one task numbers them.
+    """
+    parts = deal_items.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "product_id")
+    part = F.struct("id", F.coalesce("quantity", F.lit(1)).alias("quantity"), "product_name")
+    included = parts.groupBy("deal_id").agg(components_label(F.sort_array(F.collect_list(part))).alias("includes"))
+    shown = _active(products).select(category_label("category").alias("section"), F.lit("product").alias("item_type"), "id", "name", "price",
+                                     F.lit(None).cast("string").alias("includes"))
+    combos = _active(deals).join(included, F.col("id") == F.col("deal_id"), "left").select(
+        F.lit("Deals").alias("section"), F.lit("deal").alias("item_type"), "id", "name", "price", F.coalesce("includes", F.lit("")).alias("includes"))
+    place = Window.orderBy(F.desc("item_type"), "section", "name", "id")
+    return shown.unionByName(combos).select(
+        F.row_number().over(place).cast("bigint").alias("position"), "section", "item_type", F.col("id").alias("item_id"), "name",
+        money_text(F.col("price"), 2).alias("price_label"), "includes").orderBy("position")

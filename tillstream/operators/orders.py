@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import business_date, in_days, prune_months
 from tillstream.functions.money import money, money_sum
 from tillstream.operators.lookup import left_lookup
+from tillstream.session import shared_dir
 
 ORDER_COLUMNS = ["id", "customer_id", "total_amount", "order_date", "is_walk_in"]
 WALK_IN = "Walk-in"
@@ -52,12 +53,13 @@ def range_orders(orders: DataFrame, customers: DataFrame, first, last, ordered:
 def orders_recent(orders: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
     """The k most recent orders with customer names.
 
-    The top-k cut runs first (a bounded TakeOrderedAndProject); only the
-    customers of those k orders are then looked up, through a semi-join.
+    The top-k cut runs first (a bounded TakeOrderedAndProject) and its k rows
+    are kept; only their customers are then looked up, through a semi-join.
     """
     if k < 0:
         raise ValueError("k must be zero or more")
-    top = _newest_first(orders.select(*ORDER_COLUMNS)).limit(k)
+    shared_dir(orders.sparkSession)
+    top = _newest_first(orders.select(*ORDER_COLUMNS)).limit(k).checkpoint()
     wanted = customers.join(top.select(F.col("customer_id").alias("id")), "id", "left_semi")
     return _newest_first(_with_customer_name(top, wanted))
 

@@ -10,12 +10,12 @@ absorbs a best seller that sits on a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import as_date, date_lit, hour_label, in_days, month_of, prune_months
+from tillstream.functions.dates import as_date, date_lit, hour_label, in_days, month_of, month_so_far, prune_months
 from tillstream.functions.money import average, money, money_sum, whole
-from tillstream.functions.text import category_key
+from tillstream.functions.text import category_key, or_default, quantity_with_unit
 
 UNKNOWN_PRODUCT = "Unknown Product"
 UNKNOWN_DEAL = "Unknown Deal"
@@ -118,6 +118,32 @@ def _fold_unknown(sold: DataFrame, catalogue: DataFrame, key: str, name_col: str
     return out.select(*sel, "quantity_sold", "total_sales")
 
 
+def line_items() -> Column:
+    """What a line sells, as structs of ``kind`` (product or deal) and ``id``, for an inline generator."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(f"{kind}_id").isNotNull(), F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")))
+        for kind in ("product", "deal")]))
+
+
+def menu_items(products: DataFrame, deals: DataFrame) -> DataFrame:
+    """Products and deals as one catalogue: ``kind``, ``id``, ``name`` and ``category`` (NULL for deals)."""
+    return products.select(F.lit("product").alias("kind"), "id", "name", "category").unionByName(
+        deals.select(F.lit("deal").alias("kind"), "id", "name", F.lit(None).cast("string").alias("category")))
+
+
+def _item_sections(orders: DataFrame, items: DataFrame, products: DataFrame, deals: DataFrame, first, last) -> DataFrame:
+    """Quantity and sales of every product and deal sold from ``first`` to ``last``, from one pass
+    over the lines; ``item_id`` and ``label`` are NULL where the catalogue has no such item."""
+    placed = orders_between(orders, first, last).select(F.col("id").alias("order_id"))
+    sold = (prune_months(items, first, last).join(placed, "order_id", "left_semi")
+            .select("quantity", "total_price", F.inline(line_items()))
+            .groupBy("kind", "id").agg(F.sum("quantity").alias("quantity"), money_sum("total_price").alias("sales")))
+    menu = menu_items(products, deals).withColumn("item_id", F.col("id"))
+    return sold.join(menu, ["kind", "id"], "left").select(
+        F.concat("kind", F.lit("s")).alias("section"), "item_id", F.col("name").alias("label"), "category",
+        F.col("quantity").cast("bigint").alias("quantity"), "sales")
+
+
 def range_products(orders: DataFrame, items: DataFrame, products: DataFrame, first, last) -> DataFrame:
     """Quantity and sales per product over a range; all unknown products fold into one row."""
     sold = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id", first, last), "product_id")
@@ -311,18 +337,11 @@ def end_of_day_report(orders: DataFrame, items: DataFrame, products: DataFrame,
     summary = day_summary(orders, day).select(F.lit("summary").alias("section"),
                                               F.col("total_orders").alias("orders"),
                                               F.col("total_sales").alias("sales"))
-    prods = _day_products(orders, items, products, day).select(
-        F.lit("products").alias("section"), F.col("product_id").alias("item_id"),
-        F.col("product_name").alias("label"), "category", F.col("quantity_sold").alias("quantity"),
-        F.col("total_sales").alias("sales"))
-    dls = _day_deals(orders, items, deals, day).select(
-        F.lit("deals").alias("section"), F.col("deal_id").alias("item_id"),
-        F.col("deal_name").alias("label"), F.col("quantity_sold").alias("quantity"),
-        F.col("total_sales").alias("sales"))
+    sold = _item_sections(orders, items, products, deals, day, day).where(F.col("item_id").isNotNull())
     hourly = _day_hourly(orders, day).select(
         F.lit("hourly").alias("section"), F.col("hour").alias("label"),
         F.col("order_count").alias("orders"), "sales")
-    return _stack([typed(p) for p in (summary, prods, dls, hourly)], SECTION_COLUMNS)
+    return _stack([typed(p) for p in (summary, sold, hourly)], SECTION_COLUMNS)
 
 
 RANGE_COLUMNS = ["section", "item_id", "label", "category", "order_date", "orders", "quantity", "sales"]
@@ -349,16 +368,13 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
         F.col("total_sales").alias("sales"))
     parts = [summary]
     if as_date(first) <= as_date(last):
-        sold_p = _by_item(_lines_of(items, orders_between(orders, first, last), "product_id", first, last), "product_id")
-        sold_d = _by_item(_lines_of(items, orders_between(orders, first, last), "deal_id", first, last), "deal_id")
-        parts.append(_fold_unknown(sold_p, products, "product_id", "product_name", UNKNOWN_PRODUCT, True).select(
-            F.lit("products").alias("section"), F.col("product_id").alias("item_id"),
-            F.col("product_name").alias("label"), "category",
-            F.col("quantity_sold").alias("quantity"), F.col("total_sales").alias("sales")))
-        parts.append(_fold_unknown(sold_d, deals, "deal_id", "deal_name", UNKNOWN_DEAL, False).select(
-            F.lit("deals").alias("section"), F.col("deal_id").alias("item_id"),
-            F.col("deal_name").alias("label"), F.col("quantity_sold").alias("quantity"),
-            F.col("total_sales").alias("sales")))
+        is_product = F.col("section") == "products"
+        sold = _item_sections(orders, items, products, deals, first, last).groupBy("section", "item_id").agg(
+            F.first("label").alias("label"), F.first("category").alias("category"),
+            F.sum("quantity").cast("bigint").alias("quantity"), money_sum("sales").alias("sales"))
+        unknown = F.when(is_product, F.lit(UNKNOWN_PRODUCT)).otherwise(F.lit(UNKNOWN_DEAL))
+        parts.append(sold.withColumn("label", F.when(F.col("item_id").isNull(), unknown).otherwise(F.col("label")))
+                     .withColumn("category", F.when(is_product, F.coalesce("category", F.lit(UNCATEGORIZED)))))
         parts.append(range_orders(orders, customers, first, last, ordered=False).select(
             F.lit("orders").alias("section"), F.col("id").alias("item_id"),
             F.col("customer_name").alias("label"), "order_date",
@@ -366,6 +382,55 @@ def range_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals
     return _stack([typed(p) for p in parts], RANGE_COLUMNS)
 
 
+def month_report(orders: DataFrame, items: DataFrame, products: DataFrame, deals: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """:func:`range_report` from the first of the month to the day ``as_of``."""
+    return range_report(orders, items, products, deals, customers, *month_so_far(as_of))
+
+
+def month_to_date(orders: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Per day of :func:`daily_close`: orders, sales, expenses and net cash since the first of its
+    month, beside sales and net cash of the month before up to the same day number.
+
+    Facts are first added up per day, so both steps only see one row per day.
+    """
+    days = daily_close(orders, expenses).select("day", F.trunc("day", "month").alias("month"), "orders", "sales", "expenses")
+    figures = lambda prefix="": [F.sum(F.col(f"{prefix}orders")).alias("orders"), *[
+        money_sum(f"{prefix}{c}").alias(c) for c in ("sales", "expenses")]]
+    so_far = days.alias("a").join(days.alias("b"), (F.col("a.month") == F.col("b.month")) & (F.col("b.day") <= F.col("a.day")))
+    so_far = so_far.groupBy(F.col("a.day").alias("day")).agg(*figures("b."))
+    last = days.alias("a").join(days.alias("b"), (F.add_months("a.month", -1) == F.col("b.month"))
+                                & (F.dayofmonth("b.day") <= F.dayofmonth("a.day")))
+    last = last.groupBy(F.col("a.day").alias("day")).agg(*figures("b.")).select(
+        "day", F.col("sales").alias("last_sales"), money(F.col("sales") - F.col("expenses")).alias("last_net"))
+    none = F.lit(0).cast("decimal(18,2)")
+    return so_far.join(last, "day", "left").select(
+        "day", "orders", "sales", "expenses", money(F.col("sales") - F.col("expenses")).alias("net_cash"),
+        F.coalesce("last_sales", none).alias("last_month_sales"), F.coalesce("last_net", none).alias("last_month_net_cash")).orderBy("day")
+
+
+def cash_book(orders: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Each day's takings and every single expense in one ledger, with the month's balance after each entry.
+
+    Balances are added up within a day first and then over the days of a
+    month, so no task holds more than the entries of one day.
+    """
+    sales = orders.where(F.col("order_date").isNotNull()).groupBy(F.to_date("order_date").alias("day")).agg(
+        money_sum("total_amount").alias("amount")).withColumn("entry", F.lit("sales"))
+    spent = expenses.where(F.col("date").isNotNull()).select(
+        F.to_date("date").alias("day"), money(-F.col("amount")).alias("amount"), F.lit("expense").alias("entry"), "date",
+        F.col("id").alias("expense_id"), "description", or_default("category", "General").alias("category"),
+        quantity_with_unit(F.coalesce("quantity", F.lit(1)), "unit").alias("quantity_label"))
+    entries = sales.unionByName(spent, allowMissingColumns=True)
+    before = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = entries.groupBy("day").agg(F.sum("amount").alias("total")).select("day", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    order = Window.partitionBy("day").orderBy(F.desc("entry"), "date", "expense_id")
+    numbered = entries.withColumn("entry_no", F.row_number().over(order).cast("bigint")).withColumn(
+        "so_far", F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.join(days, "day").select(
+        "day", "entry_no", "entry", "amount", money(F.col("before") + F.col("so_far")).alias("month_balance"), "expense_id",
+        "description", "category", "quantity_label").orderBy("day", "entry_no")
+
+
 def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per month: exact order count and the approximate median, 90th and 99th percentile
     order value.  ``percentile_approx`` returns values of the column whose rank is

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import average, money_grouped, money_sum
 from tillstream.functions.text import clip, html_escape
 from tillstream.operators.lookup import left_lookup
+from tillstream.operators.reports import line_items, menu_items
 
 UNKNOWN_ITEM = "Unknown Item"
 NAME_WIDTH, QTY_WIDTH, TOTAL_WIDTH = 24, 7, 12
@@ -135,20 +136,15 @@ def daily_statements(orders, items, products, deals, shop: str = "Our Kitchen")
     """
     dated = orders.where(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
     per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("revenue"))
-    sold_items = F.array_compact(F.array(*[
-        F.when(F.col(f"{kind}_id").isNotNull(), F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")))
-        for kind in ("product", "deal")]))
     sold = (items.join(dated.select(F.col("id").alias("order_id"), "day"), "order_id")
-            .select("day", "quantity", "total_price", F.inline(sold_items))
+            .select("day", "quantity", "total_price", F.inline(line_items()))
             .groupBy("day", "kind", "id").agg(F.sum("quantity").alias("quantity"), money_sum("total_price").alias("sales")))
-    menu = products.select(F.lit("product").alias("kind"), "id", "name", "category").unionByName(
-        deals.select(F.lit("deal").alias("kind"), "id", "name", F.lit(None).cast("string").alias("category")))
     category = F.when(F.col("kind") == "product", F.concat(F.lit("<td>"), _shown(html_escape(F.col("category"))), F.lit("</td>")))
     row = F.concat(F.lit("<tr><td>"), _shown(html_escape(F.col("name"))), F.lit("</td>"), _shown(category), F.lit("<td>"),
                    _shown(F.col("quantity").cast("string")), F.lit("</td><td>Rs. "), _shown(money_grouped(F.col("sales"))),
                    F.lit("</td></tr>"))
     ranked = F.struct((-F.col("sales")).alias("k"), "id", row.alias("row"))
-    tables = sold.join(menu, ["kind", "id"]).groupBy("day").agg(*[
+    tables = sold.join(menu_items(products, deals), ["kind", "id"]).groupBy("day").agg(*[
         F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == kind, ranked))), lambda x: x["row"]), "").alias(kind)
         for kind in ("product", "deal")])
 

@@ -40,20 +40,22 @@ def _as_declared(df: DataFrame, field: T.StructField) -> Column:
 
 def _typed(df: DataFrame, name: str) -> DataFrame:
     """Every declared column in its type, and in ``_malformed`` the first column whose value
-    does not fit it.  Text is kept exactly as it came."""
+    does not fit it.  Text is kept exactly as it came, and ``_raw`` holds all values as they came."""
     cols = {f.name: _as_declared(df, f) for f in schemas.STORED[name].fields}
     wrong = [F.when(F.col(n).isNotNull() & c.isNull(), F.lit(n)) for n, c in cols.items()]
-    return df.select(*[c.alias(n) for n, c in cols.items()], F.coalesce(*wrong).alias("_malformed"))
+    return df.select(*[c.alias(n) for n, c in cols.items()], F.coalesce(*wrong).alias("_malformed"),
+                     F.struct(*cols).alias("_raw"))
 
 
 def conform_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted rows, rejected rows, one-row report) for one raw table.
 
-    Rows with a malformed value or a NULL in a required column are rejected.
+    Rows with a malformed value or a NULL in a required column are rejected
+    and shown as they came, so that they can be repaired.
     """
     typed = _typed(df, name)
     defaults = schemas.DEFAULTS.get(name, {})
-    filled = sum((F.col(c).isNull().cast("int") for c in defaults), F.lit(0))
+    filled = sum((F.col(f"_raw.{c}").isNull().cast("int") for c in defaults), F.lit(0))
     required = schemas.REQUIRED[name]
     failed = F.coalesce("_malformed", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
     flagged = typed.withColumn("_filled", filled).withColumn("failed_column", failed)
@@ -63,7 +65,7 @@ def conform_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataF
     accepted = flagged.where(F.col("failed_column").isNull()).select(*cols)
     rejected = flagged.where(F.col("failed_column").isNotNull()).select(
         F.lit(name).alias("table_name"), "failed_column",
-        F.to_json(F.struct(*cols)).alias("row"))
+        F.to_json("_raw").alias("row"))
     report = flagged.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("failed_column").isNull()).alias("rows_out"),

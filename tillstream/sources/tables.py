@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -12,28 +13,55 @@ from pyspark.sql import types as T
 from tillstream.sources import schemas
 
 
+FOOTERS_AT_ONCE = 32
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under a data folder (one Parquet file or folder per table)."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _columns_in(spark: SparkSession, file: str) -> set[str]:
+    """The columns that one Parquet file has, from its footer and the names of its partition folders."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        own = {field.getName() for field in reader.getFooter().getFileMetaData().getSchema().getFields()}
+    finally:
+        reader.close()
+    return own | {part.split("=")[0] for part in file.split("/") if "=" in part}
+
+
+def incomplete_files(spark: SparkSession, df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The files behind ``df`` that lack some of ``columns``, with what they lack.
+
+    Footers are read side by side, without any data, so a table of many files takes seconds.
+    """
+    files = df.inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = zip(files, pool.map(lambda file: _columns_in(spark, file), files))
+        return {file: missing for file, own in found if (missing := [c for c in columns if c not in own])}
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    The declared schema is never inferred.  With ``check`` the file's own
-    column list (Parquet footer metadata) is compared first, so a missing
-    table or a missing declared column fails instead of reading as NULLs.
-    Extra columns in the file are ignored.
+    The declared schema is never inferred.  With ``check`` every file's own
+    columns are compared with it first.  A missing table fails, and so does a
+    declared column that any file lacks, which would otherwise read as NULLs.
+    Extra columns in a file are ignored.
     """
     schema = schema or schemas.ALL[name]
     path = table_path(root, name)
-    if check:
-        present = set(spark.read.parquet(path).columns)
-        missing = [f.name for f in schema.fields if f.name not in present]
-        if missing:
-            raise ValueError(f"table {name} at {path} lacks declared columns {missing}")
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    lacking = incomplete_files(spark, table, schema.names) if check else {}
+    if lacking:
+        file, missing = min(lacking.items())
+        raise ValueError(f"table {name}: {len(lacking)} of its files lack declared columns, such as {missing} in {file}")
+    return table
 
 
 @dataclass

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.baskets import active_menu, final_lines, normalized_events
 from tillstream.sources import schemas
-from tillstream.streaming.sink import read_sink, write_batch
+from tillstream.streaming.sink import merge_batches, read_batches, state_on_disk, write_batch
 
 SINK_SCHEMA = "cart_id bigint, item_type string, item_id bigint, quantity bigint, batch_id int"
 
@@ -27,12 +27,19 @@ def read_cart_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """The rows of each cart's last version."""
+    last = versions.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(last, ["cart_id", "batch_id"])
+
+
 def cart_baskets_stream(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start maintaining cart contents from the streaming DataFrame ``events``."""
     carts = events.groupBy("cart_id").agg(
         F.collect_set(F.struct("seq", "action", "item_type", "item_id")).alias("events"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(batch.sparkSession, sink, batch_id, SINK_SCHEMA, _latest)
         # The touched carts are read twice: for their lines, and so that an emptied cart gets a version too.
         batch = batch.persist()
         try:
@@ -41,16 +48,14 @@ def cart_baskets_stream(events: DataFrame, sink: str, checkpoint: str, trigger:
         finally:
             batch.unpersist()
 
-    return (carts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with state_on_disk(events.sparkSession):
+        return (carts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_baskets(spark: SparkSession, sink: str, products: DataFrame, deals: DataFrame) -> DataFrame:
     """Every cart's latest content with quantity above 0 and the current price of each item."""
-    df = read_sink(spark, sink, SINK_SCHEMA)
-    if df is None:
-        df = spark.createDataFrame([], SINK_SCHEMA)
-    latest = df.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
-    return (df.join(latest, ["cart_id", "batch_id"]).join(active_menu(products, deals), ["item_type", "item_id"])
+    latest = _latest(read_batches(spark, sink, SINK_SCHEMA))
+    return (latest.join(active_menu(products, deals), ["item_type", "item_id"])
             .select("cart_id", "item_type", "item_id", "quantity", "unit_price")
             .orderBy("cart_id", "item_type", "item_id"))
