@@ -29,6 +29,13 @@ def test_format_and_mask(spark):
     assert [out.formatted[s.start:s.start + s.length] for s in out.loss_spans] == ["x", "yz"]
 
 
+def test_a_very_long_conversation(spark):
+    turns = spark.range(100_000).selectExpr("1L as conv_id", "id as turn", "if(id % 3 = 0, 'user', 'assistant') as role", "concat('é', id) as text")
+    (row,) = chat.formatting_report(turns).collect()
+    learned = "".join(f"é{k}" for k in range(100_000) if k % 3)
+    assert (row.n_turns, row.loss_sha256) == (100_000, hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_only_spark_expressions(spark):
     df = chat.formatting_report(spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string"))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -40,3 +40,16 @@ def test_pairs_stay_together_while_a_shard_has_room(spark, frequent):
         shards.setdefault(texts[r.doc_id], set()).add(r.shard)
     assert len(shards.pop("very frequent", ())) == (3 if frequent else 0)
     assert all(len(x) == 1 for x in shards.values())
+
+
+@pytest.mark.parametrize("bits", [(40, 10, 0), (20, 10, 0)])
+def test_ends_where_many_groups_ask_for_few_places(spark, monkeypatch, bits):
+    """Turns added up roughly exceed what is free; a closer look still fills every shard."""
+    monkeypatch.setattr(sharding, "_TURN_BITS", bits)
+    text = "if(id % 10 < 3, 'very frequent', concat('group ', if(id % 10 < 9, id div 20, id div 70)))"
+    documents = spark.range(60_000).selectExpr("id as doc_id", f"{text} as text")
+    out = sharding.assign_shards(documents, shards=6).join(documents, "doc_id")
+    sizes = [r[1] for r in out.groupBy("shard").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) - min(sizes) <= 1
+    apart = out.groupBy("text").agg({"shard": "min", "doc_id": "count"}).join(out.groupBy("text").agg({"shard": "max"}), "text")
+    assert apart.where("`min(shard)` <> `max(shard)`").count() <= 7  # the frequent text, and a group at most for each shard's last places

@@ -11,7 +11,7 @@ and everything can be read back.  All of it is Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, TEXT, NEXT, END = "<|start|>", "<|text|>", "<|next|>", "<|end|>\n"
@@ -30,46 +30,30 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) ->
     """``conv_id``, ``formatted`` and ``loss_spans`` for every conversation.
 
     ``loss_spans`` are the places, as ``start`` and ``length`` in characters
-    from 0, of the texts of ``learned_role``.  Turns are ordered by ``turn``,
-    nulls first, and ties by role and text.  A null role or text is empty.
-    Repeated rows are turns of their own, and rows without ``conv_id`` form
-    one conversation.
+    and ``first_byte`` and ``bytes`` in UTF-8, from 0, of the texts of
+    ``learned_role``.  Turns are ordered by ``turn``, nulls first, and ties by
+    role and text.  A null role or text is empty.  Repeated rows are turns of
+    their own, and rows without ``conv_id`` form one conversation.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    sorted_turns = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-
-    # Blocks of adjacent turns of one role.
-    def merge(blocks: Column, t: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        own = F.array(escape(t["text"]))
-        return F.when(last["role"] == t["role"], F.concat(
-            F.slice(blocks, 1, F.size(blocks) - 1),
-            F.array(F.struct(last["role"].alias("role"), F.concat(last["texts"], own).alias("texts"))),
-        )).otherwise(F.concat(blocks, F.array(F.struct(t["role"].alias("role"), own.alias("texts")))))
-
-    none = F.expr("cast(array() as array<struct<role: string, texts: array<string>>>)")
-    merged = sorted_turns.select("conv_id", F.aggregate("turns", none, merge).alias("blocks"))
-
-    # Pieces of the output in order; every second one is a text.
-    def pieces(b: Column) -> Column:
-        n = F.size(b["texts"])
-        return F.flatten(F.transform(b["texts"], lambda text, i: F.array(
-            F.struct(F.when(i == 0, F.concat(F.lit(START), escape(b["role"]), F.lit(TEXT))).otherwise(NEXT).alias("before"),
-                     text.alias("text"), F.when(i == n - 1, F.lit(END)).otherwise("").alias("after"),
-                     (b["role"] == learned_role).alias("learned")))))
-
-    cut = merged.select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("pieces"))
-
-    def place(done: Column, p: Column) -> Column:
-        start = done["end"] + F.length(p["before"])
-        span = F.struct(start.alias("start"), F.length(p["text"]).alias("length"))
-        return F.struct((start + F.length(p["text"]) + F.length(p["after"])).alias("end"),
-                        F.when(p["learned"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-    begin = F.expr("named_struct('end', 0, 'spans', cast(array() as array<struct<start: int, length: int>>))")
-    return cut.select(
-        "conv_id", F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["text"], p["after"])), "").alias("formatted"),
-        F.aggregate("pieces", begin, place)["spans"].alias("loss_spans"))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    # A block begins and ends where the role changes.
+    rows = rows.select("conv_id", "turn", "role", "text", F.row_number().over(order).alias("place"),
+                       F.lag("role").over(order).eqNullSafe(F.col("role")).alias("goes_on"),
+                       F.lead("role").over(order).eqNullSafe(F.col("role")).alias("continued"))
+    rows = rows.withColumns({
+        "before": F.when(F.col("goes_on"), NEXT).otherwise(F.concat(F.lit(START), escape(F.col("role")), F.lit(TEXT))),
+        "escaped": escape(F.col("text")), "after": F.when(F.col("continued"), "").otherwise(END)})
+    size = lambda of: [of(c).cast("long") for c in ("before", "escaped", "after")]
+    (b, t, a), (b8, t8, a8) = size(F.length), size(F.octet_length)
+    span = F.struct((F.sum(b + t + a).over(so_far) - t - a).alias("start"), t.alias("length"),
+                    (F.sum(b8 + t8 + a8).over(so_far) - t8 - a8).alias("first_byte"), t8.alias("bytes"))
+    pieces = rows.select("conv_id", F.struct("place", F.concat("before", "escaped", "after").alias("piece"),
+                                             (F.col("role") == learned_role).alias("learned"), span.alias("span")).alias("x"))
+    return pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list("x")).alias("x")).select(
+        "conv_id", F.array_join("x.piece", "").alias("formatted"),
+        F.transform(F.filter("x", lambda x: x["learned"]), lambda x: x["span"]).alias("loss_spans"))
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -88,7 +72,11 @@ def read_turns(formatted: Column | str) -> Column:
 def read_learned(formatted: Column | str, spans: Column | str) -> Column:
     """The texts under the loss mask, without escapes, one after the other."""
     formatted = F.col(formatted) if isinstance(formatted, str) else formatted
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    # As a variable of the outer function, the bytes are made once and not for every span.
+    cut = F.transform(F.array(F.encode(formatted, "utf-8")), lambda data: F.transform(
+        spans, lambda s: unescape(F.substring(data, (s["first_byte"] + 1).cast("int"), s["bytes"].cast("int")).cast("string"))))
+    return F.array_join(cut[0], "")
 
 
 def formatting_report(turns: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ FILTER_BITS = 22
 _WIDTH = 64  # languages in one integer
 FOLDS, HELD_OUT = 3, 1
 UNDETERMINED = "und"
-#: Texts of some length with a lower score are not clearly of any language.
-MIN_SCORE, SHORT_CHARS = 0.3, 20
+#: Texts with a clearly lower score are not of any language.
+MIN_SCORE = 0.3
 #: An n-gram belongs to a language if it is at least this frequent there, relative to the language with most of it.
 _PART = 0.2
 
@@ -126,15 +126,16 @@ def identify(documents: DataFrame, filters: Filters, name: str = "lang_pred", sc
 
 
 def keep_identified(documents: DataFrame, filters: Filters) -> DataFrame:
-    """The rows whose language is clear, and short texts with at least a letter, with all their columns.
+    """The rows with a letter whose language is not clearly none of those learned, with all their columns.
 
-    Where no language was learned, every text with a letter stays.
+    The fewer characters a text has, the less its score tells.  So one over the root of their number is added to it
+    before it is compared with ``MIN_SCORE``.  Where no language was learned, every text with a letter stays.
     """
     if not filters.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(documents, filters, "_language", "_share")
-    clear = (F.col("_language") != UNDETERMINED) & ((F.col("_share") >= MIN_SCORE) | (F.length("text") < SHORT_CHARS))
-    return found.where(clear).drop("_language", "_share")
+    language, share = words.unused(documents, "language"), words.unused(documents, "share")
+    clear = (F.col(language) != UNDETERMINED) & (F.col(share) + 1 / F.sqrt(F.length("text")) >= MIN_SCORE)
+    return identify(documents, filters, language, share).where(clear).drop(language, share)
 
 
 def language_report(documents: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ read only what they look up, so the model may exceed any machine's memory.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,7 @@ ADDED = 0.1
 PART_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
 _SPREAD = 16
 _START, _END, _NONE = np.uint64(1), np.uint64(2), np.uint64(3)  # stand for a text's start, its end and what follows that
+_DONE = "done"  # a file that every task must see
 _STEPS = 1024  # of a stored count for each factor of two
 
 
@@ -187,6 +189,7 @@ def fit(documents: DataFrame) -> dict:
     totals = pairs.groupBy("part").applyInPandas(store_words, "words bigint, tokens bigint, texts bigint").agg(
         F.sum("words"), F.sum("tokens"), F.sum("texts")).first()
     distinct, tokens, texts = (x or 0 for x in totals)
+    save(f"{path}/{_DONE}", {})
     return {"path": path, "parts": parts, "texts": texts, "tokens": tokens + texts, "distinct": distinct + (texts > 0)}
 
 
@@ -196,6 +199,8 @@ def _open(path: str) -> tuple[dict[str, np.ndarray], dict[str, EliasFano]] | Non
     try:
         arrays = load(path)
     except FileNotFoundError:
+        if not os.path.exists(os.path.join(os.path.dirname(path), _DONE)):
+            raise FileNotFoundError(f"the model's folder is not mounted here, or a part of it was removed: {path}") from None
         return None
     names = {x.removesuffix("shape") for x in arrays if x.endswith("shape")}
     return arrays, {n: EliasFano({x.removeprefix(n): a for x, a in arrays.items() if x.startswith(n)}) for n in names}

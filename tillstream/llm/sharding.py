@@ -18,7 +18,9 @@ from tillstream.session import shared_dir
 SHARDS = 40
 #: Bytes of a document besides its text.
 ROW_BYTES = 16
-_PARTS = 1024
+#: Low bits of a group's turn that are first left out when turns are added up, and then looked at where a shard gets full.
+_TURN_BITS = (20, 10, 0)
+_HASH_BITS = 30
 #: Groups of more than this part of a shard are placed first, one by one.
 _LARGE = 16
 _BLOCK_ROWS = 2000
@@ -47,10 +49,32 @@ def _place(sizes: list[tuple[int, int]], free: list[int]) -> dict[int, list[tupl
     return placed
 
 
+def _fill(asking: DataFrame, free: list[int]) -> list[int]:
+    """The turn before which the groups that ask for each shard fit into it.  ``free`` is updated."""
+    end, begin, width = [1 << 62] * len(free), [0] * len(free), 1 << 62
+    for bits in _TURN_BITS:
+        near = asking.where((F.col("turn") >= _pick(begin, F.col("lot"))) & (F.col("turn") - _pick(begin, F.col("lot")) < width))
+        wishes: dict[int, list] = {}
+        for r in near.groupBy("lot", F.shiftright("turn", bits).alias("turns")).agg(F.sum("total").alias("n")).collect():
+            wishes.setdefault(r["lot"], []).append((r["turns"], r["n"]))  # about 1,000 rows for each shard and size
+        begin, width = [1 << 62] * len(free), 1 << bits
+        for to, turns in wishes.items():
+            for turn, n in sorted(turns):
+                if n > free[to]:
+                    end[to] = begin[to] = turn << bits
+                    break
+                free[to] -= n
+        if min(begin) == 1 << 62:
+            break
+    return end
+
+
 def _gather(groups: DataFrame, free: list[int]) -> list[DataFrame]:
     """Groups with the shard (``lot``) that each gathers in, without those that no shard has room for.
 
     Members that have not gathered yet take no places.  ``free`` is updated.
+    Every round fills shards up to the first group that no longer fits, so
+    only smaller ones ask for them again.
     """
     gathered = []
     for k in count(1):
@@ -59,22 +83,13 @@ def _gather(groups: DataFrame, free: list[int]) -> list[DataFrame]:
         open_ = F.filter(F.array(*map(F.lit, range(len(free)))), fits)
         drawn = F.get(open_, F.pmod(F.xxhash64(F.lit(-k), "group"), F.greatest(F.size(open_), F.lit(1))).cast("int"))
         # Larger groups go first, those of about one size in an order drawn for each round.
-        turn = (64 - F.floor(F.log2("total"))).cast("int") * _PARTS + _draw(_PARTS, "group", seed=k)
+        turn = F.shiftleft((64 - F.floor(F.log2("total"))).cast("long"), _HASH_BITS) + _draw(1 << _HASH_BITS, "group", seed=k)
         asking = groups.select("group", "total", "held", F.coalesce(holding, drawn).alias("lot"), turn.alias("turn")).where(
             "lot is not null").checkpoint()
-        turns: dict[int, list] = {}
-        for r in asking.groupBy("lot", "turn").agg(F.sum("total").alias("n")).collect():  # _PARTS rows for each shard and size
-            turns.setdefault(r["lot"], []).append((r["turn"], r["n"]))
-        if not turns:
+        places = sum(free)
+        goes = F.col("turn") < _pick(_fill(asking, free), F.col("lot"))
+        if sum(free) == places:  # no group is left that fits
             return gathered
-        end = [0] * len(free)
-        for to, wishes in turns.items():
-            for turn, n in sorted(wishes):
-                if n > free[to]:
-                    break
-                free[to] -= n
-                end[to] = turn + 1
-        goes = F.col("turn") < _pick(end, F.col("lot"))
         gathered.append(asking.where(goes).select("group", "held", "lot"))
         groups = asking.where(~goes)
 

@@ -38,6 +38,8 @@ TREE_SAMPLE = 50_000
 #: Fingerprints of a shard, about, and of a leaf inside it.
 SHARD_SIZE, LEAF_SIZE = 1 << 14, 128
 _COMPARED_AT_ONCE = 1 << 20
+#: Fingerprints that one task takes through the trees.
+_ROUTED_AT_ONCE = 1 << 14
 
 
 def _shingle_hashes(text: bytes, size: int) -> list[int]:
@@ -168,7 +170,7 @@ def _near(fingerprints: DataFrame) -> DataFrame:
         a, b = _links(points[~search], points[search], _HALVES[shard["shard"].iloc[0] % 2])
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (fingerprints.select("fingerprint").mapInPandas(spread, "shard int, search boolean, fingerprint bigint")
+    return (fingerprints.select("fingerprint").repartition(count // _ROUTED_AT_ONCE + 1).mapInPandas(spread, "shard int, search boolean, fingerprint bigint")
             .groupBy("shard").applyInPandas(links, "a bigint, b bigint"))
 
 
@@ -204,7 +206,8 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     Where several different texts of a group share that id, their hashes
     decide; of rows with equal id and text, any one stays.
     """
-    marked = documents.withColumn("_row", F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.xxhash64("text")))
-    groups = near_duplicates(marked.select("doc_id", "text", "_row"), shingle_words)
-    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return marked.join(first.select("_row"), "_row").dropDuplicates(["_row"]).select(documents.columns)
+    row = words.unused(documents, "row")
+    marked = documents.withColumn(row, F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.xxhash64("text")))
+    groups = near_duplicates(marked.select("doc_id", "text", F.col(row).alias("row")), shingle_words)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias(row))
+    return marked.join(first.select(row), row).dropDuplicates([row]).select(documents.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.linear import (
     SAMPLE_ROWS, Examples, Features, Model, descend, remainder, sigmoid, training_texts, typical,
 )
+from tillstream.llm.words import unused
 
 FEATURES = Features(word_run=1, letters=6)
 FOLDS = 5
@@ -62,7 +63,8 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
 def keep_harmless(documents: DataFrame, model: Model) -> DataFrame:
     """The rows that are not predicted toxic, with all their columns."""
-    return model.score(documents, "_toxicity").where(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    name = unused(documents, "toxicity")
+    return model.score(documents, name).where(F.col(name) < THRESHOLD).drop(name)
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
