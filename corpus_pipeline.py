@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import bpe, decontaminate, language, simhash, toxicity
 from tillstream.llm.jobs import vocabulary_path
+from tillstream.llm.words import unused
 from tillstream.session import new_work_path
 
 SHINGLE_WORDS = 3
@@ -35,10 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts benchmark passages out of the texts; documents that consist of them alone go."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    cut = F.size("found_spans") > 0
-    clean = decontaminate.remove_passages(found.withColumn("_cut", cut)).where(~F.col("_cut") | F.col("text").rlike(r"[^\s\p{Punct}]"))
-    return clean.withColumn("n_chars", F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    aside = {name: unused(docs, name) for name in docs.columns if name.startswith("found_")}
+    found = decontaminate.find_passages(docs.withColumnsRenamed(aside), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    cut = unused(found, "cut")
+    clean = decontaminate.remove_passages(found.withColumn(cut, F.size("found_spans") > 0))
+    clean = clean.withColumnsRenamed({there: name for name, there in aside.items()})
+    clean = clean.where(~F.col(cut) | F.col("text").rlike(r"[^\s\p{Punct}]"))
+    return clean.withColumn("n_chars", F.when(F.col(cut), F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
