@@ -11,12 +11,13 @@ parameters.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import baskets, catalog, changes, ingest, insights, quality, reports, validate
+from tillstream.operators import baskets, catalog, changes, ingest, insights, nightly, quality, reports, validate
 from tillstream.operators import customers as customer_ops
 from tillstream.operators import expenses as expense_ops
 from tillstream.operators import orders as orders_ops
@@ -55,7 +56,8 @@ def sql_for(package: str, name: str) -> str:
     text = resources.files(package).joinpath(f"{name}.sql").read_text()
     for key, value in sql_params().items():
         text = text.replace("{" + key + "}", value)
-    return text
+    # A statement can use others as {name.sql}.
+    return re.sub(r"\{(\w+)\.sql\}", lambda other: sql_for(package, other[1]), text)
 
 
 def _t(spark, root, *names):
@@ -433,6 +435,16 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def nightly_update(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables with all waiting orders and expense entries, and what was refused, to a new folder;
+    return the daily closes that changed."""
+    names = "customers", "order_headers", "order_items", "expenses"
+    old = dict(zip(names, _t(spark, root, *names)))
+    result = nightly.nightly_update(*_t(spark, root, "order_requests", "expense_changes"), *old.values(), NOW)
+    new = _stored(spark, "nightly-update", result.requests_refused, **result.tables, _expenses_refused=result.expenses_refused)
+    return nightly.restated_closes(old["order_headers"], old["expenses"], new["order_headers"], new["expenses"])
+
+
 # Baskets and customers -----------------------------------------------------------
 
 def replay_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -440,6 +452,19 @@ def replay_baskets(spark: SparkSession, root: str) -> DataFrame:
     return baskets.replay_baskets(e, p, d)
 
 
+def voided_items(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.voided_items(*_t(spark, root, "cart_events", "products", "deals"))
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged customers, the orders that point at them and the changed ids to a new folder; return the people."""
+    merged = customer_ops.merge_customers(*_t(spark, root, "customers", "order_headers"))
+    folder = new_work_path(spark, "merged-customers")
+    for name, table in (("customers", merged.customers), ("order_headers", merged.orders), ("_renamed", merged.renamed)):
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return merged.people
+
+
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     i, p = _t(spark, root, "order_items", "products")
     return baskets.product_pairs(i, p, PAIR_MIN_ORDERS)
@@ -565,6 +590,6 @@ WITH_SQL.update({name: "tillstream.operators" for name in [
     "approx_order_value_percentiles", "approx_callers_by_month", "product_demand", "price_drift",
     "expense_categories_by_month", "customer_retention", "deal_uptake",
     "basket_size_trend", "peak_hours_staffing", "missed_deals", "usual_orders", "repair_orders",
-    "menu_board", "month_to_date", "cash_book",
+    "menu_board", "month_to_date", "cash_book", "voided_items", "nightly_update",
 ]})
 WITH_SQL.update({name: "tillstream.sources" for name in ["load_tables", "table_stats", "conform_tables"]})

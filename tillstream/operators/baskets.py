@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,42 @@ def replay_baskets(events: DataFrame, products: DataFrame, deals: DataFrame) ->
             .orderBy("cart_id", "item_type", "item_id"))
 
 
+def voided_items(events: DataFrame, products: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per menu item the units added to carts, and how many were taken off again and by what.
+
+    A remove ends a stretch of its line and a clear one of every line.  In a
+    stretch the quantity is a walk floored at zero, as in :func:`final_lines`;
+    what it ends with went by the remove or the clear, or is still there.
+    """
+    line_key = ["cart_id", "item_type", "item_id"]
+    ahead = lambda *keys: Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    action, seq = F.col("action"), F.col("seq")
+    moves = (normalized_events(events)
+             .withColumn("_clear", F.min(F.when(action == "clear", seq)).over(ahead("cart_id")))
+             .withColumn("_remove", F.min(F.when(action == "remove", seq)).over(ahead(*line_key)))
+             .where(action.isin("add", "decrement")).withColumn("_end", F.least("_clear", "_remove"))
+             .withColumn("_step", F.when(action == "add", F.lit(1)).otherwise(F.lit(-1))))
+    so_far = Window.partitionBy(*line_key, "_end").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = moves.withColumn("_total", F.sum("_step").over(so_far)).groupBy(*line_key, "_end").agg(
+        F.count_if(action == "add").alias("added"), (F.sum("_step") - F.least(F.lit(0), F.min("_total"))).alias("left"),
+        F.first("_remove").alias("_remove"))
+    left = lambda by: F.coalesce(F.sum(F.when(by, F.col("left"))), F.lit(0)).cast("bigint")
+    removed = F.col("_end") == F.col("_remove")
+    carts = stretches.groupBy(*line_key).agg(
+        F.sum("added").alias("added"), left(removed).alias("removed"), left(F.col("_end").isNotNull() & ~F.coalesce(removed, F.lit(False))).alias("cleared"),
+        left(F.col("_end").isNull()).alias("kept")).where("added > 0")
+    units = ["added", "removed", "cleared", "kept"]
+    per_item = carts.groupBy("item_type", "item_id").agg(
+        *[F.sum(c).alias(c) for c in units], F.count(F.lit(1)).alias("carts"), F.count_if(F.col("kept") == 0).alias("voided_carts"))
+    menu = reduce(DataFrame.unionByName, [
+        t.where(F.col("is_active") == F.lit(True)).select(F.lit(kind).alias("item_type"), F.col("id").alias("item_id"), "name")
+        for kind, t in (("product", products), ("deal", deals))])
+    taken_off = F.col("added") - F.col("removed") - F.col("cleared") - F.col("kept")
+    return per_item.join(menu, ["item_type", "item_id"]).select(
+        "item_type", "item_id", "name", "added", taken_off.alias("decremented"), "removed", "cleared", "kept", "carts", "voided_carts",
+        ((F.col("added") - F.col("kept")) / F.col("added").cast("double")).alias("void_share")).orderBy("item_type", "item_id")
+
+
 def _pair_counts(basket: DataFrame, block: int) -> DataFrame:
     """(product_a, product_b, together) over baskets of (order_id, product_id) rows.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,8 @@ from tillstream.functions.dates import month_of
 from tillstream.functions.money import money_sum
 from tillstream.functions.text import blank_to_null, fold_key, phone_key, strip_space
 from tillstream.operators.components import connected_components
+from tillstream.operators.lookup import left_lookup
+from tillstream.session import shared_dir
 
 
 def _orders_by_phone(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -131,3 +134,32 @@ def usual_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, prod
     return rows.join(menu, ["item_type", "item_id"], "left").select(
         "phone_key", "item_type", "item_id", "quantity", "times", "orders", "last_ordered", "unit_price",
         F.coalesce("is_active", F.lit(False)).alias("available"))
+
+
+@dataclass
+class MergedCustomers:
+    people: DataFrame     # one row per person, with what they ordered
+    customers: DataFrame  # the new customers table
+    orders: DataFrame     # order_headers with the new customer ids
+    renamed: DataFrame    # old_id, new_id
+
+
+def merge_customers(customers: DataFrame, orders: DataFrame) -> MergedCustomers:
+    """One record for each person found by :func:`customer_identities`, under their smallest id.
+
+    Name, phone and address come from the newest record that has them.
+    Orders of unknown customers and walk-ins stay as they are.
+    """
+    shared_dir(customers.sparkSession)
+    renamed = customer_identities(customers).select(F.col("customer_id").alias("old_id"), F.col("identity_id").alias("new_id")).checkpoint()
+    newest = lambda c: F.max_by(strip_space(c), F.when(blank_to_null(strip_space(c)).isNotNull(), F.struct("created_at", "id"))).alias(c)
+    merged = customers.join(renamed, F.col("id") == F.col("old_id")).groupBy("new_id").agg(
+        *map(newest, ("name", "phone", "address")), F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("records")).checkpoint()
+    moved = left_lookup(orders, "customer_id", renamed, "old_id", {"new_id": "new_id"})
+    bought = moved.where(F.col("new_id").isNotNull()).groupBy("new_id").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("spend"), F.max("order_date").alias("last_order"))
+    people = merged.join(bought, "new_id", "left").select(
+        F.col("new_id").alias("customer_id"), "name", "phone", "address", "created_at", "records", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("spend", F.lit(0)).cast("decimal(18,2)").alias("spend"), "last_order").orderBy("customer_id")
+    return MergedCustomers(people, merged.select(F.col("new_id").alias("id"), "name", "phone", "address", "created_at"),
+                           moved.withColumn("customer_id", F.coalesce("new_id", "customer_id")).select(orders.columns), renamed)

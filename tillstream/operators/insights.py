@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import month_of
 from tillstream.functions.money import money_sum
 from tillstream.functions.text import category_key
+from tillstream.operators.reports import line_items
 
 
 def _line_days(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -21,22 +22,16 @@ def product_demand(orders: DataFrame, items: DataFrame, deal_items: DataFrame, p
     """Units of each known product needed per day: sold on their own and inside deals
     (deal quantity times the component's quantity, 1 when not given).
 
-    Deal lines are summed per (day, deal) before they are spread over the
-    components, so the spread works on one row per deal and day.
+    Lines are summed per day and item in one pass, before deals are spread
+    over their components.
     """
-    lines = _line_days(orders, items)
-    direct = (lines.where(F.col("product_id").isNotNull()).groupBy("day", "product_id")
-              .agg(F.sum("quantity").cast("bigint").alias("direct")))
-    per_deal = (lines.where(F.col("deal_id").isNotNull()).groupBy("day", "deal_id")
-                .agg(F.sum("quantity").cast("bigint").alias("dq")))
-    comps = deal_items.select("deal_id", "product_id", F.coalesce("quantity", F.lit(1)).alias("cq"))
-    in_deals = (per_deal.join(comps, "deal_id")
-                .groupBy("day", "product_id").agg(F.sum(F.col("dq") * F.col("cq")).cast("bigint").alias("in_deals")))
-    both = (direct.withColumn("in_deals", F.lit(0).cast("bigint"))
-            .unionByName(in_deals.withColumn("direct", F.lit(0).cast("bigint")))
-            .groupBy("day", "product_id")
-            .agg(F.sum("direct").cast("bigint").alias("direct_quantity"),
-                 F.sum("in_deals").cast("bigint").alias("deal_quantity")))
+    sold = (_line_days(orders, items).select("day", "quantity", F.inline(line_items()))
+            .groupBy("day", "kind", "id").agg(F.sum("quantity").alias("units")))
+    single = products.select(F.lit("product").alias("kind"), "id", F.col("id").alias("product_id"), F.lit(1).alias("each"))
+    parts = deal_items.select(F.lit("deal").alias("kind"), F.col("deal_id").alias("id"), "product_id", F.coalesce("quantity", F.lit(1)).alias("each"))
+    units = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("units") * F.col("each"))), F.lit(0)).cast("bigint")
+    both = (sold.join(single.unionByName(parts), ["kind", "id"]).groupBy("day", "product_id")
+            .agg(units("product").alias("direct_quantity"), units("deal").alias("deal_quantity")))
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return (both.join(names, "product_id")
             .select("day", "product_id", "product_name", "direct_quantity", "deal_quantity",
