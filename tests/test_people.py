@@ -1,6 +1,9 @@
-"""Merged customer records equal the plain statement over the same groups."""
+"""Merged and forgotten customer records equal plain versions over the same groups."""
 
+import datetime as dt
 import os
+import re
+import time
 from importlib import resources
 
 import pytest
@@ -27,3 +30,59 @@ def test_merged_records(spark, scratch_dir, scale):
     before = read_table(spark, root, "order_headers")
     kept = ["id", "total_amount", "order_date", "is_walk_in"]
     assert merged.orders.count() == before.count() and merged.orders.select(kept).exceptAll(before.select(kept)).count() == 0
+
+
+CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def _keys(name, phone, address):
+    """What links a record to others of the same person."""
+    digits = re.sub("[^0-9]", "", phone or "")
+    if len(digits) == 12 and digits.startswith("92"):
+        digits = "0" + digits[2:]
+    fold = lambda text: " ".join((text or "").split()).lower()
+    return [digits] * (len(digits) >= 10) + [(fold(name), fold(address))] * bool(fold(name) and fold(address))
+
+
+def _plainly_forgotten(ours, theirs):
+    records = [(("customers", r["id"]), r, r["created_at"]) for r in ours.collect()]
+    records += [(("order_requests", r["request_id"]), r["customer"], r["placed_at"]) for r in theirs.collect() if r["customer"]]
+    records = [(key, r, seen) for key, r, seen in records if any((r[c] or "").strip() for c in customers.CONTACT)]
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for key, r, _ in records:
+        for link in _keys(*(r[c] for c in customers.CONTACT)):
+            parent[root(key)] = root(link)
+    last = {}
+    for key, _, seen in records:
+        last[root(key)] = max(filter(None, (last.get(root(key)), seen and seen.replace(tzinfo=None))), default=None)
+    return {(*key, last[root(key)]) for key, _, _ in records if last[root(key)] is None or last[root(key)] < CUTOFF}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_forgotten_records(spark, scale, monkeypatch):
+    monkeypatch.setenv("TZ", "UTC")  # collected instants are given in the process's zone
+    time.tzset()
+    ours, theirs = (read_table(spark, os.path.join(data_dir(), scale), n) for n in ("customers", "order_requests"))
+    result = customers.forget_customers(ours, theirs, CUTOFF)
+    found = [tuple(r) for r in result.records.collect()]
+    assert len(set(found)) == len(found) > 0 and set(found) == _plainly_forgotten(ours, theirs)
+
+    assert result.customers.schema.names == ours.columns and result.requests.schema.names == theirs.columns
+    gone = {r[:2] for r in found}
+    blank = dict.fromkeys(customers.CONTACT)
+    # Of rows that share an id, those without any text may be blank or empty afterwards.
+    wiped = [r.asDict() | blank if ("customers", r["id"]) in gone else r.asDict() for r in ours.collect()]
+    assert sorted(map(repr, wiped)) == sorted(repr(r.asDict()) for r in result.customers.collect())
+    assert result.requests.count() == theirs.count()
+    rest = ["request_id", "placed_at", "received_at", "is_walk_in", "items"]
+    assert result.requests.select(rest).exceptAll(theirs.select(rest)).count() == 0
+    for r in result.requests.select("request_id", "customer").collect():
+        if ("order_requests", r["request_id"]) in gone and r["customer"]:
+            assert r["customer"].asDict() == blank
+    assert customers.forget_customers(result.customers, result.requests, CUTOFF).records.count() == 0

@@ -17,7 +17,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import baskets, catalog, changes, ingest, insights, nightly, quality, reports, validate
+from tillstream.operators import baskets, catalog, changes, ingest, insights, nightly, quality, reports, suggestions, validate
 from tillstream.operators import customers as customer_ops
 from tillstream.operators import expenses as expense_ops
 from tillstream.operators import orders as orders_ops
@@ -38,6 +38,8 @@ RECENT_K = 100
 PAIR_MIN_ORDERS = 10
 CATEGORY = "Drinks"
 FORECAST_DAYS = 28
+FORGET_BEFORE = dt.datetime(2025, 1, 1)           # contacts last seen earlier are removed
+OFFER_FROM = dt.datetime(2025, 12, 1)             # start of the days for which customers' return is estimated
 
 
 def sql_params() -> dict[str, str]:
@@ -465,6 +467,23 @@ def merge_customers(spark: SparkSession, root: str) -> DataFrame:
     return merged.people
 
 
+def forget_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write both tables without the forgotten contacts to a new folder; return the forgotten records."""
+    result = customer_ops.forget_customers(*_t(spark, root, "customers", "order_requests"), FORGET_BEFORE)
+    folder = new_work_path(spark, "forgotten-customers")
+    for name, table in (("customers", result.customers), ("order_requests", result.requests)):
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return result.records
+
+
+def reorder_chance(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.reorder_chance(*_t(spark, root, "customers", "order_headers"), OFFER_FROM)
+
+
+def deal_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.deal_suggestions(*_t(spark, root, "order_items", "products", "deals", "deal_items"))
+
+
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     i, p = _t(spark, root, "order_items", "products")
     return baskets.product_pairs(i, p, PAIR_MIN_ORDERS)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import month_of
+from tillstream.functions.dates import month_of, ts_lit, utc_wall_clock
 from tillstream.functions.money import money_sum
-from tillstream.functions.text import blank_to_null, fold_key, phone_key, strip_space
+from tillstream.functions.text import blank_to_null, clean_text, fold_key, phone_key, strip_space
 from tillstream.operators.components import connected_components
 from tillstream.operators.lookup import left_lookup
 from tillstream.session import shared_dir
 
 
-def _orders_by_phone(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def orders_by_phone(customers: DataFrame, orders: DataFrame) -> DataFrame:
     keyed = customers.select(F.col("id").alias("customer_id"), phone_key("phone").alias("phone_key"),
                              "name").where(F.col("phone_key").isNotNull())
     return orders.where(F.col("customer_id").isNotNull()).join(keyed, "customer_id")
@@ -24,7 +25,7 @@ def _orders_by_phone(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customer_visits(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Visits, spend, first and last visit and distinct names per phone number."""
-    j = _orders_by_phone(customers, orders)
+    j = orders_by_phone(customers, orders)
     name_key = blank_to_null(F.lower(strip_space("name")))
     return (j.groupBy("phone_key")
             .agg(F.count(F.lit(1)).alias("visits"), money_sum("total_amount").alias("spend"),
@@ -39,7 +40,7 @@ def approx_callers_by_month(customers: DataFrame, orders: DataFrame) -> DataFram
     Each task keeps one sketch of 2^16 registers per month (a relative error
     of about 0.4%), so what crosses the shuffle does not grow with the callers.
     """
-    j = _orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
+    j = orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
     return (j.groupBy(month_of("order_date").alias("month"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("phone_key", 16)).cast("double").alias("approx_callers"),
                  F.count(F.lit(1)).alias("orders_with_phone"))
@@ -62,7 +63,7 @@ def customer_retention(customers: DataFrame, orders: DataFrame, days: int = 30)
     # days after a month's last order ends within the next two months.
     if days < 1 or days > 59:
         raise ValueError("days must be from 1 to 59")
-    j = _orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
+    j = orders_by_phone(customers, orders).where(F.col("order_date").isNotNull())
     pm = j.groupBy("phone_key", month_of("order_date").alias("month")).agg(
         F.min("order_date").alias("first_at"), F.max("order_date").alias("last_at"))
     nxt = pm.select("phone_key", F.add_months("month", -1).alias("month"), F.col("first_at").alias("n1"))
@@ -89,6 +90,16 @@ def _memberships(customers: DataFrame) -> DataFrame:
     return by_phone.unionByName(by_name)
 
 
+def _people(records: DataFrame) -> DataFrame:
+    """Each record id (``rid``) with the smallest id of its person (``label``)."""
+    member = _memberships(records)
+    first = member.groupBy("key").agg(F.min("rid").alias("first"))
+    group = connected_components(member.join(first, "key"), "rid", "first")
+    return (records.select(F.col("id").alias("rid")).distinct()
+            .join(group.withColumnRenamed("node", "rid"), "rid", "left")
+            .select("rid", F.coalesce("component", "rid").alias("label")))
+
+
 def customer_identities(customers: DataFrame) -> DataFrame:
     """Groups of records linked, directly or through chains, by phone or by name and address.
 
@@ -97,12 +108,7 @@ def customer_identities(customers: DataFrame) -> DataFrame:
     costs one link each.  The groups are the connected components of these
     links.
     """
-    member = _memberships(customers)
-    first = member.groupBy("key").agg(F.min("rid").alias("first"))
-    group = connected_components(member.join(first, "key"), "rid", "first")
-    labels = (customers.select(F.col("id").alias("rid")).distinct()
-              .join(group.withColumnRenamed("node", "rid"), "rid", "left")
-              .select("rid", F.coalesce("component", "rid").alias("label")))
+    labels = _people(customers)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("rid").alias("customer_id"), F.col("label").alias("identity_id"), "group_size")
@@ -121,7 +127,7 @@ def usual_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, prod
              .groupBy("order_id", kind.alias("item_type"), F.coalesce("product_id", "deal_id").alias("item_id"))
              .agg(F.sum("quantity").alias("quantity")).where("quantity > 0"))
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item_type", "item_id", "quantity"))).alias("basket"))
-    calls = _orders_by_phone(customers, orders).select("phone_key", "order_date", F.col("id").alias("order_id")).join(baskets, "order_id")
+    calls = orders_by_phone(customers, orders).select("phone_key", "order_date", F.col("id").alias("order_id")).join(baskets, "order_id")
     counted = calls.groupBy("phone_key", "basket").agg(
         F.count(F.lit(1)).alias("times"), F.max(F.struct("order_date", "order_id")).alias("latest"))
     usual = counted.groupBy("phone_key").agg(
@@ -163,3 +169,46 @@ def merge_customers(customers: DataFrame, orders: DataFrame) -> MergedCustomers:
         F.coalesce("spend", F.lit(0)).cast("decimal(18,2)").alias("spend"), "last_order").orderBy("customer_id")
     return MergedCustomers(people, merged.select(F.col("new_id").alias("id"), "name", "phone", "address", "created_at"),
                            moved.withColumn("customer_id", F.coalesce("new_id", "customer_id")).select(orders.columns), renamed)
+
+
+CONTACT = ("name", "phone", "address")
+
+
+@dataclass
+class ForgottenCustomers:
+    records: DataFrame    # source, record_id, last_seen
+    customers: DataFrame  # the tables without the forgotten contacts
+    requests: DataFrame
+
+
+def forget_customers(customers: DataFrame, requests: DataFrame, cutoff: dt.datetime) -> ForgottenCustomers:
+    """Remove name, phone and address of people not heard from since ``cutoff`` (UTC).
+
+    A person's records are found in both tables by the links of
+    :func:`customer_identities`, so an old record stays as long as any other of
+    the same person is recent.  Rows and sales figures stay.  Records without
+    any date belong to nobody recent.  Ids must fit into 63 bits.
+    """
+    shared_dir(customers.sparkSession)
+    ours = customers.select(F.lit("customers").alias("source"), F.col("id").alias("record_id"), *CONTACT, F.col("created_at").alias("seen"))
+    theirs = requests.select(F.lit("order_requests").alias("source"), F.col("request_id").alias("record_id"),
+                             *(F.col("customer")[c].alias(c) for c in CONTACT), utc_wall_clock("placed_at").alias("seen"))
+    # The lowest bit of the common number tells the table.
+    number = F.shiftleft("record_id", 1) + F.when(F.col("source") == "customers", 0).otherwise(1)
+    records = ours.unionByName(theirs).where(F.coalesce(*map(clean_text, CONTACT)).isNotNull()).withColumn("id", number)
+    dated = records.groupBy("id", "source", "record_id").agg(F.max("seen").alias("seen")).join(
+        _people(records).withColumnRenamed("rid", "id"), "id").checkpoint()
+    gone = dated.groupBy("label").agg(F.max("seen").alias("last_seen")).where(F.coalesce(F.col("last_seen") < ts_lit(cutoff), F.lit(True)))
+    forgotten = dated.join(gone, "label").select("source", "record_id", "last_seen").checkpoint()
+
+    def marked(table: DataFrame, key: str, source: str) -> DataFrame:
+        ids = forgotten.where(F.col("source") == source).select(F.col("record_id").alias(key), F.lit(True).alias("_forgotten"))
+        return table.join(ids, key, "left")
+
+    without = lambda c, kept: F.when(F.col("_forgotten").isNull(), kept).alias(c)
+    new_customers = marked(customers, "id", "customers").select(*(without(c, F.col(c)) if c in CONTACT else c for c in customers.columns))
+    person = F.struct(*(without(f.name, F.col("customer")[f.name]) if f.name in CONTACT else F.col("customer")[f.name].alias(f.name)
+                        for f in requests.schema["customer"].dataType.fields))
+    new_requests = marked(requests, "request_id", "order_requests").withColumn(
+        "customer", F.when(F.col("customer").isNotNull(), person)).select(requests.columns)
+    return ForgottenCustomers(forgotten.orderBy("source", "record_id"), new_customers, new_requests)
