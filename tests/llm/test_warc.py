@@ -1,6 +1,8 @@
 import base64
+import glob
 import hashlib
 import io
+import random
 import zipfile
 
 import pytest
@@ -47,5 +49,31 @@ def test_directory_of_other_writers(comment, monkeypatch):
         assert members.read("é.txt", 8, 4) == b"8901" and len(members.read("é.txt")) == 50
 
 
+class _Counted(io.BytesIO):
+    fetched = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.fetched += len(data)
+        return data
+
+
+def test_one_record_is_fetched_alone(spark, scratch_dir):
+    rows = [(i, "u", base64.b64encode(random.Random(i).randbytes(30_000)).decode()) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_packages(pages, f"{scratch_dir}/packages")
+    packages = []
+    for path in glob.glob(f"{scratch_dir}/packages/part-*"):
+        with open(path, "rb") as file:
+            packages.append(_Counted(file.read()))
+    (record,) = (r for package in packages for r in warc.read_records(package, {57}))
+    assert warc.parse_record(record)[2].decode() == rows[57][2]
+    ends = 22 + 0xFFFF + 20  # where the directory's end is looked for
+    assert sum(len(x.getvalue()) for x in packages) > 2_000_000
+    assert sum(x.fetched for x in packages) < ends * len(packages) + len(record) + 200 * len(rows)
+    found = warc.read_packages(f"{scratch_dir}/packages", pages, {3, 4, 99, 100}).collect()
+    assert {r.page_id: bytes(r.payload).decode() for r in found} == {i: rows[i][2] for i in (3, 4, 99)}
+
+
 def test_no_pages(spark):
     assert warc.archive_report(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -3,7 +3,7 @@
 A package holds ``archive/data.warc.gz``, whose records are compressed one by
 one, and ``indexes/index.jsonl``, which tells where each record lies.  Both are
 stored without further compression.  A reader therefore finds any record by
-the package's directory and index and reads just its bytes.
+the package's directory and index and fetches just its bytes from storage.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ import json
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import new_work_path
+from tillstream.session import local_path, new_work_path
 
 #: Compressed records of a package, at least, unless the task has no more.
 PACKAGE_BYTES = 8 << 20
+#: Neighbouring records are fetched together up to this size.
+STRETCH_BYTES = 1 << 20
 #: Equal payloads of at least this size are stored once.
 MIN_REVISIT_BYTES = 0
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
@@ -97,6 +101,7 @@ class StoredMembers:
                 raise ValueError("no ZIP64 locator")
             count, length, at = struct.unpack_from("<QQQ", self._read(end64, 56), 32)
         self.places: dict[str, tuple[int, int]] = {}
+        self._starts: dict[str, int] = {}
         directory, k = self._read(at, length), 0
         for _ in range(count):
             flags, method = struct.unpack_from("<HH", directory, k + 8)
@@ -121,8 +126,9 @@ class StoredMembers:
     def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
         """``length`` bytes of a member from ``offset``, or all that follow."""
         head, size = self.places[name]
-        n, extra = struct.unpack("<HH", self._read(head + 26, 4))
-        return self._read(head + 30 + n + extra + offset, min(size - offset, size if length is None else length))
+        if name not in self._starts:
+            self._starts[name] = head + 30 + sum(struct.unpack("<HH", self._read(head + 26, 4)))
+        return self._read(self._starts[name] + offset, min(size - offset, size if length is None else length))
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
@@ -168,11 +174,41 @@ def write_packages(pages: DataFrame, path: str, date: dt.datetime | None = None)
      .write.option("maxRecordsPerFile", 1).option("compression", "none").text(path))
 
 
-def read_packages(pages_path: str, like: DataFrame) -> DataFrame:
-    """Reads every record of the packages in a folder, in the session of ``like``.
+def open_stored(path: str) -> BinaryIO:
+    """A file that can seek, in a mounted folder or in a store that Arrow reads (S3, GCS, Azure, HDFS)."""
+    local = local_path(path)
+    if "://" not in local:
+        return open(local, "rb", buffering=0)
+    store, inner = FileSystem.from_uri(path)
+    return store.open_input_file(inner)
+
+
+def read_records(file: BinaryIO, page_ids: Collection[int] | None = None) -> Iterator[bytes]:
+    """The compressed records of one package, or only those of some pages.
+
+    Fetches the package's directory, its index and the records asked for.
+    """
+    members = StoredMembers(file)
+    places = [p for p in map(json.loads, members.read(INDEX).splitlines()) if page_ids is None or p["page"] in page_ids]
+    at = 0
+    while at < len(places):
+        start = end = places[at]["offset"]
+        to = at
+        while to < len(places) and places[to]["offset"] == end and (to == at or end + places[to]["length"] - start <= STRETCH_BYTES):
+            end += places[to]["length"]
+            to += 1
+        stretch = members.read(ARCHIVE, start, end - start)
+        for place in places[at:to]:
+            yield stretch[place["offset"] - start:place["offset"] - start + place["length"]]
+        at = to
+
+
+def read_packages(pages_path: str, like: DataFrame, page_ids: Collection[int] | None = None) -> DataFrame:
+    """Reads the records of the packages in a folder, in the session of ``like``: all, or those of a few pages.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``,
-    ``record_type``, ``refers_to`` and, for responses, the ``payload``.
+    ``record_type``, ``refers_to`` and, for responses, the ``payload``.  Tasks
+    get the packages' names and fetch ranges of them with :func:`open_stored`.
     """
     kinds = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
@@ -181,26 +217,22 @@ def read_packages(pages_path: str, like: DataFrame) -> DataFrame:
         number = (name or "").removeprefix("<urn:page:").removesuffix(">")
         return int(number) if number else None
 
+    def row(record: bytes) -> tuple:
+        warc, http, payload = parse_record(record)
+        response = warc["WARC-Type"] == "response"
+        digest = warc["WARC-Payload-Digest"].removeprefix("sha1:")
+        if response and (digest != _base32(payload) or len(payload) != int(http["Content-Length"])):
+            raise ValueError(f"damaged record {warc['WARC-Record-ID']}")
+        return (page(warc["WARC-Record-ID"]), int(http["Content-Length"]), digest, warc["WARC-Type"],
+                page(warc.get("WARC-Refers-To")), payload if response else None)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (x for batch in batches for x in batch["content"]):
-            members = StoredMembers(pa.BufferReader(content.as_buffer()))
-            rows = []
-            for line in members.read(INDEX).splitlines():
-                place = json.loads(line)
-                warc, http, payload = parse_record(members.read(ARCHIVE, place["offset"], place["length"]))
-                response = warc["WARC-Type"] == "response"
-                digest = warc["WARC-Payload-Digest"].removeprefix("sha1:")
-                if response and (digest != _base32(payload) or len(payload) != int(http["Content-Length"])):
-                    raise ValueError(f"damaged record {warc['WARC-Record-ID']}")
-                rows.append((page(warc["WARC-Record-ID"]), int(http["Content-Length"]), digest, warc["WARC-Type"],
-                             page(warc.get("WARC-Refers-To")), payload if response else None))
-                if len(rows) == 500:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
-
-    files = like.sparkSession.read.format("binaryFile").load(pages_path).where("length > 0").select("content")
+        for path in (x.as_py() for batch in batches for x in batch["path"]):
+            with open_stored(path) as file:
+                for records in batched(read_records(file, page_ids), 500):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*map(row, records)), kinds)], schema=kinds)
+
+    files = like.sparkSession.read.format("binaryFile").load(pages_path).where("length > 0").select("path")
     return files.mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint, payload binary")
