@@ -1,16 +1,18 @@
 """Scores texts with an n-gram language model kept as a trie of Elias-Fano levels.
 
-The first level holds every word with its count and its number of distinct
-successors.  The second holds the successors of each word as offsets from
-the word's own place, so that the whole level is one increasing sequence, with
-discounted counts on a logarithmic scale.  The third holds the successors of
-each pair in the same way, as offsets from the pair's place.  Frequent words and
-pairs have their successors spread over several parts of the next level, and
-each part repeats the places that its offsets start from.
+Words are counted first and numbered, frequent ones with small numbers.  A
+part of the trie then holds three levels: words, the successors of each, and
+the successors of each such pair.  A level is one increasing sequence, since a
+successor's number is put behind the place of what it follows.  Counts take a
+byte each, and the few larger ones are listed apart.
+
+All successors of a word lie in one part, unless the word is so frequent that
+they would fill it.  They are then dealt out over as many parts as its count
+calls for, and so are those of a pair of two such words.
 
 A word is scored after the two before it.  What the discount takes from a
 pair's successors goes to the score after one word, and from there to the
-score of the single word.
+score of the single word.  A text's start counts as the end of another.
 
 The parts are files in the shared work folder.  Tasks map them into memory and
 read only what they look up, so the model may exceed any machine's memory.
@@ -19,6 +21,7 @@ read only what they look up, so the model may exceed any machine's memory.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,14 +43,13 @@ DISCOUNT = 0.75
 ADDED = 0.1
 #: Text behind one part of the model, about, and tokens that are counted together before they are sent there.
 PART_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
-_SPREAD = 16
-_START, _END, _NONE = np.uint64(1), np.uint64(2), np.uint64(3)  # stand for a text's start, its end and what follows that
+_END = np.uint64(2)  # stands for the end of a text
 _DONE = "done"  # a file that every task must see
-_STEPS = 1024  # of a stored count for each factor of two
+_LARGE = 255  # marks counts that are listed apart
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all tokens, of the token before each, and for each row (n+1 values) how many stand before it."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all tokens, and for each row (n+1 values) how many stand before it."""
     data, offsets = words.text_bytes(texts)
     data = words.LOWER[data]
     starts, ends, first = words.spans(data, offsets, words.SPACED)
@@ -56,26 +58,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = np.ones(len(token), bool)
     own[first[1:] - 1] = False
     token[own] = words.keys(data, starts, ends)
-    before = np.concatenate(([_START], token[:-1])) if len(token) else token
-    before[first[:-1]] = _START
-    return token, before, first
-
-
-def _offset(token: np.ndarray) -> np.ndarray:
-    """A successor's place among those of one word: the first 32 bits of its key."""
-    return words.mix(token) >> np.uint64(32)
-
-
-def _part(before: np.ndarray, offset: np.ndarray, parts: int) -> np.ndarray:
-    return ((words.mix(before) + offset % np.uint64(_SPREAD)) % np.uint64(parts)).astype(np.int64)
-
-
-def _triple_part(before: np.ndarray, offset: np.ndarray, after: np.ndarray, parts: int) -> np.ndarray:
-    return _part(before ^ words.mix(offset.astype(np.uint64)), after, parts)
-
-
-def _word_part(key: np.ndarray, parts: int) -> np.ndarray:
-    return (words.mix(key ^ np.uint64(5)) % np.uint64(parts)).astype(np.int64)
+    return token, first
 
 
 def _summed(keys: tuple[np.ndarray, ...], *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -92,48 +75,66 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))))
 
 
-def _pack(*keys: np.ndarray) -> dict[str, np.ndarray]:
-    """A level for each key of the sorted rows.  Numbers of a level start from the places in the one before."""
-    arrays, place = {}, np.zeros(len(keys[0]), np.uint64)
+def _pack(bits: int, *keys: np.ndarray) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """A level for each key of the sorted rows, and the row where each entry of a level begins.
+
+    Numbers of a level have ``bits`` bits and stand behind the places in the one before.
+    """
+    arrays, starts, place = {}, [], np.zeros(len(keys[0]), np.uint64)
     for k, key in enumerate(keys):
         first = _firsts(*keys[:k + 1])
-        arrays |= {f"{k}_{name}": a for name, a in EliasFano.pack(place[first] << np.uint64(32) | key[first]).items()}
+        arrays |= {f"{k}_{name}": a for name, a in EliasFano.pack(place[first] << np.uint64(bits) | key[first]).items()}
         place = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(key))))
-    return arrays
+        starts.append(first)
+    return arrays, starts
+
+
+def _short(name: str, n: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in a byte each, with the larger ones apart."""
+    large = np.flatnonzero(n >= _LARGE)
+    return {name: np.minimum(n, _LARGE).astype(np.uint8), f"{name}_at": large, f"{name}_large": n[large]}
 
 
-def _small(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(int(numbers.max())))
+def _count(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    n = arrays[name][at].astype(np.int64)
+    large = np.flatnonzero(n == _LARGE)
+    n[large] = arrays[f"{name}_large"][np.searchsorted(arrays[f"{name}_at"], at[large].astype(np.int64))]
+    return n
 
 
-def _scale(n: np.ndarray) -> np.ndarray:
-    return np.rint((np.log2(n - DISCOUNT) + 2) * _STEPS).astype(np.uint16)
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes side by side, then their second ones and so on, compressed."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
+
+
+def _expand(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _send(part: np.ndarray, **arrays: np.ndarray) -> Iterator[pd.DataFrame]:
     """One row for each part with its stretches of the arrays."""
     order = np.argsort(part, kind="stable")
     found, at = np.unique(part[order], return_index=True)
-    cut = {k: [x.tobytes() for x in np.split(v[order], at[1:])] for k, v in arrays.items()}
+    cut = {k: [*map(_squeeze, np.split(v[order], at[1:]))] for k, v in arrays.items()}
     if len(found):
-        yield pd.DataFrame({"part": found} | cut)
+        yield pd.DataFrame({"part": found.astype(np.int64)} | cut)
 
 
-def _received(rows: pd.DataFrame, **kinds) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(rows[k]), kind) for k, kind in kinds.items()]
+def _received(rows: pd.DataFrame, *names: str) -> list[np.ndarray]:
+    return [np.concatenate([*map(_expand, rows[name])]) for name in names]
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens and the tokens before them, of many texts together."""
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Tokens of many whole texts together."""
     found, size = [], 0
     for piece in words.pieces(batches):
-        found.append(_tokens(piece["text"])[:2])
-        size += len(found[-1][0])
+        found.append(_tokens(piece["text"])[0])
+        size += len(found[-1])
         if size >= BLOCK_TOKENS:
-            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            yield np.concatenate(found)
             found, size = [], 0
-    if found:
-        yield tuple(map(np.concatenate, zip(*found, strict=True)))
+    if size:
+        yield np.concatenate(found)
 
 
 def fit(documents: DataFrame) -> dict:
@@ -148,109 +149,159 @@ def fit(documents: DataFrame) -> dict:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 12
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for token, before in _joined(batches):
-            after = np.append(token[1:], _NONE)
-            after[token == _END] = _NONE
-            before, both, n = _summed((before, _offset(token) << np.uint64(32) | _offset(after)), np.ones(len(token), np.int64))
-            offset, after = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
-            for frame in _send(_triple_part(before, offset, after, parts), before=before, both=both, n=n.astype(np.uint32)):
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for token in _joined(batches):
+            key, n = np.unique(token, return_counts=True)
+            for frame in _send(_word_part(key, parts), key=key, n=n):
                 yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
 
-    def store_triples(rows: pd.DataFrame) -> pd.DataFrame:
-        before, both, n = _received(rows, before=np.uint64, both=np.uint64, n=np.uint32)
-        before, both, n = _summed((before, both), n.astype(np.int64))
-        offset, after = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
-        save(f"{path}/triples-{rows['part'].iloc[0]}", _pack(before, offset, after) | {"scale": _scale(n)})
-        first = _firsts(before, offset)
-        successors = np.diff(np.append(first, len(before)))
-        before, offset, n = before[first], offset[first], np.add.reduceat(n, first)
-        return pd.concat([*_send(_part(before, offset, parts), before=before, offset=offset, n=n, successors=successors.astype(np.uint32))])
-
-    def store_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        before, offset, n, after = _received(rows, before=np.uint64, offset=np.uint32, n=np.int64, successors=np.uint32)
-        before, offset, n, after = _summed((before, offset), n, after.astype(np.int64))
-        save(f"{path}/pairs-{rows['part'].iloc[0]}", _pack(before, offset) | {"scale": _scale(n), "successors": _small(after)})
-        first = _firsts(before)
-        successors = np.diff(np.append(first, len(before)))
-        sent = [*_send(_word_part(before[first], parts), key=before[first], n=np.add.reduceat(n, first), successors=successors)]
-        return pd.concat(sent)
-
     def store_words(rows: pd.DataFrame) -> pd.DataFrame:
-        key, n, successors = _received(rows, key=np.uint64, n=np.int64, successors=np.int64)
-        key, n, successors = _summed((key,), n, successors)
-        save(f"{path}/words-{rows['part'].iloc[0]}", _pack(key) | {"n": _small(n), "successors": _small(successors)})
-        texts = int(n[key == _START].sum())
-        return pd.DataFrame({"words": [len(key) - (texts > 0)], "tokens": [int(n.sum()) - texts], "texts": [texts]})
-
-    triples = documents.select("text").mapInArrow(count, "part bigint, before binary, both binary, n binary").groupBy("part").applyInPandas(
-        store_triples, "part bigint, before binary, offset binary, n binary, successors binary")
-    pairs = triples.groupBy("part").applyInPandas(store_pairs, "part bigint, key binary, n binary, successors binary")
-    totals = pairs.groupBy("part").applyInPandas(store_words, "words bigint, tokens bigint, texts bigint").agg(
-        F.sum("words"), F.sum("tokens"), F.sum("texts")).first()
-    distinct, tokens, texts = (x or 0 for x in totals)
+        part = int(rows["part"].iloc[0])
+        key, n = _received(rows, "key", "n")
+        key, n = _summed((key,), n.astype(np.int64))
+        rank = np.empty(len(key), np.uint64)
+        rank[np.argsort(-n, kind="stable")] = np.arange(len(key))
+        save(f"{path}/words-{part}", _pack(0, key)[0] | _short("n", n) | {"rank": rank.astype(np.min_scalar_type(len(key)))})
+        return pd.DataFrame({"words": [len(key)], "tokens": [int(n.sum())]})
+
+    documents = documents.select("text")
+    found = documents.mapInArrow(count_words, "part bigint, key binary, n binary").groupBy("part").applyInPandas(
+        store_words, "words bigint, tokens bigint").agg(F.sum("words"), F.sum("tokens"), F.max("words")).first()
+    distinct, tokens, most = (x or 0 for x in found)
     save(f"{path}/{_DONE}", {})
-    return {"path": path, "parts": parts, "texts": texts, "tokens": tokens + texts, "distinct": distinct + (texts > 0)}
+    model = {"path": path, "parts": parts, "tokens": tokens, "distinct": distinct, "bits": (most * parts).bit_length()}
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = _Trie(model)
+        for token in _joined(batches):
+            key, at = np.unique(token, return_inverse=True)
+            number, n = trie.words(key)
+            before, after = np.roll(at, 1), np.where(token == _END, at, np.roll(at, -1))
+            a, b, c = number[before], number[at], number[after]
+            home, spread, part = trie.parts_of(a, n[before], b, n[at], c)
+            # A pair whose successors are spread has an entry of its own, without them.
+            a, b, c = (np.concatenate(x) for x in ((a | spread * trie.flag, a[spread]), (b, b[spread]), (c, 0 * c[spread])))
+            part, a, b, c, n = _summed((np.concatenate((part, home[spread])), a, b, c), np.ones(len(a), np.int64))
+            step = np.diff(a, prepend=np.uint64(0))
+            new = _firsts(part)
+            step[new] = a[new]
+            for frame in _send(part, step=step, b=b, c=c, n=n):
+                yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
+
+    def store_triples(rows: pd.DataFrame) -> pd.DataFrame:
+        trie = _Trie(model)
+        a = np.concatenate([np.cumsum(_expand(x), dtype=np.uint64) for x in rows["step"]])
+        b, c, n = _received(rows, "b", "c", "n")
+        a, b, c, n = _summed((a, b, c), n.astype(np.int64))
+        arrays, (first, second, _) = _pack(model["bits"], a, b, c)
+        save(f"{path}/successors-{rows['part'].iloc[0]}", arrays | _short("pairs", np.add.reduceat(n, second)) | _short("triples", n))
+        successors = np.diff(np.append(np.searchsorted(second, first), len(second)))
+        a, successors = a[first][a[first] < trie.flag], successors[a[first] < trie.flag]
+        return pd.concat([pd.DataFrame({"part": [], "rank": [], "n": []}), *_send(a % trie.parts, rank=a // trie.parts, n=successors)])
+
+    def store_successors(rows: pd.DataFrame) -> pd.DataFrame:
+        rank, n = _received(rows, "rank", "n")
+        rank, n = _summed((rank,), n.astype(np.int64))
+        save(f"{path}/contexts-{rows['part'].iloc[0]}", _short("n", n))  # every word has successors, so ranks have no gaps
+        return pd.DataFrame({"words": [len(rank)]})
+
+    contexts = documents.mapInArrow(count_triples, "part bigint, step binary, b binary, c binary, n binary").groupBy("part").applyInPandas(
+        store_triples, "part bigint, rank binary, n binary")
+    stored = contexts.groupBy("part").applyInPandas(store_successors, "words bigint").agg(F.sum("words")).first()[0] or 0
+    if stored != distinct:
+        raise ValueError("the documents changed while they were counted")
+    return model
 
 
 @lru_cache(maxsize=1 << 14)
-def _open(path: str) -> tuple[dict[str, np.ndarray], dict[str, EliasFano]] | None:
-    """The arrays and sequences of one part, which stay mapped while the worker lives; None if nothing fell into it."""
+def _open(path: str) -> tuple[dict[str, np.ndarray], list[EliasFano]] | None:
+    """The arrays and levels of one part, which stay mapped while the worker lives; None if nothing fell into it."""
     try:
         arrays = load(path)
     except FileNotFoundError:
         if not os.path.exists(os.path.join(os.path.dirname(path), _DONE)):
             raise FileNotFoundError(f"the model's folder is not mounted here, or a part of it was removed: {path}") from None
         return None
-    names = {x.removesuffix("shape") for x in arrays if x.endswith("shape")}
-    return arrays, {n: EliasFano({x.removeprefix(n): a for x, a in arrays.items() if x.startswith(n)}) for n in names}
+    names = sorted(x.removesuffix("shape") for x in arrays if x.endswith("shape"))
+    return arrays, [EliasFano({x.removeprefix(n): a for x, a in arrays.items() if x.startswith(n)}) for n in names]
 
 
-class _Levels:
+def _word_part(key: np.ndarray, parts: int) -> np.ndarray:
+    return words.mix(key ^ np.uint64(5)) % np.uint64(parts)
+
+
+class _Trie:
     """Finds words, pairs and triples in the parts of the model that hold them."""
 
-    def __init__(self, path: str, parts: int) -> None:
-        self.path, self.parts = path, parts
+    def __init__(self, model: dict) -> None:
+        self.path, self.parts, self.bits = model["path"], np.uint64(model["parts"]), np.uint64(model["bits"])
+        self.share = model["tokens"] // model["parts"] + 1
+        self.flag = np.uint64(1) << self.bits  # marks words whose pairs have their successors spread
 
     def words(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and numbers of successors; 0 for unknown words."""
-        out = np.zeros((2, len(key)), np.int64)
-        for k, own in _groups(_word_part(key, self.parts)):
+        """Numbers and counts of words; both are 0 for unknown ones."""
+        number, n = np.zeros(len(key), np.uint64), np.zeros(len(key), np.int64)
+        for k, own in _groups(_word_part(key, int(self.parts))):
             if part := _open(f"{self.path}/words-{k}"):
-                arrays, level = part
-                at = level["0_"].find(key[own])
-                for values, name in zip(out, ("n", "successors"), strict=True):
-                    values[own[at >= 0]] = arrays[name][at[at >= 0]]
-        return out[0], out[1]
-
-    def pairs(self, before: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Discounted counts and numbers of successors; 0 for unknown pairs."""
-        out = np.zeros((2, len(before)))
-        for own, at, arrays in self._find("pairs", _part(before, offset, self.parts), before, offset):
-            out[0, own], out[1, own] = _count(arrays, at), arrays["successors"][at]
-        return out[0], out[1]
-
-    def triples(self, before: np.ndarray, offset: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Discounted counts; 0 for unknown triples."""
-        out = np.zeros(len(before))
-        for own, at, arrays in self._find("triples", _triple_part(before, offset, after, self.parts), before, offset, after):
-            out[own] = _count(arrays, at)
+                arrays, (level,) = part
+                at = level.find(key[own])
+                own, at = own[at >= 0], at[at >= 0]
+                number[own] = arrays["rank"][at].astype(np.uint64) * self.parts + np.uint64(k)
+                n[own] = _count(arrays, "n", at)
+        return number, n
+
+    def successors(self, number: np.ndarray) -> np.ndarray:
+        """How many different words follow each known word."""
+        out = np.zeros(len(number), np.int64)
+        for k, own in _groups(number % self.parts):
+            out[own] = _count(_open(f"{self.path}/contexts-{k}")[0], "n", number[own] // self.parts)
         return out
 
-    def _find(self, name: str, part: np.ndarray, *keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
-        """For each part the rows that it knows, their places in its last level, and its arrays."""
+    def _wide(self, n: np.ndarray) -> np.ndarray:
+        return (n // self.share + 1).astype(np.uint64)
+
+    def parts_of(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The part of each pair, whether its successors are spread, and the part that holds ``c`` among them."""
+        home = (words.mix(a) % self.parts + words.mix(b) % self._wide(n_a)) % self.parts
+        wide = self._wide(np.minimum(n_a, n_b))
+        return home, wide > 1, (home + words.mix(c) % wide) % self.parts
+
+    def pairs(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and numbers of successors; 0 for unknown pairs."""
+        n, following = np.zeros((2, len(a)), np.int64)
+        home, spread, _ = self.parts_of(a, n_a, b, n_b, b)
+        for own, at, arrays, levels in self._find(home, a, b):
+            n[own], following[own] = _count(arrays, "pairs", at), self._below(levels[2], at)
+        following[spread] = 0
+        wide = np.where(n > 0, self._wide(np.minimum(n_a, n_b)), np.uint64(0)) * spread
+        for k in range(int(wide.max(initial=0))):
+            rows = np.flatnonzero(wide > k)
+            for own, at, _, levels in self._find((home[rows] + np.uint64(k)) % self.parts, a[rows] | self.flag, b[rows]):
+                following[rows[own]] += self._below(levels[2], at)
+        return n, following
+
+    def triples(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """Counts; 0 for unknown triples."""
+        n = np.zeros(len(a), np.int64)
+        _, spread, part = self.parts_of(a, n_a, b, n_b, c)
+        for own, at, arrays, _ in self._find(part, a | spread * self.flag, b, c):
+            n[own] = _count(arrays, "triples", at)
+        return n
+
+    def _below(self, level: EliasFano, at: np.ndarray) -> np.ndarray:
+        """How many entries of the next level belong to the places ``at``."""
+        return level.smaller((at + np.uint64(1)) << self.bits) - level.smaller(at << self.bits)
+
+    def _find(self, part: np.ndarray, *keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray], list[EliasFano]]]:
+        """For each part the rows that it knows, their places in the level of the last key, and what it holds."""
         for k, own in _groups(part):
-            if stored := _open(f"{self.path}/{name}-{k}"):
-                arrays, level = stored
+            if stored := _open(f"{self.path}/successors-{k}"):
+                arrays, levels = stored
                 at = np.zeros(len(own), np.uint64)
-                for depth, key in enumerate(keys):
-                    at = level[f"{depth}_"].find(at << np.uint64(32) | key[own])
+                for level, key in zip(levels, keys, strict=False):
+                    at = level.find(at << self.bits | key[own])
                     own, at = own[at >= 0], at[at >= 0].astype(np.uint64)
-                yield own, at, arrays
-
-
-def _count(arrays: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
-    return np.exp2(arrays["scale"][at] / _STEPS - 2)
+                yield own, at, arrays, levels
 
 
 def _groups(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -270,28 +321,32 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
     total = model["tokens"] + ADDED * (model["distinct"] + 1)
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-        level = _Levels(model["path"], model["parts"])
-        token, before, first = _tokens(texts)
-        key, at = np.unique(np.concatenate((token, before)), return_inverse=True)
-        n, successors = level.words(key)
-        seen, own, last = n.copy(), at[:len(token)], at[len(token):]
-        seen[key == _END] = model["texts"]
-        single = (seen[own] + ADDED) / total
-        pair, each = np.unique(own * len(key) + last, return_inverse=True)
-        offset = _offset(key)
-        found, following = (x[each] for x in level.pairs(key[pair % len(key)], offset[pair // len(key)]))
-        known = n[last] > 0
-        after = np.where(known, (found + DISCOUNT * successors[last] * single) / np.maximum(n[last], 1), single)
-        # Where the pair before a token is known, and the token after the last word of it, the triple may be.
+        trie = _Trie(model)
+        token, first = _tokens(texts)
+        key, own = np.unique(token, return_inverse=True)
+        last = np.roll(own, 1)
+        number, n = trie.words(key)
+        successors = np.zeros(len(key), np.int64)
+        successors[n > 0] = trie.successors(number[n > 0])
+        single = (n[own] + ADDED) / total
+        # Each pair of known words is looked up once.
+        pair, each = np.unique(last * len(key) + own, return_inverse=True)
+        a, b = pair // max(1, len(key)), pair % max(1, len(key))
+        found, following = np.zeros((2, len(pair)), np.int64)
+        known = np.flatnonzero((n[a] > 0) & (n[b] > 0))
+        a, b = a[known], b[known]
+        found[known], following[known] = trie.pairs(number[a], n[a], number[b], n[b])
+        found, following = found[each], following[each]
+        after = _smoothed(found, successors[last], n[last], single)
+        # The first token of a text has only its start before it.
         inner = np.ones(len(token), bool)
         inner[first[:-1]] = False
         inner = np.flatnonzero(inner)
-        inner = inner[found[inner - 1] > 0]
-        triple, seen_pair = np.zeros(len(inner)), found[inner] > 0
-        maybe = inner[seen_pair]
-        triple[seen_pair] = level.triples(before[maybe - 1], offset[last[maybe]], offset[own[maybe]])
-        after[inner] = (triple + DISCOUNT * following[inner - 1] * after[inner]) / (found[inner - 1] + DISCOUNT)
-        return {"n_tokens": np.diff(first), "n_known": words.per_row(seen[own] > 0, first),
+        triple, maybe = np.zeros(len(token), np.int64), inner[(found[inner - 1] > 0) & (found[inner] > 0)]
+        a, b, c = last[maybe - 1], last[maybe], own[maybe]
+        triple[maybe] = trie.triples(number[a], n[a], number[b], n[b], number[c])
+        after[inner] = _smoothed(triple[inner], following[inner - 1], found[inner - 1], after[inner])
+        return {"n_tokens": np.diff(first), "n_known": words.per_row(n[own] > 0, first),
                 "base_score": words.per_row(np.log10(single), first), "lm_score": words.per_row(np.log10(after), first)}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
@@ -301,6 +356,11 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
     return words.with_columns(documents, "n_tokens bigint, n_known bigint, base_score double, lm_score double", work)
 
 
+def _smoothed(n: np.ndarray, successors: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities after a context seen ``context`` times, or those after the shorter one where it is unknown."""
+    return np.where(context > 0, (np.maximum(n - DISCOUNT, 0) + DISCOUNT * successors * shorter) / np.maximum(context, 1), shorter)
+
+
 def scoring_report(documents: DataFrame) -> DataFrame:
     """Scores every document with a model of nine tenths of them; the others are marked ``held_out``."""
     held_out = remainder("doc_id", FOLDS) == 0
