@@ -60,34 +60,23 @@ class EliasFano:
         value = (self.low[word] >> shift) | ((self.low[word + 1] << _ONE) << (np.uint64(63) - shift))
         return value & np.uint64((1 << self.bits) - 1)
 
-    def smaller(self, numbers: np.ndarray) -> np.ndarray:
-        """How many numbers of the sequence are smaller than each."""
-        return self._search(numbers)[0]
-
     def find(self, numbers: np.ndarray) -> np.ndarray:
         """The place of each number, or -1 where the sequence lacks it."""
         found = np.full(len(numbers), -1)
-        at, end = self._search(numbers)
-        hit = np.flatnonzero(at < end)
-        hit = hit[self._low(at[hit]) == numbers[hit] & np.uint64((1 << self.bits) - 1)]
-        found[hit] = at[hit]
-        return found
-
-    def _search(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first place whose number is not smaller, and the end of those with the same high bits."""
-        at, end = np.full((2, len(numbers)), self.size)
         if not self.size:
-            return at, end
+            return found
         high, low = (numbers >> np.uint64(self.bits)).astype(np.int64), numbers & np.uint64((1 << self.bits) - 1)
         own = np.flatnonzero(high < self.high.size * 64 - self.size)  # values that have a zero of their own
-        a, last = self._start(high[own]), np.minimum(self._start(high[own] + 1), self.size)
-        b = last.copy()
-        while len(open_ := np.flatnonzero(a < b)):
+        a, end = self._start(high[own]), np.minimum(self._start(high[own] + 1), self.size)
+        b = end.copy()
+        while len(open_ := np.flatnonzero(a < b)):  # to the first that is not smaller
             middle = (a[open_] + b[open_]) // 2
             less = self._low(middle) < low[own[open_]]
             a[open_], b[open_] = np.where(less, middle + 1, a[open_]), np.where(less, b[open_], middle)
-        at[own], end[own] = a, last
-        return at, end
+        hit = np.flatnonzero(a < end)
+        hit = hit[self._low(a[hit]) == low[own[hit]]]
+        found[own[hit]] = a[hit]
+        return found
 
 
 def save(path: str, arrays: dict[str, np.ndarray]) -> None:

@@ -104,11 +104,14 @@ def _count(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarr
 
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Numbers with their first bytes side by side, then their second ones and so on, compressed."""
-    return zlib.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    planes = small.view(np.uint8).reshape(-1, small.itemsize).T
+    return bytes([small.itemsize]) + zlib.compress(np.ascontiguousarray(planes), 1)
 
 
 def _expand(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(zlib.decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).view(f"u{data[0]}").ravel().astype(np.uint64)
 
 
 def _send(part: np.ndarray, **arrays: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -194,7 +197,8 @@ def fit(documents: DataFrame) -> dict:
         b, c, n = _received(rows, "b", "c", "n")
         a, b, c, n = _summed((a, b, c), n.astype(np.int64))
         arrays, (first, second, _) = _pack(model["bits"], a, b, c)
-        save(f"{path}/successors-{rows['part'].iloc[0]}", arrays | _short("pairs", np.add.reduceat(n, second)) | _short("triples", n))
+        save(f"{path}/successors-{rows['part'].iloc[0]}", arrays | _short("pairs", np.add.reduceat(n, second)) | _short("triples", n)
+             | _short("following", np.diff(np.append(second, len(n)))))
         successors = np.diff(np.append(np.searchsorted(second, first), len(second)))
         a, successors = a[first][a[first] < trie.flag], successors[a[first] < trie.flag]
         return pd.concat([pd.DataFrame({"part": [], "rank": [], "n": []}), *_send(a % trie.parts, rank=a // trie.parts, n=successors)])
@@ -266,42 +270,50 @@ class _Trie:
         wide = self._wide(np.minimum(n_a, n_b))
         return home, wide > 1, (home + words.mix(c) % wide) % self.parts
 
-    def pairs(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and numbers of successors; 0 for unknown pairs."""
+    def pairs(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, numbers of successors, and places in the level of pairs; 0 for unknown pairs."""
         n, following = np.zeros((2, len(a)), np.int64)
+        place = np.zeros(len(a), np.uint64)
         home, spread, _ = self.parts_of(a, n_a, b, n_b, b)
-        for own, at, arrays, levels in self._find(home, a, b):
-            n[own], following[own] = _count(arrays, "pairs", at), self._below(levels[2], at)
+        for own, at, arrays in self._find(home, a, b):
+            n[own], following[own], place[own] = _count(arrays, "pairs", at), _count(arrays, "following", at), at
         following[spread] = 0
-        wide = np.where(n > 0, self._wide(np.minimum(n_a, n_b)), np.uint64(0)) * spread
+        wide = np.where(spread & (n > 0), self._wide(np.minimum(n_a, n_b)), np.uint64(0))
         for k in range(int(wide.max(initial=0))):
             rows = np.flatnonzero(wide > k)
-            for own, at, _, levels in self._find((home[rows] + np.uint64(k)) % self.parts, a[rows] | self.flag, b[rows]):
-                following[rows[own]] += self._below(levels[2], at)
-        return n, following
+            for own, at, arrays in self._find((home[rows] + np.uint64(k)) % self.parts, a[rows] | self.flag, b[rows]):
+                following[rows[own]] += _count(arrays, "following", at)
+        return n, following, place
 
-    def triples(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """Counts; 0 for unknown triples."""
+    def triples(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, c: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Counts of known pairs, given with their places, before ``c``; 0 for unknown triples."""
         n = np.zeros(len(a), np.int64)
         _, spread, part = self.parts_of(a, n_a, b, n_b, c)
-        for own, at, arrays, _ in self._find(part, a | spread * self.flag, b, c):
-            n[own] = _count(arrays, "triples", at)
+        rows = np.flatnonzero(~spread)
+        for own, at, arrays in self._find(part[rows], c[rows], place=place[rows]):
+            n[rows[own]] = _count(arrays, "triples", at)
+        rows = np.flatnonzero(spread)
+        for own, at, arrays in self._find(part[rows], a[rows] | self.flag, b[rows], c[rows]):
+            n[rows[own]] = _count(arrays, "triples", at)
         return n
 
-    def _below(self, level: EliasFano, at: np.ndarray) -> np.ndarray:
-        """How many entries of the next level belong to the places ``at``."""
-        return level.smaller((at + np.uint64(1)) << self.bits) - level.smaller(at << self.bits)
+    def _find(self, part: np.ndarray, *keys: np.ndarray, place: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+        """For each part the rows that it knows, their places in the level of the last key, and its arrays.
 
-    def _find(self, part: np.ndarray, *keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray], list[EliasFano]]]:
-        """For each part the rows that it knows, their places in the level of the last key, and what it holds."""
+        With the ``place`` of a pair, the search starts below it.
+        """
         for k, own in _groups(part):
             if stored := _open(f"{self.path}/successors-{k}"):
                 arrays, levels = stored
-                at = np.zeros(len(own), np.uint64)
-                for level, key in zip(levels, keys, strict=False):
-                    at = level.find(at << self.bits | key[own])
+                at = np.zeros(len(own), np.uint64) if place is None else place[own]
+                for level, key in zip(levels if place is None else levels[2:], keys, strict=False):
+                    number = at << self.bits | key[own]
+                    first = _firsts(number)  # neighbours often ask for the same
+                    at = np.repeat(level.find(number[first]), np.diff(np.append(first, len(number))))
                     own, at = own[at >= 0], at[at >= 0].astype(np.uint64)
-                yield own, at, arrays, levels
+                    if not len(own):
+                        break
+                yield own, at, arrays
 
 
 def _groups(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -333,9 +345,10 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
         pair, each = np.unique(last * len(key) + own, return_inverse=True)
         a, b = pair // max(1, len(key)), pair % max(1, len(key))
         found, following = np.zeros((2, len(pair)), np.int64)
+        place = np.zeros(len(pair), np.uint64)
         known = np.flatnonzero((n[a] > 0) & (n[b] > 0))
         a, b = a[known], b[known]
-        found[known], following[known] = trie.pairs(number[a], n[a], number[b], n[b])
+        found[known], following[known], place[known] = trie.pairs(number[a], n[a], number[b], n[b])
         found, following = found[each], following[each]
         after = _smoothed(found, successors[last], n[last], single)
         # The first token of a text has only its start before it.
@@ -344,7 +357,7 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
         inner = np.flatnonzero(inner)
         triple, maybe = np.zeros(len(token), np.int64), inner[(found[inner - 1] > 0) & (found[inner] > 0)]
         a, b, c = last[maybe - 1], last[maybe], own[maybe]
-        triple[maybe] = trie.triples(number[a], n[a], number[b], n[b], number[c])
+        triple[maybe] = trie.triples(number[a], n[a], number[b], n[b], number[c], place[each[maybe - 1]])
         after[inner] = _smoothed(triple[inner], following[inner - 1], found[inner - 1], after[inner])
         return {"n_tokens": np.diff(first), "n_known": words.per_row(n[own] > 0, first),
                 "base_score": words.per_row(np.log10(single), first), "lm_score": words.per_row(np.log10(after), first)}
