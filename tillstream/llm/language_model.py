@@ -43,6 +43,8 @@ DISCOUNT = 0.75
 ADDED = 0.1
 #: Text behind one part of the model, about, and tokens that are counted together before they are sent there.
 PART_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
+#: Text that is scored at once, about; what repeats in it is looked up once.
+SCORED_BYTES = 2 << 20
 _END = np.uint64(2)  # stands for the end of a text
 _DONE = "done"  # a file that every task must see
 _LARGE = 255  # marks counts that are listed apart
@@ -363,7 +365,7 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
                 "base_score": words.per_row(np.log10(single), first), "lm_score": words.per_row(np.log10(after), first)}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], dict]]:
-        for piece in words.pieces(batches):
+        for piece in words.pieces(batches, size=SCORED_BYTES):
             yield [piece], measure(piece["text"])
 
     return words.with_columns(documents, "n_tokens bigint, n_known bigint, base_score double, lm_score double", work)
