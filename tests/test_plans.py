@@ -3,11 +3,16 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillstream import jobs
+from tillstream.operators import dealing, quality
+from tillstream.sources import schemas
+from tillstream.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -92,3 +97,20 @@ def test_audit_reads_orders_and_lines_twice(spark):
     scans = [line for line in plan.splitlines() if line.startswith("Location:")]
     assert sum("order_items.parquet" in line for line in scans) == 2
     assert sum("order_headers.parquet" in line for line in scans) == 2
+
+
+def dealt_out(df) -> set[tuple[str, int]]:
+    """The first column and the number of tasks of every shuffle whose number of tasks is fixed."""
+    return {(column, int(tasks)) for column, tasks in
+            re.findall(r"hashpartitioning\((\w+)#\d+L?.*?, (\d+)\), REPARTITION_BY_NUM", plan_of(df))}
+
+
+def rows_like(spark, name, *columns):
+    """200 rows of table ``name`` with ids in ``columns`` and NULLs elsewhere."""
+    return spark.range(200).select(*[(F.col("id") if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ALL[name]])
+
+
+def test_audit_uses_more_tasks_for_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
+    t = Tables(**{name: rows_like(spark, name, "id", "order_id", "customer_id") for name in schemas.STORED})
+    assert dealt_out(quality.integrity_violations(t)) >= {("id", 20), ("order_id", 20), ("customer_id", 20), ("_order", 20)}

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 
 def left_lookup(df: DataFrame, key: str, dim: DataFrame, dim_key: str, columns: dict[str, str],
-                spread: int = 256) -> DataFrame:
+                spread: int = 256, tasks: int | None = None) -> DataFrame:
     """``df`` left-joined to ``dim`` on ``df[key] == dim[dim_key]``, adding ``columns``
-    (dim column -> output name).  ``dim_key`` must be unique in ``dim``."""
+    (dim column -> output name).  ``dim_key`` must be unique in ``dim``.
+
+    With ``tasks`` both sides are dealt to that many tasks, and equal rows of
+    ``dim`` count once."""
     salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))) \
         .otherwise(F.lit(0)).cast("int")
     left = df.withColumn("_ls", salt)
@@ -26,5 +29,7 @@ def left_lookup(df: DataFrame, key: str, dim: DataFrame, dim_key: str, columns:
     # the salt as a join key (a literal 0 would be folded into a filter).
     picked = dim.select(F.col(dim_key).alias("_lk"), F.pmod(F.col(dim_key), F.lit(1)).cast("int").alias("_rs"),
                         *[F.col(c).alias(o) for c, o in columns.items()])
+    if tasks:
+        left, picked = left.repartition(tasks, key, "_ls"), picked.repartition(tasks, "_lk", "_rs").distinct()
     cond = (F.col(key) == F.col("_lk")) & (F.col("_ls") == F.col("_rs"))
     return left.join(picked, cond, "left").drop("_lk", "_rs", "_ls")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import money, money_sum
+from tillstream.operators.dealing import tasks_for
 from tillstream.operators.lookup import left_lookup
 from tillstream.sources import schemas
 from tillstream.sources.tables import Tables
@@ -23,9 +24,10 @@ REFERENCES = {
 }
 
 
-def _broken(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+def _broken(df: DataFrame, table: str, rules: dict[str, Column], tasks: int) -> DataFrame:
     """The rules that each id's rows break, all judged in one aggregate by id."""
-    found = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), *[F.bool_or(c).alias(r) for r, c in rules.items()])
+    judged = df.select("id", *[c.alias(r) for r, c in rules.items()]).repartition(tasks, "id")
+    found = judged.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), *[F.bool_or(r).alias(r) for r in rules])
     names = [F.when(F.col("_n") > 1, F.lit("duplicate_id")), *[F.when(F.col(r), F.lit(r)) for r in rules]]
     return found.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
                         F.explode(F.array_compact(F.array(*names))).alias("rule"))
@@ -37,22 +39,30 @@ def integrity_violations(t: Tables) -> DataFrame:
     header totals that differ from their lines.
 
     Orders and lines are read twice each: once for their own rules, once for
-    what the other table needs of them.
+    what the other table needs of them.  Rows are dealt to tasks before they
+    are grouped or joined, as ids hardly repeat and grouping them where they are
+    read would only fill memory.
     """
     stored, parts = dict(t.items()), []
+    tasks = {name: tasks_for(df) for name, df in stored.items()}
     for name, df in stored.items():
         rules = {"null_required": reduce(or_, [F.col(c).isNull() for c in ["id", *schemas.REQUIRED[name]]])}
         for key, target in REFERENCES.get(name, {}).items():
-            df = left_lookup(df, key, stored[target].select("id").distinct(), "id", {"id": f"_known_{key}"})
+            # The menu is small beside the orders, so its ids go to every task.
+            known, dealt = (stored[target].select("id"), max(tasks[name], tasks[target])) if target in ("customers", "order_headers") else (
+                F.broadcast(stored[target].select("id").distinct()), None)
+            df = left_lookup(df, key, known, "id", {"id": f"_known_{key}"}, tasks=dealt)
             rules[f"orphan_{key.removesuffix('_id')}"] = F.col(key).isNotNull() & F.col(f"_known_{key}").isNull()
         if name == "order_items":
             rules["no_item"] = F.col("product_id").isNull() & F.col("deal_id").isNull()
         if name == "order_headers":
-            lines = t.order_items.groupBy(F.col("order_id").alias("_order")).agg(F.sum("total_price").alias("_lines"))
-            df = df.join(lines, F.col("id") == F.col("_order"), "left")
+            dealt = max(tasks[name], tasks["order_items"])
+            lines = (t.order_items.where("order_id IS NOT NULL").select(F.col("order_id").alias("_order"), "total_price")
+                     .repartition(dealt, "_order").groupBy("_order").agg(F.sum("total_price").alias("_lines")))
+            df = df.repartition(dealt, "id").join(lines, F.col("id") == F.col("_order"), "left")
             rules["no_lines"] = F.col("_order").isNull()
             rules["total_mismatch"] = F.col("_order").isNotNull() & ~F.col("total_amount").eqNullSafe(F.col("_lines"))
-        parts.append(_broken(df, name, rules))
+        parts.append(_broken(df, name, rules, dealt if name == "order_headers" else tasks[name]))
     return reduce(DataFrame.unionByName, parts)
 
 
