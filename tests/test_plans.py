@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillstream import jobs
-from tillstream.operators import dealing, quality
+from tillstream.operators import baskets, dealing, quality
 from tillstream.sources import schemas
 from tillstream.sources.tables import Tables
 
@@ -114,3 +114,9 @@ def test_audit_uses_more_tasks_for_larger_tables(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
     t = Tables(**{name: rows_like(spark, name, "id", "order_id", "customer_id") for name in schemas.STORED})
     assert dealt_out(quality.integrity_violations(t)) >= {("id", 20), ("order_id", 20), ("customer_id", 20), ("_order", 20)}
+
+
+def test_cart_replay_uses_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
+    events, menu = rows_like(spark, "cart_events", "cart_id", "seq"), [rows_like(spark, name, "id") for name in ("products", "deals")]
+    assert dealt_out(baskets.voided_items(events, *menu)) == dealt_out(baskets.replay_baskets(events, *menu)) == {("cart_id", 20)}

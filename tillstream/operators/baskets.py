@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.dealing import tasks_for
 from tillstream.session import shared_dir
 
 
@@ -19,11 +20,13 @@ def active_menu(products: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def normalized_events(events: DataFrame) -> DataFrame:
-    """Events with copies removed and the action trimmed and lower-cased; unknown actions dropped.
+    """Events as :func:`known_events` makes them, dealt out by cart, so that the replay needs no further shuffle."""
+    return known_events(events.repartition(tasks_for(events), "cart_id"))
 
-    They come out partitioned by cart, so that the replay needs no further shuffle.
-    """
-    e = events.repartition("cart_id").dropDuplicates(["cart_id", "seq"])
+
+def known_events(events: DataFrame) -> DataFrame:
+    """Events with copies removed and the action trimmed and lower-cased; unknown actions dropped."""
+    e = events.dropDuplicates(["cart_id", "seq"])
     e = e.withColumn("action", F.lower(F.trim(F.regexp_replace("action", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))))
     return e.where(F.col("action").isin("add", "decrement", "remove", "clear"))
 
