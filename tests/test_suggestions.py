@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.conftest import data_dir
+from tillstream.operators import dealing, suggestions
 from tillstream.operators.suggestions import deal_suggestions, reorder_chance
 from tillstream.sources.tables import read_table
 
@@ -78,3 +79,20 @@ def test_chances_without_a_past(spark):
     assert reorder_chance(customers, orders.limit(0), AS_OF).count() == 0
     first = orders.agg(F.min("order_date")).first()[0]
     assert {r["chance"] for r in reorder_chance(customers, orders, first + dt.timedelta(days=20)).collect()} == {0.5}
+
+
+def test_baskets_are_dealt_to_more_tasks_for_more_lines(spark, monkeypatch):
+    tasks = []
+
+    class Watched(suggestions.FPGrowth):
+        def fit(self, baskets):
+            tasks.append(baskets.rdd.getNumPartitions())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(suggestions, "FPGrowth", Watched)
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
+    items = spark.sql("SELECT id DIV 2 AS order_id, id % 2 AS product_id FROM range(200)")
+    products = spark.sql("SELECT id, CAST(1 AS DECIMAL(18,2)) AS price, true AS is_active FROM range(2)")
+    deals, parts = spark.createDataFrame([], "id long, is_active boolean"), spark.createDataFrame([], "deal_id long, product_id long")
+    assert [r["orders"] for r in deal_suggestions(items, products, deals, parts).collect()] == [100]
+    assert tasks == [20]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import ts_lit
 from tillstream.operators.customers import orders_by_phone
+from tillstream.operators.dealing import tasks_for
 from tillstream.session import shared_dir
 
 #: Earlier periods from which chances are learned, and frequency classes for each doubling of the orders a day.
@@ -26,11 +27,13 @@ def deal_suggestions(items: DataFrame, products: DataFrame, deals: DataFrame, de
     A set counts in every order that holds all of its products.  It needs
     ``min_orders`` orders and the share ``min_share`` of all orders with active
     products.  ``lift`` above 1 means that its products are bought together
-    more often than by chance.
+    more often than by chance.  The search for sets keeps a tree of baskets in
+    each task, so the baskets are dealt to more tasks the more lines there are.
     """
     shared_dir(items.sparkSession)
     active = products.where("is_active").select(F.col("id").alias("product_id"), "price")
-    baskets = (items.join(active, "product_id").groupBy("order_id").agg(F.collect_set("product_id").alias("basket"))
+    baskets = (items.join(active, "product_id").select("order_id", "product_id").repartition(tasks_for(items), "order_id")
+               .groupBy("order_id").agg(F.collect_set("product_id").alias("basket"))
                .select("basket").checkpoint())
     n = baskets.count()
     least = max(min_orders, math.ceil(Decimal(str(min_share)) * n), 1)
