@@ -118,5 +118,7 @@ def test_audit_uses_more_tasks_for_larger_tables(spark, monkeypatch):
 
 def test_cart_replay_uses_more_tasks_for_more_events(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
-    events, menu = rows_like(spark, "cart_events", "cart_id", "seq"), [rows_like(spark, name, "id") for name in ("products", "deals")]
+    events = rows_like(spark, "cart_events", "cart_id", "seq", "item_id").withColumns(
+        {"action": F.when(F.col("seq") % 2 == 0, "add").otherwise("clear"), "item_type": F.when(F.col("seq") % 2 == 0, "product")})
+    menu = [rows_like(spark, name, "id").withColumn("is_active", F.col("id") >= 0) for name in ("products", "deals")]
     assert dealt_out(baskets.voided_items(events, *menu)) == dealt_out(baskets.replay_baskets(events, *menu)) == {("cart_id", 20)}

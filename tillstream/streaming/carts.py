@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.baskets import active_menu, final_lines, normalized_events
+from tillstream.operators.baskets import active_menu, final_lines, known_events
 from tillstream.sources import schemas
 from tillstream.streaming.sink import merge_batches, read_batches, state_on_disk, write_batch
 
@@ -41,9 +41,10 @@ def cart_baskets_stream(events: DataFrame, sink: str, checkpoint: str, trigger:
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batches(batch.sparkSession, sink, batch_id, SINK_SCHEMA, _latest)
         # The touched carts are read twice: for their lines, and so that an emptied cart gets a version too.
+        # They come from the state dealt out by cart, so their events are replayed where they are.
         batch = batch.persist()
         try:
-            lines = final_lines(normalized_events(batch.select("cart_id", F.inline("events")))).where("quantity > 0")
+            lines = final_lines(known_events(batch.select("cart_id", F.inline("events")))).where("quantity > 0")
             write_batch(batch.select("cart_id").join(lines, "cart_id", "left"), sink, batch_id)
         finally:
             batch.unpersist()
