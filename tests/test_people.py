@@ -86,3 +86,20 @@ def test_forgotten_records(spark, scale, monkeypatch):
         if ("order_requests", r["request_id"]) in gone and r["customer"]:
             assert r["customer"].asDict() == blank
     assert customers.forget_customers(result.customers, result.requests, CUTOFF).records.count() == 0
+
+
+def test_returning_customers_add_no_links(spark, monkeypatch):
+    """The groups are searched among keys, so the search does not grow with every visit of the same people."""
+    links, search = [], customers.connected_components
+
+    def counted(edges, a, b):
+        links.append(edges.select(a, b).where(f"{a} <> {b}").distinct().count())
+        return search(edges, a, b)
+
+    monkeypatch.setattr(customers, "connected_components", counted)
+    # People made up for the test: one who comes 50 times, once with another phone, and a stranger.
+    rows = [(i, "Asad Example", "0300-0000001", "House 1") for i in range(1, 51)]
+    rows += [(51, " asad  example", "0300-0000002", "house 1"), (52, None, "(0300) 0000002", None), (53, "Asad Example", " ", None)]
+    found = customers.customer_identities(spark.createDataFrame(rows, "id long, name string, phone string, address string"))
+    assert [tuple(r) for r in found.collect()] == [(i, 1, 52) for i in range(1, 53)] + [(53, 53, 1)]
+    assert links == [1]

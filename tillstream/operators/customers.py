@@ -6,12 +6,12 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import month_of, ts_lit, utc_wall_clock
 from tillstream.functions.money import money_sum
-from tillstream.functions.text import blank_to_null, clean_text, fold_key, phone_key, strip_space
+from tillstream.functions.text import blank_to_null, digits, folded, has_text, number_key, phone_key, strip_space
 from tillstream.operators.components import connected_components
 from tillstream.operators.lookup import left_lookup
 from tillstream.session import shared_dir
@@ -82,22 +82,32 @@ def customer_retention(customers: DataFrame, orders: DataFrame, days: int = 30)
 def _memberships(customers: DataFrame) -> DataFrame:
     """(record id, link key): a record belongs to its phone key and to its
     name-and-address key when both parts are present."""
-    c = customers.select(F.col("id").alias("rid"), phone_key("phone").alias("pk"),
-                         fold_key("name").alias("nk"), fold_key("address").alias("ak"))
-    by_phone = c.where(F.col("pk").isNotNull()).select("rid", F.concat(F.lit("p:"), "pk").alias("key"))
-    by_name = c.where(F.col("nk").isNotNull() & F.col("ak").isNotNull()).select(
-        "rid", F.concat(F.lit("n:"), "nk", F.lit("\u0000"), "ak").alias("key"))
-    return by_phone.unionByName(by_name)
+    # The texts are cleaned in columns of their own and the keys unpacked from an array.
+    # Conditions on the keys would otherwise clean every text again, many times a record.
+    texts = customers.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("rid"), digits("phone").alias("phone"), folded("name").alias("name"), folded("address").alias("address"))
+    keys = F.array(F.concat(F.lit("p:"), number_key("phone")),
+                   F.concat(F.lit("n:"), blank_to_null("name"), F.lit("\u0000"), blank_to_null("address")))
+    return texts.select("rid", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
 
 
 def _people(records: DataFrame) -> DataFrame:
-    """Each record id (``rid``) with the smallest id of its person (``label``)."""
+    """Each record id (``rid``) with the smallest id of its person (``label``).
+
+    Only the first records of the keys are linked with each other, so someone
+    who comes back with the same phone and address adds no link.  Every other
+    record follows the smallest of its keys' first records.
+    """
+    shared_dir(records.sparkSession)
     member = _memberships(records)
     first = member.groupBy("key").agg(F.min("rid").alias("first"))
-    group = connected_components(member.join(first, "key"), "rid", "first")
-    return (records.select(F.col("id").alias("rid")).distinct()
-            .join(group.withColumnRenamed("node", "rid"), "rid", "left")
-            .select("rid", F.coalesce("component", "rid").alias("label")))
+    tied = member.join(first, "key").select(
+        "rid", "first", F.min("first").over(Window.partitionBy("rid")).alias("least")).checkpoint()
+    group = connected_components(tied, "first", "least").withColumnRenamed("node", "least")
+    labels = (tied.where("first = least").select("rid", "least").distinct()
+              .join(group, "least", "left").select("rid", F.coalesce("component", "least").alias("label")))
+    return (records.select(F.col("id").alias("rid")).distinct().join(labels, "rid", "left")
+            .select("rid", F.coalesce("label", "rid").alias("label")))
 
 
 def customer_identities(customers: DataFrame) -> DataFrame:
@@ -195,7 +205,7 @@ def forget_customers(customers: DataFrame, requests: DataFrame, cutoff: dt.datet
                              *(F.col("customer")[c].alias(c) for c in CONTACT), utc_wall_clock("placed_at").alias("seen"))
     # The lowest bit of the common number tells the table.
     number = F.shiftleft("record_id", 1) + F.when(F.col("source") == "customers", 0).otherwise(1)
-    records = ours.unionByName(theirs).where(F.coalesce(*map(clean_text, CONTACT)).isNotNull()).withColumn("id", number)
+    records = ours.unionByName(theirs).where(reduce(Column.__or__, map(has_text, CONTACT))).withColumn("id", number)
     dated = records.groupBy("id", "source", "record_id").agg(F.max("seen").alias("seen")).join(
         _people(records).withColumnRenamed("rid", "id"), "id").checkpoint()
     gone = dated.groupBy("label").agg(F.max("seen").alias("last_seen")).where(F.coalesce(F.col("last_seen") < ts_lit(cutoff), F.lit(True)))
