@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from tillstream.sources import schemas
-from tillstream.streaming import hourly, orders, sink
+from tillstream.operators.baskets import replay_baskets
+from tillstream.streaming import carts, hourly, orders, sink
 
 AT = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -66,3 +68,28 @@ def test_merged_batches_give_the_same_sums_from_few_folders(spark, scratch_dir):
     assert out[hour].order_count == 25 and out[hour].sales == sum(range(23)) + 1 and len(out) == 23
     folders = {os.path.dirname(f) for f in sink.read_batches(spark, path, hourly.SINK_SCHEMA).inputFiles()}
     assert len(folders) == 5  # two of ten batches each, and three single ones
+
+
+def test_carts_are_replayed_where_their_state_lies(spark, scratch_dir, monkeypatch):
+    """Each batch is written as it leaves the state, without another shuffle, and ends as the batch replay does."""
+    plans, write = [], carts.write_batch
+
+    def watched(df, *where):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *where)
+
+    monkeypatch.setattr(carts, "write_batch", watched)
+    pick, at = random.Random(3), dt.datetime(2024, 5, 1, 12)
+    rows = []
+    for seq in range(1, 1500):
+        action = pick.choice(["add", " ADD", "add", "add", "decrement", "decrement", "remove", "clear", "checkout", None])
+        item = (None, None) if action == "clear" else (pick.choice(["product", "deal"]), pick.randint(1, 3))
+        rows += [(pick.randint(1, 90), seq, at, action, *item)] * pick.choice([1, 1, 1, 2])
+    pick.shuffle(rows)
+    menu = [spark.createDataFrame([(k, "x", Decimal(k), True) for k in (1, 2, 3)], "id long, name string, price decimal(18,2), is_active boolean")] * 2
+    for k in range(3):
+        arrive(spark, f"{scratch_dir}/in", rows[k::3], schemas.CART_EVENTS)
+    carts.cart_baskets_stream(carts.read_cart_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint").awaitTermination()
+    found = carts.current_baskets(spark, f"{scratch_dir}/sink", *menu).collect()
+    assert len(found) > 100 and found == replay_baskets(spark.createDataFrame(rows, schemas.CART_EVENTS), *menu).collect()
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)

@@ -26,8 +26,12 @@ def normalized_events(events: DataFrame) -> DataFrame:
 
 def known_events(events: DataFrame) -> DataFrame:
     """Events with copies removed and the action trimmed and lower-cased; unknown actions dropped."""
-    e = events.dropDuplicates(["cart_id", "seq"])
-    e = e.withColumn("action", F.lower(F.trim(F.regexp_replace("action", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))))
+    return known_actions(events.dropDuplicates(["cart_id", "seq"]))
+
+
+def known_actions(events: DataFrame) -> DataFrame:
+    """Events with the action trimmed and lower-cased; unknown actions dropped."""
+    e = events.withColumn("action", F.lower(F.trim(F.regexp_replace("action", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))))
     return e.where(F.col("action").isin("add", "decrement", "remove", "clear"))
 
 

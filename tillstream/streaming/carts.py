@@ -2,8 +2,8 @@
 
 The stream's state holds each cart's distinct events (a cart has a few dozen),
 so events may arrive in any order and in any batch, and a copy delivered
-twice counts once.  After each batch the carts it touched are replayed as the
-batch job does it, and their whole content is written as a new version.
+twice counts once.  With each batch the carts it touched are replayed where
+their state lies, and their whole content is written as a new version.
 Events are ordered by seq whatever their time or arrival, so there is no
 watermark that could drop them.  Nothing says when a cart is final, so state
 stays; closed carts can be cleared by starting from a new checkpoint.
@@ -11,10 +11,10 @@ stays; closed carts can be cleared by starting from a new checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.baskets import active_menu, final_lines, known_events
+from tillstream.operators.baskets import active_menu, known_actions
 from tillstream.sources import schemas
 from tillstream.streaming.sink import merge_batches, read_batches, state_on_disk, write_batch
 
@@ -33,24 +33,42 @@ def _latest(versions: DataFrame) -> DataFrame:
     return versions.join(last, ["cart_id", "batch_id"])
 
 
+def _lines(events: Column) -> Column:
+    """What a cart's events after its last clear leave in it: an array of (item_type, item_id, quantity) with quantities above 0.
+
+    The events are sorted by item and then seq and walked through once.  A
+    remove empties the line, and a decrement on an empty line does nothing.
+    """
+    line = lambda at: F.struct(at["item_type"].alias("item_type"), at["item_id"].alias("item_id"), at["quantity"].alias("quantity"))
+    filled = lambda at: F.filter(F.array(line(at)), lambda x: x["quantity"] > 0)
+
+    def step(at: Column, event: Column) -> Column:
+        same = at["item_type"].eqNullSafe(event["item_type"]) & at["item_id"].eqNullSafe(event["item_id"])
+        before, action = F.when(same, at["quantity"]).otherwise(F.lit(0).cast("bigint")), event["action"]
+        after = F.when(action == "add", before + 1).when(action == "decrement", F.greatest(before - 1, F.lit(0))).otherwise(F.lit(0))
+        return F.struct(event["item_type"].alias("item_type"), event["item_id"].alias("item_id"), after.cast("bigint").alias("quantity"),
+                        F.when(same, at["lines"]).otherwise(F.concat(at["lines"], filled(at))).alias("lines"))
+
+    start = F.expr("""named_struct('item_type', CAST(NULL AS STRING), 'item_id', CAST(NULL AS BIGINT), 'quantity', 0L, 'lines',
+        CAST(array() AS ARRAY<STRUCT<item_type: STRING, item_id: BIGINT, quantity: BIGINT>>))""")
+    return F.aggregate(F.array_sort(events), start, step, lambda at: F.concat(at["lines"], filled(at)))
+
+
 def cart_baskets_stream(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start maintaining cart contents from the streaming DataFrame ``events``."""
-    carts = events.groupBy("cart_id").agg(
-        F.collect_set(F.struct("seq", "action", "item_type", "item_id")).alias("events"))
+    carts = known_actions(events).groupBy("cart_id").agg(
+        F.collect_set(F.struct("item_type", "item_id", "seq", "action")).alias("events"),
+        F.max(F.when(F.col("action") == "clear", F.col("seq"))).alias("cleared"))
+    valid = F.filter("events", lambda e: F.col("cleared").isNull() | (e["seq"] > F.col("cleared")))
+    contents = carts.select("cart_id", _lines(valid).alias("lines"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batches(batch.sparkSession, sink, batch_id, SINK_SCHEMA, _latest)
-        # The touched carts are read twice: for their lines, and so that an emptied cart gets a version too.
-        # They come from the state dealt out by cart, so their events are replayed where they are.
-        batch = batch.persist()
-        try:
-            lines = final_lines(known_events(batch.select("cart_id", F.inline("events")))).where("quantity > 0")
-            write_batch(batch.select("cart_id").join(lines, "cart_id", "left"), sink, batch_id)
-        finally:
-            batch.unpersist()
+        # An emptied cart gets a version too: one row without an item.
+        write_batch(batch.select("cart_id", F.inline_outer("lines")), sink, batch_id)
 
     with state_on_disk(events.sparkSession):
-        return (carts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+        return (contents.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
                 .trigger(**(trigger or {"availableNow": True})).start())
 
 
